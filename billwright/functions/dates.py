@@ -90,12 +90,25 @@ def parse_date_text(col: Column | str) -> Column:
     """Parse a date text cell into a date; null when nothing fits.
 
     The text is trimmed; empty text is null. Patterns are tried in order, then
-    1 to 5 digit numbers (optionally ending ``.0``) are Excel serials.
+    1 to 5 digit numbers (optionally ending ``.0``) are Excel serials. The
+    texts are first sorted by shape, so each row evaluates only the patterns
+    that can match it; the result is the same as trying all of them in order.
     """
     raw = F.col(col) if isinstance(col, str) else col
     text = strip_all(raw)
-    attempts = [_try_pattern(text, p) for p in DATE_PATTERNS]
+    tried = {p: _try_pattern(text, p) for p in DATE_PATTERNS}
     serial_text = F.regexp_extract(text, r"^(\d{1,5})(\.0)?$", 1)
-    serial = F.when(serial_text != "",
-                    F.date_add(F.lit(EXCEL_EPOCH).cast("date"), serial_text.try_cast("int")))
-    return F.when(text != "", F.coalesce(*attempts, serial))
+    serial = F.date_add(F.lit(EXCEL_EPOCH).cast("date"), serial_text.try_cast("int"))
+    return (F.when(text.rlike(r"^\d{4}-"), F.coalesce(tried["yyyy-M-d H:m:s"], tried["yyyy-M-d"]))
+            .when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4} "), tried["M/d/yyyy h:m:s a"])
+            .when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
+                  F.coalesce(tried["M/d/yyyy"], tried["d/M/yyyy"]))
+            .when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$"), tried["M/d/yy"])
+            .when(text.rlike(r"^\d{1,2}-\d{1,2}-\d{4}$"), tried["M-d-yyyy"])
+            .when(text.rlike(r"^\d{4}/"), tried["yyyy/M/d"])
+            .when(text.rlike(r"^\d{8}$"), tried["yyyyMMdd"])
+            .when(text.rlike(r"^\d{1,5}(\.0)?$"), serial)
+            .when(text.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{4}$"), tried["d-MMM-yyyy"])
+            .when(text.rlike(r"^\d{1,2}-[A-Za-z]{3}-\d{2}$"), tried["d-MMM-yy"])
+            .when(text.rlike(r"^[A-Za-z]+ \d{1,2}, \d{4}$"),
+                  F.coalesce(tried["MMM d, yyyy"], tried["MMMM d, yyyy"])))
