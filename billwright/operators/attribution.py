@@ -96,18 +96,23 @@ def resolve_keys(keys: DataFrame, edi: DataFrame, site_lookup: DataFrame) -> Dat
         F.coalesce(F.col("s.gl_bu"), F.col("edi.gl_bu")).alias("business_unit"))
 
 
-def attribute_invoice_lines(lines_wide: DataFrame, edi: DataFrame, site_lookup: DataFrame) -> DataFrame:
-    """Each unified line with its building, how it was found, and its EMID, area and unit."""
+def attribute_invoice_lines(lines_wide: DataFrame, edi: DataFrame, site_lookup: DataFrame,
+                            extra: tuple = ()) -> DataFrame:
+    """Each unified line with its building, how it was found, and its EMID, area and unit.
+
+    ``extra`` names line columns to carry along (measures for summaries).
+    """
     keys = ["invoice_no", "location_code", "job_number"]
     distinct_keys = lines_wide.select(*keys).distinct()
     resolved = resolve_keys(distinct_keys, edi, site_lookup)
     resolved = resolved.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
                                "building_code", "method", "emid", "service_area", "business_unit")
-    left = lines_wide.select("source", "source_file", "source_row", *keys)
+    left = lines_wide.select("source", "source_file", "source_row", *keys, *extra)
     cond = [left[c].eqNullSafe(resolved[f"_r_{c}"]) for c in keys]
     joined = left.join(resolved, cond, "left")
     return joined.select("source", "source_file", "source_row", "invoice_no",
-                         "building_code", "method", "emid", "service_area", "business_unit")
+                         "building_code", "method", "emid", "service_area", "business_unit",
+                         *extra)
 
 
 def method_counts(attributed: DataFrame) -> DataFrame:

@@ -217,5 +217,5 @@ def audit_employee_overlaps(versions: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     far = F.timestamp_seconds(F.lit(253402300799))
     ends = versions.withColumn("_end", F.coalesce("valid_to", far))
-    prior_end = F.max("_end").over(w)
-    return ends.where(prior_end > F.col("valid_from")).select("employee_id").distinct()
+    ends = ends.withColumn("_prior_end", F.max("_end").over(w))
+    return ends.where(F.col("_prior_end") > F.col("valid_from")).select("employee_id").distinct()
