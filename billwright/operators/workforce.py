@@ -219,3 +219,56 @@ def audit_employee_overlaps(versions: DataFrame) -> DataFrame:
     ends = versions.withColumn("_end", F.coalesce("valid_to", far))
     ends = ends.withColumn("_prior_end", F.max("_end").over(w))
     return ends.where(F.col("_prior_end") > F.col("valid_from")).select("employee_id").distinct()
+
+
+RECENT_SHIFT_DAYS = 30
+
+
+def employee_readiness(snapshots: DataFrame, shifts: DataFrame,
+                       recent_days: int = RECENT_SHIFT_DAYS) -> DataFrame:
+    """Readiness of the employee data for loading shifts, per region and overall.
+
+    Employees are the current dimension rows. ``named_share`` is the share
+    with a non-blank first and last name, ``empty_share`` the share with no
+    custom id, e-mail or phone. ``covered_share`` is the share of distinct
+    employees on shifts of the last ``recent_days`` days (up to the latest
+    shift date) that the dimension holds; it is one figure for every row.
+    The overall row has a null ``region_id``.
+    """
+    emp = current_employees(snapshots).select(
+        "employee_id", "region_id",
+        (F.length(strip_all(F.col("first_name"))) > 0).alias("_named_first"),
+        (F.length(strip_all(F.col("last_name"))) > 0).alias("_named_last"),
+        (F.col("custom_id").isNull() & F.col("email").isNull() & F.col("phone").isNull())
+        .alias("_empty"))
+    named = F.coalesce(F.col("_named_first") & F.col("_named_last"), F.lit(False))
+    measures = [F.count(F.lit(1)).alias("employees"),
+                (F.count_if(named) / F.count(F.lit(1))).alias("named_share"),
+                (F.count_if(F.col("_empty")) / F.count(F.lit(1))).alias("empty_share")]
+    per_region = emp.groupBy("region_id").agg(*measures)
+    overall = emp.agg(*measures).select(F.lit(None).cast("bigint").alias("region_id"), "*")
+    shift_days = shifts.select("employee_id",
+                               F.substring("start_date_time", 1, 10).try_cast("date")
+                               .alias("shift_date"))
+    as_of = shift_days.agg(F.max("shift_date")).scalar()
+    recent = (shift_days.where(F.col("shift_date").between(F.date_sub(as_of, recent_days), as_of))
+              .select("employee_id").distinct())
+    known = emp.select("employee_id", F.lit(True).alias("_known"))
+    covered = recent.join(known, "employee_id", "left").agg(
+        F.try_divide(F.count_if(F.col("_known").isNotNull()).cast("double"),
+                     F.count(F.lit(1)).cast("double"))).scalar()
+    rows = per_region.unionByName(overall).withColumn("covered_share", covered)
+    verdict = (F.when(F.col("empty_share") > 0.5, F.lit("sync_required"))
+               .when(F.col("named_share") < 0.8, F.lit("sync_recommended"))
+               .when(F.col("covered_share") < 1, F.lit("partial_sync_recommended"))
+               .otherwise(F.lit("ready")))
+    return rows.select("region_id", "employees", F.col("named_share").cast("double"),
+                       F.col("empty_share").cast("double"),
+                       F.col("covered_share").cast("double"), verdict.alias("verdict"))
+
+
+def snapshot_conflicts(dimension: DataFrame) -> DataFrame:
+    """Employee ids holding two or more current rows, with how many."""
+    return (dimension.where("is_current").groupBy("employee_id")
+            .agg(F.count(F.lit(1)).alias("current_rows"))
+            .where(F.col("current_rows") >= 2))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import attribution, quality, summaries
+from billwright.operators import attribution, quality, review, summaries
 from billwright.plans.invoicing import invoice_lines, invoice_lines_wide
 from billwright.sources.tables import Tables
 
@@ -103,3 +103,17 @@ def weekly_org_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_emids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top EMIDs and largest subcontractor invoices."""
     return summaries.top_emids(_attributed(Tables(spark, tables_dir)))
+
+
+def apply_review_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing subcontractor lines with cascaded decisions and their load outcome.
+
+    Without a reviewer's decision table, the recommended IMPORT actions of
+    the triage count as approvals and every other invoice stays pending.
+    """
+    t = Tables(spark, tables_dir)
+    stored = invoice_lines(t).where("source = 'AUS'")
+    missing = quality.classify_missing_lines(t.aus_lines, stored)
+    decisions = review.decisions_from_recommendations(quality.triage_missing_invoices(missing))
+    return review.apply_review_decisions(review.cascade_review_decisions(missing, decisions),
+                                         stored)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billwright.operators import audit
 from billwright.operators import shifts as sh
 from billwright.operators import workforce as wf
 from billwright.sources.tables import Tables
@@ -131,3 +132,20 @@ def pay_bill_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss from payable hours above billable hours, per shift."""
     t = Tables(spark, tables_dir)
     return sh.pay_bill_variance(t.shift_records, t.work_entities, t.staff_snapshots)
+
+
+def employee_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee data readiness per region and overall, with a verdict."""
+    t = Tables(spark, tables_dir)
+    return wf.employee_readiness(t.staff_snapshots, t.shift_records)
+
+
+def adhoc_billing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-off billing items landed with the workforce entities."""
+    return sh.adhoc_billing_items(Tables(spark, tables_dir).work_entities)
+
+
+def record_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch outcomes, last sync per table and notifications of the workforce loads."""
+    t = Tables(spark, tables_dir)
+    return audit.record_load_audit(t.shift_records, t.work_entities, t.staff_snapshots)
