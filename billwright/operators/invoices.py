@@ -77,40 +77,75 @@ def _order(*extra: Column) -> list[Column]:
             F.col("source_file").alias("o3"), *extra]
 
 
-def _last_value(c: str) -> Column:
-    return F.max(F.when(F.col(c).isNotNull(), F.struct(*_order(), F.col(c).alias("v"))))["v"]
+def _last(c: str) -> Column:
+    return F.max(F.when(F.col(c).isNotNull(), F.struct(*_order(), F.col(c).alias("v"))))
 
 
-def _first_value(c: str) -> Column:
-    return F.min(F.when(F.col(c).isNotNull(), F.struct(*_order(), F.col(c).alias("v"))))["v"]
+def _first(c: str) -> Column:
+    return F.min(F.when(F.col(c).isNotNull(), F.struct(*_order(), F.col(c).alias("v"))))
 
 
-def replay_feeds(rows: DataFrame) -> DataFrame:
-    """Fold counted feed rows (one per invoice and file) into one master row per invoice.
+LAST_VALUES = FEED_TEXTS + ["invoice_total", "invoice_date"]
+
+
+def feed_state(rows: DataFrame) -> DataFrame:
+    """Per invoice, the replay state of counted feed rows (one per invoice and file).
+
+    Each field is an aggregate that merges associatively: the last and first
+    applied values as ordered structs, the first stated original, and the
+    least and greatest applied date (two differ exactly when two or more
+    distinct dates were applied). States of separate batches therefore merge
+    into the state of all their rows, in any order.
+    """
+    aggs = [_last(c).alias(f"{c}__last") for c in LAST_VALUES]
+    for cur, orig in FEED_DATES:
+        aggs += [_last(cur).alias(f"{cur}__last"), _first(orig).alias(f"{orig}__stated"),
+                 _first(cur).alias(f"{cur}__first"), F.min(cur).alias(f"{cur}__lo"),
+                 F.max(cur).alias(f"{cur}__hi")]
+    aggs += [F.min("feed_date").alias("first_feed_date"),
+             F.max("feed_date").alias("last_feed_date")]
+    return rows.groupBy("invoice_no").agg(*aggs)
+
+
+def merge_feed_states(*states: DataFrame) -> DataFrame:
+    """Merge replay states: the state of all rows behind them."""
+    both = states[0]
+    for st in states[1:]:
+        both = both.unionByName(st)
+    aggs = [F.max(f"{c}__last").alias(f"{c}__last") for c in LAST_VALUES]
+    for cur, orig in FEED_DATES:
+        aggs += [F.max(f"{cur}__last").alias(f"{cur}__last"),
+                 F.min(f"{orig}__stated").alias(f"{orig}__stated"),
+                 F.min(f"{cur}__first").alias(f"{cur}__first"),
+                 F.min(f"{cur}__lo").alias(f"{cur}__lo"), F.max(f"{cur}__hi").alias(f"{cur}__hi")]
+    aggs += [F.min("first_feed_date").alias("first_feed_date"),
+             F.max("last_feed_date").alias("last_feed_date")]
+    return both.groupBy("invoice_no").agg(*aggs)
+
+
+def master_from_state(state: DataFrame) -> DataFrame:
+    """Master rows from replay state.
 
     Current date is the last applied non-null value; original is the first
     stated ``original_*`` value, else the first applied value when two or more
     distinct values were applied. ``not_transmitted`` is true after exactly one
     distinct EDI date, false after several, null with none.
     """
-    aggs = [_last_value(c).alias(c) for c in FEED_TEXTS + ["invoice_total", "invoice_date"]]
+    out = [F.col("invoice_no")] + [F.col(f"{c}__last")["v"].alias(c) for c in LAST_VALUES]
     for cur, orig in FEED_DATES:
-        aggs += [_last_value(cur).alias(cur), _first_value(orig).alias(f"{orig}_stated"),
-                 _first_value(cur).alias(f"{cur}_first"),
-                 F.count_distinct(cur).alias(f"{cur}_distinct")]
-    aggs += [F.min("feed_date").alias("first_feed_date"),
-             F.max("feed_date").alias("last_feed_date")]
-    folded = rows.groupBy("invoice_no").agg(*aggs)
-    out = [F.col("invoice_no")] + [F.col(c) for c in FEED_TEXTS] + [
-        F.col("invoice_total"), F.col("invoice_date")]
-    for cur, orig in FEED_DATES:
-        original = F.coalesce(F.col(f"{orig}_stated"),
-                              F.when(F.col(f"{cur}_distinct") >= 2, F.col(f"{cur}_first")))
-        out += [F.col(cur), original.alias(orig)]
-    flag = (F.when(F.col("edi_date_distinct") == 1, F.lit(True))
-            .when(F.col("edi_date_distinct") >= 2, F.lit(False)))
+        several = F.col(f"{cur}__lo") != F.col(f"{cur}__hi")
+        original = F.coalesce(F.col(f"{orig}__stated")["v"],
+                              F.when(several, F.col(f"{cur}__first")["v"]))
+        out += [F.col(f"{cur}__last")["v"].alias(cur), original.alias(orig)]
+    flag = (F.when(F.col("edi_date__lo").isNull(), F.lit(None).cast("boolean"))
+            .otherwise(F.col("edi_date__lo") == F.col("edi_date__hi")))
     out += [flag.alias("not_transmitted"), F.col("first_feed_date"), F.col("last_feed_date")]
-    return folded.select(*out).select(*MASTER_COLUMNS)
+    return state.select(*out).select(*MASTER_COLUMNS)
+
+
+def replay_feeds(rows: DataFrame) -> DataFrame:
+    """Fold counted feed rows (one per invoice and file) into one master row per invoice."""
+    return master_from_state(feed_state(rows))
 
 
 def merge_invoice_master(feed: DataFrame) -> DataFrame:

@@ -129,20 +129,39 @@ def attach_shift_client(shifts: DataFrame, entities: DataFrame, snapshots: DataF
     return s.select("shift_id", "employee_id", "position_id", "client_id", outcome.alias("outcome"))
 
 
-def shift_fact_rows(shifts: DataFrame, entities: DataFrame, anchor: str = ANCHOR_DATE) -> DataFrame:
+FACT_HOURS = ["clocked_hours", "approved_hours", "billable_hours", "payable_hours",
+              "planned_payable_hours"]
+
+
+def delivery_state(shifts: DataFrame) -> DataFrame:
+    """Per shift, its latest delivery's status and keys and its first delivery's hours.
+
+    Both are ordered structs led by ``loaded_at``, so states of separate
+    deliveries merge with max and min into the state of all of them.
+    """
+    return shifts.groupBy("shift_id").agg(
+        F.max(F.struct("loaded_at", "status", "employee_id", "position_id", "start_date_time"))
+        .alias("last"),
+        F.min(F.struct("loaded_at", *FACT_HOURS)).alias("first"))
+
+
+def merge_delivery_states(*states: DataFrame) -> DataFrame:
+    both = states[0]
+    for st in states[1:]:
+        both = both.unionByName(st)
+    return both.groupBy("shift_id").agg(F.max("last").alias("last"), F.min("first").alias("first"))
+
+
+def facts_from_state(state: DataFrame, entities: DataFrame,
+                     anchor: str = ANCHOR_DATE) -> DataFrame:
     """Every shift with its fact columns and a reject reason (null when loadable).
 
     Status and ``loaded_at`` come from the latest delivery, hours from the
     first one. Zero payable hours stay zero; null falls back to planned.
     """
-    hours = ["clocked_hours", "approved_hours", "billable_hours", "payable_hours",
-             "planned_payable_hours"]
-    agg = shifts.groupBy("shift_id").agg(
-        F.max(F.struct("loaded_at", "status", "employee_id", "position_id", "start_date_time"))
-        .alias("last"),
-        F.min(F.struct("loaded_at", *hours)).alias("first"))
-    s = agg.select("shift_id", "last.loaded_at", "last.status", "last.employee_id",
-                   "last.position_id", "last.start_date_time", *[f"first.{h}" for h in hours])
+    s = state.select("shift_id", "last.loaded_at", "last.status", "last.employee_id",
+                     "last.position_id", "last.start_date_time",
+                     *[f"first.{h}" for h in FACT_HOURS])
     s = s.withColumn("shift_date", F.substring("start_date_time", 1, 10).try_cast("date"))
     pos = positions(entities).select("position_id", "client_id", F.lit(True).alias("_pos"))
     cl = clients(entities).select("client_id", F.lit(True).alias("_cl"))
@@ -159,6 +178,11 @@ def shift_fact_rows(shifts: DataFrame, entities: DataFrame, anchor: str = ANCHOR
         "loaded_at", reason.alias("reject_reason"))
 
 
+def shift_fact_rows(shifts: DataFrame, entities: DataFrame, anchor: str = ANCHOR_DATE) -> DataFrame:
+    """Every shift with its fact columns and a reject reason (null when loadable)."""
+    return facts_from_state(delivery_state(shifts), entities, anchor)
+
+
 def load_shift_facts(shifts: DataFrame, entities: DataFrame, anchor: str = ANCHOR_DATE) -> DataFrame:
     """The shift fact table: loadable shifts keyed by billing period and shift."""
     return shift_fact_rows(shifts, entities, anchor).where(F.col("reject_reason").isNull()) \

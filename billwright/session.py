@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -60,6 +61,5 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     current = checkpoint_dir(spark)
     if current:
         return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return checkpoint_dir(spark) or fallback
