@@ -150,3 +150,58 @@ def rekey_placeholder_payments(placeholders: DataFrame, candidates: DataFrame) -
     out = p.join(c, (p["payment_amount"] == c["_amount"]) & (p["_k"] == c["_k"]), "left")
     return out.select("placeholder_id", "payment_date", "payment_amount",
                       F.col("new_payment_id"), F.col("message_id"))
+
+
+def repair_payments(stored_headers: DataFrame, stored_details: DataFrame, remit: DataFrame,
+                    date_cutoff: str | None = None,
+                    tolerance: float = PAYMENT_TOLERANCE) -> DataFrame:
+    """Repair stored payments against their source sheets.
+
+    ``stored_headers`` has payment_id, payment_date, payment_amount and
+    loaded_on (the day the load ran); ``stored_details`` has payment_id,
+    invoice_id, net_amount, source_file and source_row. Ids are normalized
+    (short numeric ids padded to ten digits). A stored date equal to the load
+    day, or on or after ``date_cutoff``, is replaced by the date of the
+    payment's first source row. A payment with no stored details, or whose
+    details do not balance its amount, gets its details reloaded from the
+    source. One row per stored payment with what was repaired.
+    """
+    h = stored_headers.select(F.col("payment_id").alias("stored_id"),
+                              normalize_payment_id("payment_id").alias("payment_id"),
+                              F.col("payment_date").alias("stored_date"), "payment_amount",
+                              "loaded_on")
+    d = stored_details.select(normalize_payment_id("payment_id").alias("payment_id"),
+                              "net_amount")
+    stored_sums = d.groupBy("payment_id").agg(F.count(F.lit(1)).alias("details_before"),
+                                              F.sum("net_amount").alias("_stored_net"))
+    rows = _usable(typed_remit_rows(remit))
+    source = payment_headers(rows).select("payment_id", F.col("payment_date").alias("source_date"),
+                                          F.col("net_sum").alias("_source_net"),
+                                          F.col("detail_count").alias("_source_count"))
+    out = h.join(stored_sums, "payment_id", "left").join(source, "payment_id", "left")
+    suspect = F.col("stored_date") == F.col("loaded_on")
+    if date_cutoff is not None:
+        suspect = suspect | (F.col("stored_date") >= F.lit(date_cutoff).cast("date"))
+    fix_date = suspect & F.col("source_date").isNotNull()
+    count_before = F.coalesce(F.col("details_before"), F.lit(0).cast("bigint"))
+    unbalanced = F.abs(F.col("payment_amount") - F.coalesce(F.col("_stored_net"), F.lit(0))) > \
+        F.lit(tolerance)
+    action = (F.when(count_before == 0, F.lit("RELOAD_MISSING"))
+              .when(unbalanced, F.lit("RELOAD_UNBALANCED")).otherwise(F.lit("KEEP")))
+    reload = (action != "KEEP") & F.col("_source_count").isNotNull()
+    return out.select(
+        "payment_id", "stored_id", (F.col("stored_id") != F.col("payment_id")).alias("id_repaired"),
+        F.when(fix_date, F.col("source_date")).otherwise(F.col("stored_date")).alias("payment_date"),
+        "stored_date", fix_date.alias("date_repaired"), "payment_amount",
+        count_before.alias("details_before"),
+        F.when(reload, F.col("_source_count")).otherwise(count_before).alias("details_after"),
+        F.when(action != "KEEP", F.when(reload, action).otherwise(F.lit("NO_SOURCE")))
+        .otherwise(action).alias("detail_action"))
+
+
+def reloaded_details(repairs: DataFrame, remit: DataFrame) -> DataFrame:
+    """Source detail rows of the payments whose details are reloaded."""
+    ids = repairs.where(F.col("detail_action").startswith("RELOAD")).select("payment_id")
+    return _usable(typed_remit_rows(remit)).join(ids, "payment_id", "left_semi").select(
+        "payment_id", "invoice_id", "gross_amount", "discount", "net_amount", "source_file",
+        "source_row")
