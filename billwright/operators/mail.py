@@ -174,3 +174,23 @@ def submission_summary(emailed: DataFrame, as_of=None, recent_days: int = 30) ->
                  F.count_if(recent).alias("recent"),
                  F.min("earliest_sent").alias("first_sent"),
                  F.max("latest_sent").alias("last_sent"))
+
+
+# Reference SQL (DuckDB dialect) stating what explode_invoice_attachments
+# returns over a ``mail_messages`` table; tests compare the job with it.
+INVOICE_ATTACHMENTS_SQL = """
+WITH a AS (
+  SELECT message_id, received_at, generate_subscripts(attachments, 1) AS position,
+         unnest(attachments) AS att
+  FROM mail_messages
+)
+SELECT message_id, CAST(position AS INTEGER) AS position, att.name AS attachment_name,
+       CASE WHEN regexp_matches(att.name, '^[0-9]+_[0-9]{8}\\.[pP][dD][fF]$')
+            THEN regexp_extract(att.name, '^([0-9]+)_', 1) END AS strict_invoice_no,
+       CASE WHEN strpos(regexp_replace(att.name, '\\.[pP][dD][fF]$', ''), '_') > 0
+            THEN split_part(att.name, '_', 1)
+            ELSE regexp_replace(att.name, '\\.[pP][dD][fF]$', '') END AS loose_invoice_no,
+       received_at
+FROM a
+WHERE att.name IS NOT NULL AND lower(att.name) LIKE '%.pdf'
+"""

@@ -409,3 +409,56 @@ def adhoc_billing_items(entities: DataFrame, entity_type: str = ADHOC_ENTITY_TYP
     return items.join(accounts, "account_id", "left").select(
         "item_id", "account_id", "account_custom_id", "service_date", "quantity", "price",
         "bill_item", "description", "status")
+
+
+# Reference SQL (DuckDB dialect) stating what shift_metrics returns, over a
+# ``shift_records`` table; tests compare the job with it.
+SHIFT_METRICS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY loaded_at DESC) AS rn
+    FROM shift_records) WHERE rn = 1
+), h AS (
+  SELECT shift_id,
+         coalesce(planned_duration_hours, 0) AS sched, coalesce(clocked_hours, 0) AS clocked,
+         coalesce(approved_hours, 0) AS approved, coalesce(billable_hours, 0) AS billable,
+         epoch(CAST(end_date_time AS TIMESTAMPTZ) - CAST(start_date_time AS TIMESTAMPTZ))
+           / 3600.0 AS duration
+  FROM latest
+)
+SELECT shift_id,
+       clocked - sched AS clocked_minus_scheduled,
+       approved - sched AS approved_minus_scheduled,
+       approved - clocked AS approved_minus_clocked,
+       CASE WHEN sched > 0 THEN clocked / sched * 100 END AS clocked_pct,
+       CASE WHEN sched > 0 THEN approved / sched * 100 END AS approved_pct,
+       CASE WHEN clocked > 0 THEN approved / clocked * 100 END AS approved_of_clocked_pct,
+       CASE WHEN approved > 0 THEN billable / approved * 100 END AS billable_of_approved_pct,
+       duration AS duration_hours,
+       CASE WHEN clocked > 0 THEN greatest(0, duration - clocked) END AS break_hours
+FROM h
+"""
+
+# Reference SQL (DuckDB dialect) stating what build_billing_calendar returns
+# for the default anchor.
+BILLING_CALENDAR_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY shift_id ORDER BY loaded_at DESC) AS rn
+    FROM shift_records) WHERE rn = 1
+), span AS (
+  SELECT CAST(floor((CAST(min(substr(start_date_time, 1, 10)) AS DATE) - DATE '2024-12-27')
+                    / 14.0) AS BIGINT) AS lo,
+         CAST(floor((CAST(max(substr(start_date_time, 1, 10)) AS DATE) - DATE '2024-12-27')
+                    / 14.0) AS BIGINT) AS hi
+  FROM latest
+), n AS (SELECT unnest(range(lo, hi + 1)) AS n FROM span)
+SELECT printf('%d_%02d', 2025 + CAST(floor(n / 26.0) AS BIGINT), ((n % 26) + 26) % 26 + 1)
+         AS period_id,
+       CAST(2025 + floor(n / 26.0) AS INTEGER) AS period_year,
+       CAST(((n % 26) + 26) % 26 + 1 AS INTEGER) AS period_number,
+       CAST(DATE '2024-12-27' + CAST(14 * n AS INTEGER) AS DATE) AS start_date,
+       CAST(DATE '2024-12-27' + CAST(14 * n + 13 AS INTEGER) AS DATE) AS end_date,
+       CAST(ceil((((n % 26) + 26) % 26 + 1) / 6.5) AS INTEGER) AS quarter
+FROM n
+"""
