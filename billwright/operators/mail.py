@@ -161,10 +161,8 @@ def track_emailed_invoices(messages: DataFrame) -> DataFrame:
 def submission_summary(emailed: DataFrame, as_of=None, recent_days: int = 30) -> DataFrame:
     """Counts of e-mailed and resubmitted invoices, recent sends, and the date range."""
     if as_of is None:
-        bounds = emailed.agg(F.max("latest_sent").alias("_as_of"))
-        e = emailed.withColumn("_one", F.lit(1)).join(
-            F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
-        ref = F.col("_as_of")
+        e = emailed
+        ref = emailed.agg(F.max("latest_sent")).scalar()
     else:
         e = emailed
         ref = F.lit(as_of).cast("date")
