@@ -1,13 +1,15 @@
 """Versioned Parquet tables on shared storage.
 
 Plain Parquet has no transactions, so every write goes to a new version
-folder and becomes visible only when a small commit record is written after
-it. Readers take the latest committed version; an interrupted write leaves
-an uncommitted folder that the rerun overwrites. A plan never overwrites a
-path it reads: each version has its own folder, and the previous version
-stays as the snapshot before the change. Per-batch tables are written as
-``<table>/<key>=<value>`` folders, so a rerun of a batch replaces exactly
-its own folder and readers prune to the batches they need.
+folder (``<name>/<sub>/version=<n>``) and becomes visible only when a small
+commit record is written after it. Readers take the latest committed
+version, or every committed version for tables written one load at a time;
+an interrupted write leaves an uncommitted folder that the rerun overwrites.
+A plan never overwrites a path it reads: each version has its own folder,
+and the previous version stays as the snapshot before the change. Per-batch
+tables are written as ``<table>/<key>=<value>`` folders, so a rerun of a
+batch replaces exactly its own folder and readers prune to the batches they
+need.
 """
 
 from __future__ import annotations
@@ -27,25 +29,24 @@ class VersionStore:
         self.spark = spark
         self.root = root
 
-    def path(self, table: str, version: int | None = None) -> str:
-        base = os.path.join(self.root, table)
-        return base if version is None else os.path.join(base, f"version={version:012d}")
+    def path(self, table: str, sub: str | None = None, version: int | None = None) -> str:
+        base = os.path.join(self.root, table) if sub is None else os.path.join(self.root, table, sub)
+        return base if version is None else os.path.join(base, f"version={version}")
 
     def write_version(self, tables: dict[str, DataFrame], name: str, version: int,
                       partition_by: dict[str, list[str]] | None = None) -> str:
         """Write several tables as one version of ``name``, then commit it."""
-        target = self.path(name, version)
         for sub, df in tables.items():
             writer = df.write.mode("overwrite")
             cols = (partition_by or {}).get(sub)
             if cols:
                 writer = writer.partitionBy(*cols)
-            writer.parquet(os.path.join(target, sub))
+            writer.parquet(self.path(name, sub, version))
         commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
                                             F.current_timestamp().alias("committed_at"))
         commit.write.mode("overwrite").parquet(
-            os.path.join(self.root, "_commits", name, f"version={version:012d}"))
-        return target
+            os.path.join(self.root, "_commits", name, f"version={version}"))
+        return self.path(name)
 
     def latest_version(self, name: str, before: int | None = None) -> int | None:
         """The greatest committed version of ``name`` (below ``before`` if given)."""
@@ -59,7 +60,17 @@ class VersionStore:
         return None if row is None or row["v"] is None else int(row["v"])
 
     def read_version(self, name: str, sub: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.path(name, version), sub))
+        return self.spark.read.parquet(self.path(name, sub, version))
+
+    def read_committed(self, name: str, sub: str) -> DataFrame:
+        """Every committed version of ``name/sub`` together, with its ``version`` column.
+
+        For tables written as one version per load (each holding only that
+        load's rows), this is the whole table.
+        """
+        commits = self.spark.read.parquet(os.path.join(self.root, "_commits", name))
+        rows = self.spark.read.parquet(self.path(name, sub))
+        return rows.join(commits.select("version"), "version", "left_semi")
 
     def read_latest(self, name: str, sub: str, schema: StructType,
                     before: int | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 SHEET_TABLES = ["invoice_feed", "edi_extract", "bci_lines", "aus_lines", "site_lookup",
                 "coverage_sheet", "remit_rows"]
@@ -19,6 +20,36 @@ LANDED_TABLES = SHEET_TABLES + ["mail_messages", "work_entities", "staff_snapsho
                                 "shift_records", "workflow_steps"]
 
 
+def _sheet_schema(text_columns: list[str], typed: dict | None = None) -> StructType:
+    typed = typed or {}
+    fields = [StructField(c, typed.get(c, StringType())) for c in text_columns]
+    return StructType(fields + [StructField("batch_seq", LongType()),
+                                StructField("source_file", StringType()),
+                                StructField("source_row", LongType())])
+
+
+# Declared layouts of the two vendor line sheets: every cell is text.
+BCI_LINE_SCHEMA = _sheet_schema(
+    ["invoice_no", "business_unit", "customer", "customer_number", "customer_number_ext",
+     "address1", "location", "location_number", "position", "position_number", "emp_no",
+     "employee_last_name", "employee_first_name", "employee_mi", "shift_in", "shift_out",
+     "billing_code", "work_date", "weekending_date"]
+    + [f"billed_{b}_{m}" for b in ("regular", "ot", "holiday") for m in ("hours", "rate", "wages")]
+    + ["billed_total_hours", "billed_total_wages"])
+AUS_LINE_SCHEMA = _sheet_schema(
+    ["invoice_no", "customer_number", "po", "job_number", "job_description", "post_description",
+     "employee_number", "employee_name", "in_time", "out_time", "pay_hours_description",
+     "bill_hours_description", "bill_cat_number", "work_date", "week_ending", "hours", "lunch",
+     "bill_hours_qty", "pay_rate", "bill_rate", "bill_amount"],
+    {"bill_cat_number": IntegerType()})
+DECLARED_SCHEMAS = {"bci_lines": BCI_LINE_SCHEMA, "aus_lines": AUS_LINE_SCHEMA}
+
+
+def read_sheet(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a line sheet table with its declared schema, so no type is ever inferred."""
+    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(table_path(base, name))
+
+
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under landing folder ``base``."""
     return os.path.join(base, f"{name}.parquet")

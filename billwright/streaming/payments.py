@@ -5,15 +5,15 @@ ids, balanced payments only, rejects with a reason), except that payment ids
 seen in an earlier batch are skipped in full. A trigger may pick up several
 batches: within it, each payment id keeps only the rows of its least batch,
 and ids seen in earlier triggers are skipped. Details, rejects and the ids
-seen are written per trigger, so a rerun replaces its own trigger and a
-restarted stream never loads a payment twice.
+seen are written as one version per trigger, so a rerun replaces its own
+trigger and a restarted stream never loads a payment twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from billwright.functions.ids import normalize_payment_id
 from billwright.operators import payments
@@ -21,40 +21,40 @@ from billwright.sources.store import VersionStore
 from billwright.streaming.runner import landing_stream, run_stream
 
 KEY = "batch_seq"
-MONEY = DecimalType(12, 2)
 
-DETAIL_SCHEMA = StructType([
-    StructField("payment_id", StringType()), StructField("payment_date", DateType()),
-    StructField("payment_amount", MONEY), StructField("invoice_id", StringType()),
-    StructField("net_amount", MONEY), StructField("source_file", StringType()),
-    StructField("source_row", LongType()), StructField(KEY, LongType()),
-    StructField("trigger", LongType())])
-TRIGGER = "trigger"
-SEEN_SCHEMA = StructType([StructField("payment_id", StringType()),
-                          StructField(TRIGGER, LongType())])
+
+PAYMENTS = "payments"
 
 
 def apply_payment_batch(store: VersionStore, rows: DataFrame, trigger: int) -> None:
-    """Load a trigger's remittance rows, skipping payment ids of earlier batches."""
-    seen = store.read_batches("payment_ids_seen", SEEN_SCHEMA, TRIGGER, before=trigger) \
-        .select("payment_id").distinct()
+    """Load a trigger's remittance rows as one version, skipping payment ids of earlier ones.
+
+    The version holds the payment headers, their details, the rejected rows
+    with their reason and the ids seen, written together and committed once.
+    """
+    earlier = store.latest_version(PAYMENTS, before=trigger)
     keyed = rows.withColumn("_pid", normalize_payment_id("payment_id"))
-    fresh = keyed.join(seen.withColumnRenamed("payment_id", "_pid"), "_pid", "left_anti") \
-        .drop("_pid")
-    fresh = payments.first_batch_rows(fresh).persist()
+    if earlier is not None:
+        seen = store.read_committed(PAYMENTS, "seen").where(F.col("version") < trigger) \
+            .select(F.col("payment_id").alias("_pid")).distinct()
+        keyed = keyed.join(seen, "_pid", "left_anti")
+    fresh = payments.first_batch_rows(keyed.drop("_pid")).persist()
     details = payments.load_payments(fresh, extra=(KEY,)).select(
-        "payment_id", KEY, "payment_date", "payment_amount", "invoice_id", "net_amount",
-        "source_file", "source_row")
-    store.write_batch(details, "payment_details", TRIGGER, trigger)
-    store.write_batch(payments.rejected_payment_rows(fresh), "payment_rejects", TRIGGER, trigger)
-    store.write_batch(keyed.where(F.col("_pid").isNotNull()).select(
-        F.col("_pid").alias("payment_id")).distinct(), "payment_ids_seen", TRIGGER, trigger)
+        "payment_id", KEY, "payment_date", "payment_amount", "detail_count", "invoice_id",
+        "gross_amount", "discount", "net_amount", "source_file", "source_row")
+    headers = payments.payment_outcomes(fresh).where(F.col("valid")).select(
+        "payment_id", "payment_date", "payment_amount", "net_sum", "detail_count", "first_batch")
+    seen_now = rows.select(normalize_payment_id("payment_id").alias("payment_id")) \
+        .where(F.col("payment_id").isNotNull()).distinct()
+    store.write_version({"headers": headers, "details": details,
+                         "rejects": payments.rejected_payment_rows(fresh), "seen": seen_now},
+                        PAYMENTS, trigger)
     fresh.unpersist()
 
 
 def loaded_payment_details(store: VersionStore) -> DataFrame:
     """Every loaded detail row with the batch that loaded it."""
-    return store.read_batches("payment_details", DETAIL_SCHEMA, "trigger").select(
+    return store.read_committed(PAYMENTS, "details").select(
         "payment_id", KEY, "payment_date", "payment_amount", "invoice_id", "net_amount",
         "source_file", "source_row")
 
