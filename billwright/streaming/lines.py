@@ -8,9 +8,9 @@ already known. Dropped rows are written to their own table with the reason
 (TOO_OLD is checked first, then KNOWN_INVOICE). No watermark is used, so no
 row disappears silently.
 
-State per batch is small: the batch's kept and dropped rows, its distinct
-kept invoices, and one row with its greatest kept date. A batch reads only
-the earlier batches' invoices and dates, pruned by the batch folder.
+State per batch is small: its distinct kept invoices and one row with its
+greatest kept date. A batch reads only the earlier batches' state, pruned by
+the batch folder.
 """
 
 from __future__ import annotations
@@ -30,22 +30,28 @@ KEY = "batch_seq"
 OUTCOME_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("source_row", LongType()),
     StructField("invoice_no", StringType()), StructField("work_date", DateType()),
-    StructField("outcome", StringType()), StructField(KEY, LongType())])
-INVOICE_SCHEMA = StructType([StructField("invoice_no", StringType()),
-                             StructField(KEY, LongType())])
-DATE_SCHEMA = StructType([StructField("last_date", DateType()), StructField(KEY, LongType())])
+    StructField("outcome", StringType()), StructField(KEY, LongType()),
+    StructField("row_set", StringType())])
+STATE_SCHEMA = StructType([StructField("invoice_no", StringType()),
+                           StructField("last_date", DateType()), StructField(KEY, LongType())])
 
 
 def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int,
                      overlap_days: int = OVERLAP_DAYS) -> None:
-    """Classify one batch of raw line rows against what earlier batches kept, and write it."""
+    """Classify one batch of raw line rows against what earlier batches kept, and write it.
+
+    Two writes per batch: the rows, split by ``row_set`` into a kept and a
+    dropped folder (so dropped rows form their own table), and the state:
+    the batch's distinct kept invoices plus one row with its greatest kept
+    date.
+    """
     typed = rows.select("source_file", "source_row",
                         blank_to_null("invoice_no").alias("invoice_no"),
                         parse_date_text("work_date").alias("work_date"))
-    last_date = store.read_batches("line_last_dates", DATE_SCHEMA, KEY, before=batch) \
-        .agg(F.max("last_date")).scalar()
-    known = store.read_batches("line_known_invoices", INVOICE_SCHEMA, KEY, before=batch) \
-        .select("invoice_no", F.lit(True).alias("_known")).distinct()
+    state = store.read_batches("line_state", STATE_SCHEMA, KEY, before=batch)
+    last_date = state.agg(F.max("last_date")).scalar()
+    known = state.where(F.col("invoice_no").isNotNull()).select(
+        "invoice_no", F.lit(True).alias("_known")).distinct()
     t = typed.join(known, "invoice_no", "left")
     too_old = (F.col("work_date").isNotNull() & last_date.isNotNull() &
                (F.col("work_date") < F.date_sub(last_date, overlap_days)))
@@ -53,23 +59,30 @@ def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int,
                .when(F.col("_known").isNotNull(), F.lit("KNOWN_INVOICE"))
                .otherwise(F.lit("KEPT")))
     classified = t.select("source_file", "source_row", "invoice_no", "work_date",
-                          outcome.alias("outcome")).persist()
+                          outcome.alias("outcome"),
+                          F.when(outcome == "KEPT", F.lit("kept")).otherwise(F.lit("dropped"))
+                          .alias("row_set")).persist()
+    classified.write.mode("overwrite").partitionBy("row_set").parquet(
+        store.path("line_outcomes", f"{KEY}={batch}"))
     kept = classified.where(F.col("outcome") == "KEPT")
-    store.write_batch(kept, "kept_lines", KEY, batch)
-    store.write_batch(classified.where(F.col("outcome") != "KEPT"), "dropped_lines", KEY, batch)
-    store.write_batch(kept.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct(),
-                      "line_known_invoices", KEY, batch)
-    store.write_batch(kept.agg(F.max("work_date").alias("last_date")), "line_last_dates", KEY,
-                      batch)
+    new_state = (kept.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
+                 .select("invoice_no", F.lit(None).cast("date").alias("last_date"))
+                 .unionByName(kept.agg(F.lit(None).cast("string").alias("invoice_no"),
+                                       F.max("work_date").alias("last_date"))))
+    store.write_batch(new_state, "line_state", KEY, batch)
     classified.unpersist()
 
 
 def line_outcomes(store: VersionStore) -> DataFrame:
     """Every processed row with its batch and outcome (KEPT, TOO_OLD or KNOWN_INVOICE)."""
-    kept = store.read_batches("kept_lines", OUTCOME_SCHEMA, KEY)
-    dropped = store.read_batches("dropped_lines", OUTCOME_SCHEMA, KEY)
-    return kept.unionByName(dropped).select("source_file", "source_row", KEY, "invoice_no",
-                                            "work_date", "outcome")
+    return store.read_batches("line_outcomes", OUTCOME_SCHEMA, KEY).select(
+        "source_file", "source_row", KEY, "invoice_no", "work_date", "outcome")
+
+
+def dropped_lines(store: VersionStore) -> DataFrame:
+    """The dropped rows' own table."""
+    return store.read_batches("line_outcomes", OUTCOME_SCHEMA, KEY).where(
+        F.col("row_set") == "dropped").drop("row_set")
 
 
 def run_incremental_lines(spark: SparkSession, landing_dir: str, schema: StructType,

@@ -55,7 +55,7 @@ def apply_payment_batch(store: VersionStore, rows: DataFrame, trigger: int) -> N
 def loaded_payment_details(store: VersionStore) -> DataFrame:
     """Every loaded detail row with the batch that loaded it."""
     return store.read_committed(PAYMENTS, "details").select(
-        "payment_id", KEY, "payment_date", "payment_amount", "invoice_id", "net_amount",
+        "payment_id", F.col(KEY).cast("bigint").alias(KEY), "payment_date", "payment_amount", "invoice_id", "net_amount",
         "source_file", "source_row")
 
 
