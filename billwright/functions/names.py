@@ -29,7 +29,7 @@ def is_company_name(col: Column | str) -> Column:
     name = collapse_spaces(col)
     lower = F.lower(name)
     words = F.split(name, " ")
-    last_word = F.regexp_replace(F.lower(F.element_at(words, -1)), r"\.$", "")
+    last_word = F.regexp_replace(F.lower(F.try_element_at(words, F.lit(-1))), r"\.$", "")
     by_ending = last_word.isin(COMPANY_ENDINGS)
     by_phrase = F.lit(False)
     for phrase in COMPANY_PHRASES:
@@ -69,14 +69,14 @@ def _initial(token: Column) -> Column:
 def _assemble(name, company, suffix, core, has_comma, before):
     after = F.trim(F.substring(core, F.instr(core, ",") + 1, 100000))
     after_words = F.filter(F.split(after, " "), lambda w: w != "")
-    comma_first = F.element_at(after_words, 1)
-    comma_initial = F.when(F.size(after_words) >= 2, _initial(F.element_at(after_words, -1)))
+    comma_first = F.try_element_at(after_words, F.lit(1))
+    comma_initial = F.when(F.size(after_words) >= 2, _initial(F.try_element_at(after_words, F.lit(-1))))
     comma_last = F.when(suffix != "", F.concat_ws(" ", before, suffix)).otherwise(before)
 
     words = F.filter(F.split(core, " "), lambda w: w != "")
     n = F.size(words)
-    plain_first = F.element_at(words, 1)
-    plain_initial = F.when(n >= 3, _initial(F.element_at(words, -1)))
+    plain_first = F.try_element_at(words, F.lit(1))
+    plain_initial = F.when(n >= 3, _initial(F.try_element_at(words, F.lit(-1))))
     between = F.array_join(F.slice(words, 2, F.greatest(n - 2, F.lit(1))), " ")
     rest = F.array_join(F.slice(words, 2, F.greatest(n - 1, F.lit(1))), " ")
     plain_last = F.when(n < 2, F.lit(None).cast("string")).when(

@@ -144,7 +144,9 @@ def master_schedule(schedule: DataFrame) -> DataFrame:
     hours when the end is before the start (an overnight shift).
     """
     def minutes(c):
-        return (F.split(c, ":")[0].try_cast("int") * 60 + F.split(c, ":")[1].try_cast("int"))
+        parts = F.split(c, ":")
+        return (F.try_element_at(parts, F.lit(1)).try_cast("int") * 60 +
+                F.try_element_at(parts, F.lit(2)).try_cast("int"))
     start, end = minutes(F.col("start_time")), minutes(F.col("end_time"))
     return schedule.where(F.col("start_time").isNotNull()).select(
         "post_key", "building_code", "day_index", "day_name", "start_time", "end_time",
