@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from billwright.functions.text import WHITE_SPACE
+
 MONEY = "decimal(12,2)"
 HOURS = "decimal(10,2)"
 
-_STRIP = r"(?U)[\s$€£,]"
+# Characters dropped before reading a number: white space, currency signs and
+# thousands separators.
+_DROPPED = WHITE_SPACE + "$€£,"
 _NUMBER = r"^[-+]?(\d+(\.\d*)?|\.\d+)$"
 
 
@@ -24,13 +28,12 @@ def parse_number_text(col: Column | str, to_type: str = MONEY, default=None) ->
     parentheses is negative. Empty or bad text gives ``default``.
     """
     raw = F.col(col) if isinstance(col, str) else col
-    s = F.regexp_replace(raw, _STRIP, "")
-    wrapped = s.rlike(r"^\(.*\)$")
-    inner = F.when(wrapped, F.regexp_replace(s, r"^\(|\)$", "")).otherwise(s)
-    ok = inner.rlike(_NUMBER)
+    s = F.translate(raw, _DROPPED, "")
+    wrapped = s.startswith("(") & s.endswith(")")
+    inner = F.when(wrapped, F.substring(s, F.lit(2), F.length(s) - 2)).otherwise(s)
     value = F.round(inner.try_cast("decimal(38,16)"), 2)
     value = F.when(wrapped, -value).otherwise(value)
-    parsed = F.when(ok, value.try_cast(to_type))
+    parsed = F.when(inner.rlike(_NUMBER), value.try_cast(to_type))
     if default is None:
         return parsed
     return F.coalesce(parsed, F.lit(default).cast(to_type))

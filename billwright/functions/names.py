@@ -70,7 +70,8 @@ def _assemble(name, company, suffix, core, has_comma, before):
     after = F.trim(F.substring(core, F.instr(core, ",") + 1, 100000))
     after_words = F.filter(F.split(after, " "), lambda w: w != "")
     comma_first = F.try_element_at(after_words, F.lit(1))
-    comma_initial = F.when(F.size(after_words) >= 2, _initial(F.try_element_at(after_words, F.lit(-1))))
+    comma_initial = F.when(F.size(after_words) >= 2,
+                           _initial(F.try_element_at(after_words, F.lit(-1))))
     comma_last = F.when(suffix != "", F.concat_ws(" ", before, suffix)).otherwise(before)
 
     words = F.filter(F.split(core, " "), lambda w: w != "")

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 # Cell texts that spreadsheets and pandas exports write for "no value".
 PLACEHOLDER_TEXTS = ["nan", "NaN", "NULL", "NAT", "NONE"]
 
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tabs, line breaks, blanks, no-break and
+# ideographic spaces.
+WHITE_SPACE = "".join(chr(c) for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680,
+                                       *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                       0x3000])
 _ANY_SPACE = r"(?U)\s+"
 
 
 def strip_all(col: Column | str) -> Column:
-    """Trim every kind of white space, tabs and line breaks included, from both ends."""
+    """Trim every kind of white space, tabs and line breaks included, from both ends.
+
+    ``btrim`` with the white-space set, not a regular expression: the same
+    result at a fraction of the cost on every text cell.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_spaces(col: Column | str) -> Column:
