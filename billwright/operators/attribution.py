@@ -2,10 +2,12 @@
 
 The building of a line is found, in order, from the customer's EDI extract
 (by invoice, then by the invoice without revision letters), from the line's
-own location code, from its job number, and from the EDI row's EMID. All
-rules depend only on the line's invoice, location code and job, so they are
-resolved once per distinct key triple and joined back to the lines: the
-lookup work grows with the number of keys, not of lines.
+own location code, from its job number, and from the EDI row's EMID. Each
+lookup is reduced to one row per key before it meets the lines, so the
+lines pass through each join once and no join adds rows. The EDI lookups
+are keyed by invoice (many keys, no hot one); the site lookups hold one row
+per building or job and are small, so adaptive execution broadcasts them
+and a building carrying a large share of the lines is never a shuffle key.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from billwright.functions.text import blank_to_null, strip_trailing_t
 
 METHODS = ["EDI", "LOCATION", "JOB", "EMID", "AMBIGUOUS", "NOT_FOUND"]
+KEY_COLUMNS = ["invoice_no", "location_code", "job_number"]
 
 
 def edi_first_rows(edi: DataFrame) -> DataFrame:
@@ -48,11 +51,13 @@ def _unique_building(rows: DataFrame, key: str, name: str) -> DataFrame:
                           (F.size("_b") > 1).alias(f"{name}_ambiguous"))
 
 
-def resolve_keys(keys: DataFrame, edi: DataFrame, site_lookup: DataFrame) -> DataFrame:
-    """Attribute distinct (invoice_no, location_code, job) keys.
+def resolve_keys(keys: DataFrame, edi: DataFrame, site_lookup: DataFrame,
+                 carry: tuple = ()) -> DataFrame:
+    """Attribute rows by their (invoice_no, location_code, job_number).
 
-    Returns the keys with building_code, method, emid, service_area and
-    business_unit.
+    Returns the key columns and ``carry`` with building_code, method, emid,
+    service_area and business_unit. Every lookup is first reduced to one row
+    per key, so no join adds rows.
     """
     edi_first = edi_first_rows(edi)
     exact = edi_first.select(F.col("invoice_no").alias("_inv1"), F.col("e").alias("_e1"))
@@ -86,11 +91,11 @@ def resolve_keys(keys: DataFrame, edi: DataFrame, site_lookup: DataFrame) -> Dat
                 .when(method == "LOCATION", F.col("_code"))
                 .when(method == "JOB", F.col("job_building"))
                 .when(method == "EMID", F.col("emid_building")))
-    resolved = k.select("invoice_no", "location_code", "job_number", "edi",
+    resolved = k.select(*carry, "invoice_no", "location_code", "job_number", "edi",
                         building.alias("building_code"), method.alias("method"))
     out = resolved.join(first_site, resolved["building_code"] == first_site["_site_code"], "left")
     return out.select(
-        "invoice_no", "location_code", "job_number", "building_code", "method",
+        *carry, "invoice_no", "location_code", "job_number", "building_code", "method",
         F.coalesce(F.col("s.emid"), F.col("edi.emid")).alias("emid"),
         F.coalesce(F.col("s.mc_service_area"), F.col("edi.mc_service_area")).alias("service_area"),
         F.coalesce(F.col("s.gl_bu"), F.col("edi.gl_bu")).alias("business_unit"))
@@ -102,17 +107,13 @@ def attribute_invoice_lines(lines_wide: DataFrame, edi: DataFrame, site_lookup:
 
     ``extra`` names line columns to carry along (measures for summaries).
     """
-    keys = ["invoice_no", "location_code", "job_number"]
-    distinct_keys = lines_wide.select(*keys).distinct()
-    resolved = resolve_keys(distinct_keys, edi, site_lookup)
-    resolved = resolved.select(*[F.col(c).alias(f"_r_{c}") for c in keys],
-                               "building_code", "method", "emid", "service_area", "business_unit")
-    left = lines_wide.select("source", "source_file", "source_row", *keys, *extra)
-    cond = [left[c].eqNullSafe(resolved[f"_r_{c}"]) for c in keys]
-    joined = left.join(resolved, cond, "left")
-    return joined.select("source", "source_file", "source_row", "invoice_no",
-                         "building_code", "method", "emid", "service_area", "business_unit",
-                         *extra)
+    carry = ["source", "source_file", "source_row", *[c for c in extra
+                                                      if c not in KEY_COLUMNS]]
+    resolved = resolve_keys(lines_wide.select(*carry, *KEY_COLUMNS), edi, site_lookup,
+                            tuple(carry))
+    return resolved.select("source", "source_file", "source_row", "invoice_no",
+                           "building_code", "method", "emid", "service_area", "business_unit",
+                           *extra)
 
 
 def method_counts(attributed: DataFrame) -> DataFrame:
