@@ -205,3 +205,35 @@ def reloaded_details(repairs: DataFrame, remit: DataFrame) -> DataFrame:
     return _usable(typed_remit_rows(remit)).join(ids, "payment_id", "left_semi").select(
         "payment_id", "invoice_id", "gross_amount", "discount", "net_amount", "source_file",
         "source_row")
+
+
+def payment_batch_summary(remit: DataFrame) -> DataFrame:
+    """Remittance files by outcome, as a folder load would record them.
+
+    A file's payments are loaded, rejected (no id or date, or unbalanced) or
+    skipped (the id was already loaded from an earlier batch). Per file the
+    outcome is loaded if any payment loaded, else rejected if any was
+    rejected, else skipped. The success rate is loaded files over loaded
+    plus rejected files; skipped files are left out.
+    """
+    keyed = remit.withColumn("_pid", normalize_payment_id("payment_id"))
+    first = keyed.groupBy("_pid").agg(F.min("batch_seq").alias("_first"))
+    k = keyed.join(first, keyed["_pid"].eqNullSafe(first["_pid"])).drop(first["_pid"])
+    skipped = k.where(F.col("batch_seq") > F.col("_first")).select("source_file", "source_row")
+    fresh = first_batch_rows(remit)
+    loaded = load_payments(fresh).select("source_file", "source_row", F.lit("loaded").alias("o"))
+    rejected = rejected_payment_rows(fresh).select("source_file", "source_row",
+                                                   F.lit("rejected").alias("o"))
+    rows = loaded.unionByName(rejected).unionByName(skipped.withColumn("o", F.lit("skipped")))
+    per_file = rows.groupBy("source_file").agg(
+        F.count_if(F.col("o") == "loaded").alias("loaded_rows"),
+        F.count_if(F.col("o") == "rejected").alias("rejected_rows"),
+        F.count_if(F.col("o") == "skipped").alias("skipped_rows"))
+    outcome = (F.when(F.col("loaded_rows") > 0, F.lit("loaded"))
+               .when(F.col("rejected_rows") > 0, F.lit("rejected")).otherwise(F.lit("skipped")))
+    files = per_file.withColumn("outcome", outcome)
+    totals = files.agg(F.try_divide(F.count_if(F.col("outcome") == "loaded").cast("double"),
+                                    F.count_if(F.col("outcome") != "skipped").cast("double")))
+    return files.select("source_file", F.lit("payment").alias("kind"), "outcome", "loaded_rows",
+                        "rejected_rows", "skipped_rows",
+                        totals.scalar().alias("success_rate"))

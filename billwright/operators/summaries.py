@@ -122,3 +122,63 @@ def top_emids(attributed: DataFrame) -> DataFrame:
                                             "first_batch", "last_batch")
         out = ranked if out is None else out.unionByName(ranked)
     return out
+
+
+OVERVIEW_LIMIT = 100
+
+
+def invoice_overview(master: DataFrame, lines: DataFrame, date_from=None, date_to=None,
+                     sources=None, text: str | None = None,
+                     limit: int = OVERVIEW_LIMIT) -> DataFrame:
+    """Invoices with their line count, sources and largest customer and unit; newest first.
+
+    Lines are filtered by source before they are grouped, then aggregated per
+    invoice and joined to the master (one row per invoice on each side).
+    Filters: EDI date range, line sources, and a text found in the invoice
+    number, EMID, service area or post. The newest ``limit`` invoices are the
+    report.
+    """
+    if sources:
+        lines = lines.where(F.col("source").isin(list(sources)))
+    per = lines.groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.array_join(F.array_sort(F.collect_set("source")), ",").alias("sources"),
+        F.max("customer").alias("customer"), F.max("position_number").alias("unit"))
+    m = master.join(per, "invoice_no", "inner" if sources else "left")
+    if date_from is not None:
+        m = m.where(F.col("edi_date") >= F.lit(date_from).cast("date"))
+    if date_to is not None:
+        m = m.where(F.col("edi_date") <= F.lit(date_to).cast("date"))
+    if text:
+        needle = text.lower()
+        m = m.where(F.exists(F.array("invoice_no", "emid", "service_area", "post_name"),
+                             lambda v: F.instr(F.lower(v), needle) > 0))
+    return (m.select("invoice_no", "emid", "service_area", "invoice_total", "edi_date",
+                     "release_date", F.coalesce("line_count", F.lit(0)).alias("line_count"),
+                     F.coalesce("sources", F.lit("")).alias("sources"), "customer", "unit")
+            .orderBy(F.col("edi_date").desc_nulls_last(), F.col("invoice_no"))
+            .limit(limit))
+
+
+SMALL_EMPLOYEE_LINES = 5
+
+
+def load_activity(lines: DataFrame, small: int = SMALL_EMPLOYEE_LINES) -> DataFrame:
+    """Lines loaded per source and batch, with employees under ``small`` lines and repeats.
+
+    ``repeated_keys`` counts (invoice, employee, date) keys holding more than
+    one line within the batch and source.
+    """
+    per_emp = lines.groupBy("source", "batch_seq", "employee_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    keys = lines.groupBy("source", "batch_seq", "invoice_no", "employee_id", "work_date").agg(
+        F.count(F.lit(1)).alias("_k"))
+    emp = per_emp.groupBy("source", "batch_seq").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(F.col("_n") < small).alias("employees_under_threshold"))
+    rep = keys.groupBy("source", "batch_seq").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("_k") > 1).alias("repeated_keys"),
+        F.sum("_k").alias("_rows"))
+    return rep.join(emp, ["source", "batch_seq"]).select(
+        "source", "batch_seq", F.col("_rows").alias("lines"), "employees",
+        "employees_under_threshold", "repeated_keys")

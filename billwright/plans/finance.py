@@ -110,3 +110,8 @@ def stream_payment_folder_batch(spark: SparkSession, tables_dir: str) -> DataFra
     """What the payment folder stream ends with, computed in one batch."""
     t = Tables(spark, tables_dir)
     return payments.stream_payment_result(t.remit_rows)
+
+
+def payment_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remittance files by load outcome with the success rate."""
+    return payments.payment_batch_summary(Tables(spark, tables_dir).remit_rows)

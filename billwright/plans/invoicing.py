@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import invoices, lines, normalize
+from billwright.operators import invoices, lines, normalize, summaries
 from billwright.sources.tables import Tables
 
 SHEETS_WITH_TEXT = ["invoice_feed", "edi_extract", "bci_lines", "aus_lines", "remit_rows"]
@@ -145,3 +145,10 @@ def split_org_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def derive_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line id, display name and location key of each unified line."""
     return lines.derive_line_keys(invoice_lines_wide(Tables(spark, tables_dir)))
+
+
+def invoice_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest invoices with line counts, sources, customer and unit."""
+    t = Tables(spark, tables_dir)
+    return summaries.invoice_overview(invoices.merge_invoice_master(t.invoice_feed),
+                                      invoice_lines_wide(t))

@@ -101,3 +101,8 @@ def compare_job_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Old against new job-to-EMID mappings, and subcontractor job coverage."""
     t = Tables(spark, tables_dir)
     return dimensions.compare_job_mappings(t.site_lookup, t.edi_extract, t.aus_lines)
+
+
+def build_invoice_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invoice dimension: EDI extract rows with their GL combination id."""
+    return dimensions.build_invoice_dim(Tables(spark, tables_dir).edi_extract)

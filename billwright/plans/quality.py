@@ -117,3 +117,8 @@ def apply_review_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     decisions = review.decisions_from_recommendations(quality.triage_missing_invoices(missing))
     return review.apply_review_decisions(review.cascade_review_decisions(missing, decisions),
                                          stored)
+
+
+def load_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines loaded per source and batch, small employees and repeated keys."""
+    return summaries.load_activity(invoice_lines(Tables(spark, tables_dir)))
