@@ -82,3 +82,42 @@ def record_load_audit(shifts: DataFrame, entities: DataFrame, snapshots: DataFra
                         F.col("rows_rejected"), F.col("rows_read")).alias("message"))
     return batch_rows.select(*AUDIT_COLUMNS).unionByName(last_sync.select(*AUDIT_COLUMNS)) \
         .unionByName(notices.select(*AUDIT_COLUMNS))
+
+
+def region_load_summary(shifts: DataFrame, entities: DataFrame,
+                        snapshots: DataFrame) -> DataFrame:
+    """Per region and overall: shifts read, loaded and rejected; employees by sync outcome.
+
+    A shift's region is its client's; deliveries count as read, and each
+    shift counts once as loaded or rejected. An employee counts by the
+    outcome of the latest run it appears in (inserted, changed or
+    unchanged). Both sides are aggregated per region first, then one
+    ``rollup`` adds the overall row, marked by ``is_total``.
+    """
+    regions = (workforce.positions(entities).select("position_id", "client_id")
+               .join(workforce.clients(entities).select("client_id", "region_id"), "client_id",
+                     "left").select("position_id", "region_id"))
+    read = shifts.join(regions, "position_id", "left").groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("shifts_read"))
+    facts = shift_ops.shift_fact_rows(shifts, entities).join(
+        regions.withColumnRenamed("region_id", "_r"), "position_id", "left")
+    done = facts.groupBy(F.col("_r").alias("region_id")).agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("shifts_loaded"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("shifts_rejected"))
+    latest = workforce.employee_run_outcomes(snapshots).groupBy("employee_id").agg(
+        F.max_by(F.struct("region_id", "outcome"), "batch_seq").alias("l"))
+    emp = latest.groupBy(F.col("l.region_id").alias("region_id")).agg(
+        *[F.count_if(F.col("l.outcome") == o).alias(f"employees_{o}")
+          for o in ("inserted", "changed", "unchanged")])
+    measures = ["shifts_read", "shifts_loaded", "shifts_rejected", "employees_inserted",
+                "employees_changed", "employees_unchanged"]
+    parts = [read, done, emp]
+    rows = None
+    for p in parts:
+        filled = p.select("region_id", *[(F.col(m) if m in p.columns else F.lit(0)).cast("bigint")
+                                         .alias(m) for m in measures])
+        rows = filled if rows is None else rows.unionByName(filled)
+    return rows.rollup("region_id").agg(
+        *[F.sum(m).alias(m) for m in measures],
+        F.grouping("region_id").cast("boolean").alias("is_total")).select(
+        "region_id", "is_total", *measures)

@@ -146,14 +146,19 @@ def employee_versions(snapshots: DataFrame) -> DataFrame:
                       F.col("valid_to").isNull().alias("is_current"), "last_seen_batch")
 
 
-def sync_outcomes(snapshots: DataFrame) -> DataFrame:
-    """Per run: employees inserted (first seen), changed (new version) and unchanged."""
+def employee_run_outcomes(snapshots: DataFrame) -> DataFrame:
+    """Per employee and run: inserted (first seen), changed (new version) or unchanged."""
     runs = typed_snapshots(snapshots).withColumn("_key", _tracked_key())
     w = Window.partitionBy("employee_id").orderBy("batch_seq")
     prev = F.lag("_key").over(w)
     outcome = (F.when(prev.isNull(), F.lit("inserted"))
                .when(prev != F.col("_key"), F.lit("changed")).otherwise(F.lit("unchanged")))
-    return (runs.withColumn("outcome", outcome).groupBy("batch_seq")
+    return runs.select("employee_id", "batch_seq", "region_id", outcome.alias("outcome"))
+
+
+def sync_outcomes(snapshots: DataFrame) -> DataFrame:
+    """Per run: employees inserted (first seen), changed (new version) and unchanged."""
+    return (employee_run_outcomes(snapshots).groupBy("batch_seq")
             .pivot("outcome", ["inserted", "changed", "unchanged"]).agg(F.count(F.lit(1)))
             .na.fill(0))
 

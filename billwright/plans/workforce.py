@@ -149,3 +149,9 @@ def record_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch outcomes, last sync per table and notifications of the workforce loads."""
     t = Tables(spark, tables_dir)
     return audit.record_load_audit(t.shift_records, t.work_entities, t.staff_snapshots)
+
+
+def region_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shifts read, loaded and rejected and employees by sync outcome, per region and overall."""
+    t = Tables(spark, tables_dir)
+    return audit.region_load_summary(t.shift_records, t.work_entities, t.staff_snapshots)
