@@ -32,3 +32,14 @@ def test_payment_files_have_one_outcome_and_a_rate(spark, small):
     assert files.count() == remit_files
     rates = {r[0] for r in files.select("success_rate").distinct().collect()}
     assert len(rates) == 1 and 0 <= rates.pop() <= 1
+
+
+def test_region_summary_total_row_adds_up(spark, small):
+    from billwright.plans import workforce
+    rows = workforce.region_load_summary(spark, small).collect()
+    total = [r for r in rows if r["is_total"]]
+    parts = [r for r in rows if not r["is_total"]]
+    assert len(total) == 1
+    for m in ("shifts_read", "shifts_loaded", "employees_inserted", "employees_changed"):
+        assert total[0][m] == sum(r[m] for r in parts)
+    assert total[0]["shifts_loaded"] == workforce.load_shift_facts(spark, small).count()
