@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import string
 from array import array
 from functools import lru_cache
 
@@ -21,12 +20,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from billwright.llm.words import WORD_PATTERN
 
-MEMO_WORDS = 250_000
+MEMO_WORDS = 400_000
 ID_BYTES = 4
-_PRINTABLE = string.digits + string.ascii_letters + string.punctuation
+# Characters whose lower case and letter class no Unicode version or context changes.
+_LATIN_END = "\u0180"
+_LATIN = "".join(c for c in map(chr, range(0x21, ord(_LATIN_END))) if c.isprintable())
 _NOT_SPACE_TO_TOKENIZERS = "\x1c\x1d\x1e\x1f"
 _ASCII_WORD = regex.compile(WORD_PATTERN)
 
@@ -45,58 +47,73 @@ def pack_ids(ids: list[int]) -> bytes:
 
 
 class _Memo(dict):
-    """Remembers what ``make`` returned; starts afresh when full."""
+    """Remembers what ``make`` returned; when full, forgets what was not asked for lately."""
 
     def __init__(self, make):
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
         if len(self) >= MEMO_WORDS:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 
+def _byte_letters(split) -> dict[int, str]:
+    """How a byte-level tokenizer writes each byte, asked of the tokenizer itself."""
+    text = "".join(map(chr, range(0x21, 0x800)))
+    shown = "".join(piece for piece, _ in split(text))
+    data = text.encode()
+    return dict(zip(data, shown, strict=True)) if len(data) == len(shown) else {}
+
+
 class TextEncoder:
     """Token ids of whole texts, without special tokens, as packed bytes."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         spec = json.loads(definition)
-        self.added = [t["content"] for t in spec.get("added_tokens") or []]
+        self.unusual = [*_NOT_SPACE_TO_TOKENIZERS,
+                        *(t["content"] for t in spec.get("added_tokens") or [])]
         self.normalize = getattr(self.tokenizer.normalizer, "normalize_str", None)
         self.split = getattr(self.tokenizer.pre_tokenizer, "pre_tokenize_str", None)
         self.by_word = bool(self.normalize and self.split) and [
             piece for piece, _ in self.split("a b\nc")] == ["a", "b", "c"]
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         pattern = (steps[0].get("pattern") or {}).get("Regex")
-        # Plain ASCII words need only lower case and the tokenizer's own split pattern.
-        self.plain = regex.compile(pattern).findall if (
-            self.by_word and pattern and [s.get("type") for s in steps] == ["Split", "ByteLevel"]
-            and self.normalize(_PRINTABLE) == _PRINTABLE.lower()) else None
+        self.find, self.letters = None, {}
+        if self.by_word and pattern and [s.get("type") for s in steps] == ["Split", "ByteLevel"]:
+            self.letters = _byte_letters(ByteLevel(False, use_regex=False).pre_tokenize_str)
+            find = regex.compile(pattern).findall
+            # Latin words skip the tokenizer's slower steps if both ways agree on all letters.
+            if self.normalize(_LATIN) == _LATIN.lower() and [
+                    self._as_bytes(p) for p in find(_LATIN.lower())] == [
+                    p for p, _ in self.split(_LATIN.lower())]:
+                self.find = find
         self.pieces = _Memo(lambda p: pack_ids([t.id for t in self.tokenizer.model.tokenize(p)]))
-        self.folded = _Memo(self._encode_folded)
         self.words = _Memo(self._encode_word)
         self.word_spans = _Memo(lambda w: pack_ids(
             [edge for span in self._offsets(w) for edge in span]))
 
-    def _is_plain(self, word: str) -> bool:
-        return self.plain is not None and word.isascii() and word.isprintable()
-
-    def _encode_folded(self, word: str) -> bytes:
-        found = self.plain(word) if self._is_plain(word) else [p for p, _ in self.split(word)]
-        return b"".join([self.pieces[p] for p in found])
+    def _as_bytes(self, piece: str) -> str:
+        return piece if piece.isascii() else piece.encode().decode("latin-1").translate(
+            self.letters)
 
     def _encode_word(self, word: str) -> bytes:
-        if any(token in word for token in self.added):
-            return self._encode_whole(word)
-        return self.folded[word.lower() if self._is_plain(word) else self.normalize(word)]
+        pieces = self.pieces
+        if self.find and max(word) < _LATIN_END and word.isprintable():
+            return b"".join([pieces[self._as_bytes(p)] for p in self.find(word.lower())])
+        return b"".join([pieces[p] for p, _ in self.split(self.normalize(word))])
 
     def _encode_whole(self, text: str) -> bytes:
         return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or any(c in text for c in _NOT_SPACE_TO_TOKENIZERS):
+        if not self.by_word or any(c in text for c in self.unusual):
             return self._encode_whole(text)
         return b"".join(map(self.words.__getitem__, text.split()))
 
