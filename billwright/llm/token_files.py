@@ -10,19 +10,19 @@ document never crosses blocks, so one that is longer than a block gets a larger
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billwright.llm import rans
-from billwright.llm.tokens import ID_BYTES, token_ids
+from billwright.llm.tokens import ID_BYTES, encoder, pack_ids, tokenizer_definition
 
 BLOCK_IDS = 1 << 19
-SEGMENT_IDS = 1 << 22
+SEGMENT_IDS = 1 << 21
 
 _BLOCK = pa.struct([("ids_before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                     ("lengths", pa.list_(pa.int64())), ("states", pa.binary()),
@@ -62,13 +62,19 @@ def _segment(docs: list, before: int, part: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row], _SEGMENT)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, before = TaskContext.get().partitionId(), 0
-    docs = ((doc_id.as_py(), np.frombuffer(ids.as_buffer(), "<u4"))
-            for batch in batches for doc_id, ids in zip(*batch.columns, strict=True))
-    for group in _grouped(docs, SEGMENT_IDS):
-        yield _segment(group, before, part)
-        before += sum(len(ids) for _, ids in group)
+def _encode_with(definition: Broadcast, end_id: int) -> Callable:
+    """Tokenizing and coding in one step, so that a task needs a single Python worker."""
+    end = pack_ids([end_id])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, known = TaskContext.get().partitionId(), 0, encoder(definition.value)
+        docs = ((doc_id.as_py(), np.frombuffer(known.encode(text.as_py() or "") + end, "<u4"))
+                for batch in batches for doc_id, text in zip(*batch.columns, strict=True))
+        for group in _grouped(docs, SEGMENT_IDS):
+            yield _segment(group, before, part)
+            before += sum(len(ids) for _, ids in group)
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = 2,
@@ -82,9 +88,9 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 2,
     ordered = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                           F.col(text_column).alias("text")).withColumn("tie", F.xxhash64("text"))
     ordered = ordered.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    (ordered.select("doc_id", token_ids(docs.sparkSession, F.col("text"), tokenizer_file, end_id)
-                    .alias("ids"))
-     .mapInArrow(_encode, _SEGMENT_DDL).write.parquet(path))
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
+    (ordered.select("doc_id", "text").mapInArrow(_encode_with(definition, end_id), _SEGMENT_DDL)
+     .write.parquet(path))
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
