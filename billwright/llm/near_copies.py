@@ -37,6 +37,7 @@ COMMON_SHINGLES = 1 << 16
 COMMON_IN_RUN = 3
 NODE_POINTS = 16
 CHUNK_POINTS = 4096
+_PLACES = np.array([3, 5, 7, 9], np.uint64)  # so that the order of few words counts
 
 
 def _share_reached(overlap, sizes):
@@ -50,18 +51,20 @@ def shingle_sets(run: Run) -> list[np.ndarray]:
     A text of fewer words than a shingle has all its words as its only one.
     """
     hashes = run.hashes(run.starts, run.ends, lower=True)
-    words = run.count(run.text)
-    found, texts = [], []
-    for size in range(1, SHINGLE_WORDS + 1):
-        shingles, first = run.windows(hashes, size)
-        of = run.text[first]
-        use = words[of] == size if size < SHINGLE_WORDS else slice(None)
-        found.append(mix(shingles[use] + np.uint64(size)))
-        texts.append(of[use])
-    found, texts = np.concatenate(found), np.concatenate(texts)
-    order = np.argsort(texts, kind="stable")
-    cuts = np.searchsorted(texts[order], np.arange(1, run.n))
-    return [np.unique(part) for part in np.split(found[order], cuts)]
+    shingles, first = run.windows(hashes, SHINGLE_WORDS)
+    cuts = np.searchsorted(run.text[first], np.arange(run.n + 1))
+    words = np.searchsorted(run.text, np.arange(run.n + 1))
+    sets = []
+    for k in range(run.n):
+        own = shingles[cuts[k]:cuts[k + 1]]
+        if len(own):
+            own.sort()
+            own = own[np.append(True, own[1:] != own[:-1])]
+        elif words[k] < words[k + 1]:
+            few = hashes[words[k]:words[k + 1]]
+            own = mix((few * _PLACES[:len(few)]).sum(keepdims=True))
+        sets.append(own)
+    return sets
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -74,6 +77,8 @@ def set_id(shingles: np.ndarray) -> int | None:
 
 _POINT = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType()),
                      StructField("counts", BinaryType())])
+_SET = StructType([StructField("set_id", LongType()),
+                   StructField("shingles", ArrayType(LongType()))])
 
 
 @F.arrow_udf(_POINT)
@@ -87,10 +92,12 @@ def _point(texts: pa.Array) -> pa.Array:
          pa.array(columns[2], pa.binary())], ["n_shingles", "set_id", "counts"])
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _shingles(texts: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for run in runs(texts) for s in shingle_sets(run)],
-                    pa.list_(pa.int64()))
+@F.arrow_udf(_SET)
+def _named_set(texts: pa.Array) -> pa.Array:
+    sets = [s for run in runs(texts) for s in shingle_sets(run)]
+    return pa.StructArray.from_arrays(
+        [pa.array(map(set_id, sets), pa.int64()),
+         pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
 
 @F.arrow_udf(BooleanType())
@@ -160,6 +167,24 @@ def _block_entries(common: np.ndarray) -> Callable:
     return entries
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From entries in order, those whose shingle has several sets, with the least of them."""
+    shingle = first = last = None
+    for batch in batches:
+        found = []
+        for own, name in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True):
+            if own != shingle:
+                shingle, first, last = own, name, name
+            elif name != last:
+                if last == first:
+                    found.append((own, first, first))
+                found.append((own, name, first))
+                last = name
+        columns = np.array(found, np.int64).reshape(-1, 3).T
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                         ["shingle", "set_id", "first"])
+
+
 class CountTree:
     """An R-tree of count vectors, packed by size and first coordinates."""
 
@@ -229,7 +254,8 @@ def _left_pairs(blocks: DataFrame, points: DataFrame, stars: DataFrame) -> DataF
     Members of a block's most frequent component need no search among themselves: the others
     search all chunks of the block, so a chunk is all that one task holds.
     """
-    labelled = (blocks.where("members > 2").join(stars.withColumnRenamed("node", "set_id"),
+    members = blocks.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"))
+    labelled = (blocks.join(members.where("members > 2"), "shingle").join(stars.withColumnRenamed("node", "set_id"),
                                                  "set_id", "left")
                 .select("shingle", "set_id", "members",
                         F.coalesce("component", "set_id").alias("component")))
@@ -251,19 +277,19 @@ def _left_pairs(blocks: DataFrame, points: DataFrame, stars: DataFrame) -> DataF
 def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
     """Links that join all near sets into their components: ``a, b``, both set ids.
 
-    ``texts`` holds ``text``, ``points`` one row of ``set_id, counts`` for each set.
+    ``texts`` holds ``text``, ``points`` one row of ``set_id, counts, text_hash`` for each set,
+    the last for a text that has it.
     """
-    common = common_shingles(texts)
-    entries = texts.mapInArrow(_block_entries(common), "shingle long, set_id long").repartition(
-        "shingle")
-    shared = (entries.groupBy("shingle").agg(
-        F.min("set_id").alias("first"), F.max("set_id").alias("last"),
-        F.count(F.lit(1)).alias("members")).where("first < last").drop("last"))
-    blocks = written(entries.join(shared, "shingle").distinct())
-    sets = written(texts.select("text", _point("text")["set_id"].alias("set_id"))
-                   .join(blocks.select("set_id").distinct(), "set_id", "left_semi")
-                   .select("set_id", _shingles("text").alias("shingles"))
-                   .dropDuplicates(["set_id"]))
+    common = common_shingles(texts.select("text"))
+    entries = texts.select("text").mapInArrow(_block_entries(common), "shingle long, set_id long")
+    blocks = written(entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
+                     .mapInArrow(_shared, "shingle long, set_id long, first long"))
+    holders = (points.join(blocks.select("set_id").distinct(), "set_id", "left_semi")
+               .select("text_hash"))
+    points = points.drop("text_hash")
+    sets = written(texts.withColumn("text_hash", F.xxhash64("text"))
+                   .join(holders, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+                   .select(_named_set("text").alias("s")).select("s.*"))
     stars = _ordered(blocks.where("set_id != first").select(F.col("first").alias("a"),
                                                             F.col("set_id").alias("b")))
     links = written(_verified(_bounded(stars, points), sets))
@@ -280,11 +306,12 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id",
     names no component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    known = written(texts.select("doc_id", _point("text").alias("p")).select("doc_id", "p.*"))
-    points = (known.where("set_id is not null").groupBy("set_id")
-              .agg(F.first("counts").alias("counts")))
+    known = written(texts.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                 _point("text").alias("p")).select("doc_id", "text_hash", "p.*"))
+    points = known.where("set_id is not null").dropDuplicates(["set_id"]).select(
+        "set_id", "counts", "text_hash")
     stars = components(near_copy_links(texts.select("text"), written(points)))
-    named = (known.drop("counts").join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = (known.drop("counts", "text_hash").join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
              .select("doc_id", "n_shingles", "set_id",
                      F.coalesce("component", "set_id").alias("component")))
     least = named.where("component is not null").groupBy("component").agg(

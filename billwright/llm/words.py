@@ -3,7 +3,7 @@
 A word is a run of characters other than the ASCII blanks (space and 0x09 to
 0x0D), so a word's edges can be found on UTF-8 bytes. The functions work on the
 bytes of a whole Arrow column with array operations instead of a Python loop
-over words. Columns are cut between texts into runs of a few megabytes, which
+over words. Columns are cut between texts into runs of half a megabyte, which
 bounds the memory of the temporary arrays; a longer text is a run of its own.
 """
 
@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _BLANK = np.zeros(256, bool)
