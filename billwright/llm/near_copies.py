@@ -32,7 +32,7 @@ from billwright.llm.scratch import written
 from billwright.llm.words import Run, mix, runs
 
 SHINGLE_WORDS = 5
-GROUPS = 64
+GROUPS = 256
 COMMON_SHINGLES = 1 << 16
 COMMON_IN_RUN = 3
 NODE_POINTS = 16
@@ -83,7 +83,7 @@ _SET = StructType([StructField("set_id", LongType()),
 
 @F.arrow_udf(_POINT)
 def _point(texts: pa.Array) -> pa.Array:
-    rows = [(len(s), set_id(s), np.bincount((s >> np.uint64(58)).astype(np.int64),
+    rows = [(len(s), set_id(s), np.bincount((s >> np.uint64(56)).astype(np.int64),
                                             minlength=GROUPS).astype("<u4").tobytes())
             for run in runs(texts) for s in shingle_sets(run)]
     columns = list(zip(*rows, strict=True)) or [[], [], []]
@@ -254,8 +254,12 @@ def _left_pairs(blocks: DataFrame, points: DataFrame, stars: DataFrame) -> DataF
     Members of a block's most frequent component need no search among themselves: the others
     search all chunks of the block, so a chunk is all that one task holds.
     """
-    members = blocks.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"))
-    labelled = (blocks.join(members.where("members > 2"), "shingle").join(stars.withColumnRenamed("node", "set_id"),
+    # A passage gives one block for each of its shingles, often with the same members.
+    members = (blocks.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("of"))
+        .where("members > 2").groupBy("members", "of").agg(F.min("shingle").alias("shingle"))
+        .select("shingle", "members"))
+    labelled = (blocks.join(members, "shingle").join(stars.withColumnRenamed("node", "set_id"),
                                                  "set_id", "left")
                 .select("shingle", "set_id", "members",
                         F.coalesce("component", "set_id").alias("component")))
