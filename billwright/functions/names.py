@@ -48,14 +48,14 @@ def split_person_name(col: Column | str) -> Column:
     """Struct of ``last_name``, ``first_name``, ``middle_initial``.
 
     ``Last, First M`` keeps a ``Jr``/``Sr``/``II``/``III``/``IV`` suffix on the
-    surname; ``First [Middle...] Last [M]`` drops it. Companies keep the whole
+    surname; in ``First [Middle...] Last [M]`` it is a word like any other. Companies keep the whole
     text as the surname.
     """
     name = collapse_spaces(col)
     company = is_company_name(name)
     suffix = F.regexp_extract(name, NAME_SUFFIX, 1)
     core = F.regexp_replace(name, NAME_SUFFIX, "")
-    has_comma = core.contains(",")
+    has_comma = name.contains(",")
 
     before = F.trim(F.substring_index(core, ",", 1))
     return _assemble(name, company, suffix, core, has_comma, before)
@@ -67,14 +67,14 @@ def _initial(token: Column) -> Column:
 
 
 def _assemble(name, company, suffix, core, has_comma, before):
-    after = F.trim(F.substring(core, F.instr(core, ",") + 1, 100000))
+    after = F.trim(F.regexp_replace(core, r"^[^,]*,", ""))
     after_words = F.filter(F.split(after, " "), lambda w: w != "")
     comma_first = F.try_element_at(after_words, F.lit(1))
     comma_initial = F.when(F.size(after_words) >= 2,
                            _initial(F.try_element_at(after_words, F.lit(-1))))
     comma_last = F.when(suffix != "", F.concat_ws(" ", before, suffix)).otherwise(before)
 
-    words = F.filter(F.split(core, " "), lambda w: w != "")
+    words = F.filter(F.split(name, " "), lambda w: w != "")
     n = F.size(words)
     plain_first = F.try_element_at(words, F.lit(1))
     plain_initial = F.when(n >= 3, _initial(F.try_element_at(words, F.lit(-1))))

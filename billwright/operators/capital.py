@@ -100,4 +100,5 @@ def pending_notifications(capital: DataFrame, master: DataFrame, steps: DataFram
         done = sent.where(F.col("notification_type") == "RELEASE").select("invoice_no")
         released = released.join(done, "invoice_no", "left_anti")
     return released.select("invoice_no", "project_number", "invoice_total", "released_on",
-                           "current_step", F.col("status").alias("workflow_status"))
+                           "current_step", F.col("status").alias("workflow_status")).orderBy(
+        F.desc("released_on"), "invoice_no")

@@ -225,7 +225,9 @@ def unify_bci_buckets(bci: DataFrame) -> DataFrame:
                                  z(f"{b}_wages").cast(MONEY).alias("amount"))
                         for label, b in BUCKETS])
     nonzero = F.filter(buckets, lambda s: (s.hours != 0) | (s.amount != 0))
-    chosen = F.when(F.size(nonzero) == 0, F.array(buckets[0])).otherwise(nonzero)
+    zeros = F.struct(F.lit(BUCKETS[0][0]).alias("pay_type"), F.lit(0).cast(HOURS).alias("hours"),
+                     F.lit(0).cast(HOURS).alias("rate"), F.lit(0).cast(MONEY).alias("amount"))
+    chosen = F.when(F.size(nonzero) == 0, F.array(zeros)).otherwise(nonzero)
     return (t.select("source_file", "source_row", "invoice_no", "employee_id", "work_date",
                      line_total.cast(MONEY).alias("line_total"),
                      F.explode(chosen).alias("b"))

@@ -78,7 +78,8 @@ def extract_remittances(messages: DataFrame, payee: str = DEFAULT_PAYEE) -> Data
 
 def remittance_payments(messages: DataFrame, payee: str = DEFAULT_PAYEE) -> DataFrame:
     """One row per accepted remittance message: its payment id, amount and arrival."""
-    rows = remittance_rows(messages, payee).where(F.col("reject_reason").isNull())
+    rows = remittance_rows(messages, payee).where(F.col("reject_reason").isNull()
+                                                  & F.col("detail_no").isNotNull())
     return rows.groupBy("message_id").agg(
         F.first("payment_id").alias("payment_id"), F.first("payment_amount").alias("payment_amount"),
         F.first("payment_date").alias("payment_date"), F.first("received_at").alias("received_at"))

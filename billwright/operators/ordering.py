@@ -1,8 +1,9 @@
 """Row numbering and top-k without funnelling a whole table through one task.
 
 A window with ``orderBy`` and no ``partitionBy`` sorts every row in a single
-task. ``number_rows`` instead range-partitions the rows on the sort key,
-numbers them inside each range, and adds the row count of all earlier ranges
+task. ``number_rows`` instead range-partitions the rows on the sort key, writes
+them so that every later step sees the same ranges, numbers them inside each
+range, and adds the row count of all earlier ranges
 (one small row per range, so broadcasting those offsets is bounded by the
 number of partitions).
 """
@@ -12,13 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.sources.scratch import written
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in ``order``; ``order`` must be total (end with a unique key)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = written(df.repartitionByRange(n, *order)
+                     .withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     sizes = local.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))

@@ -87,8 +87,12 @@ def rejected_payment_rows(remit: DataFrame) -> DataFrame:
 
 
 def reconcile_payments(remit: DataFrame, tolerance: float = PAYMENT_TOLERANCE) -> DataFrame:
-    """Each payment's stated amount against its net sum, with repeat and zero-net warnings."""
-    rows = typed_remit_rows(remit)
+    """Each payment's stated amount against its net sum, with repeat and zero-net warnings.
+
+    Rows without an id or a date belong to no payment and form the row with a null id.
+    """
+    rows = typed_remit_rows(remit).withColumn(
+        "payment_id", F.when(F.col("row_date").isNotNull(), F.col("payment_id")))
     headers = payment_headers(rows)
     repeats = (rows.where(F.col("invoice_id").isNotNull())
                .groupBy("payment_id", "invoice_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -250,7 +250,7 @@ def employee_readiness(snapshots: DataFrame, shifts: DataFrame,
     measures = [F.count(F.lit(1)).alias("employees"),
                 (F.count_if(named) / F.count(F.lit(1))).alias("named_share"),
                 (F.count_if(F.col("_empty")) / F.count(F.lit(1))).alias("empty_share")]
-    per_region = emp.groupBy("region_id").agg(*measures)
+    per_region = emp.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(*measures)
     overall = emp.agg(*measures).select(F.lit(None).cast("bigint").alias("region_id"), "*")
     shift_days = shifts.select("employee_id",
                                F.substring("start_date_time", 1, 10).try_cast("date")

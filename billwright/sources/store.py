@@ -80,9 +80,10 @@ class VersionStore:
             return self.spark.createDataFrame([], schema)
         return self.read_version(name, sub, v)
 
-    def write_batch(self, df: DataFrame, table: str, key: str, value: int) -> None:
-        """Replace the ``key=value`` folder of a per-batch table."""
-        df.write.mode("overwrite").parquet(os.path.join(self.root, table, f"{key}={value}"))
+    def write_batch(self, df: DataFrame, table: str, key: str, value: int, part: int = 0) -> None:
+        """Replace one part of the ``key=value`` folder of a per-batch table."""
+        df.write.mode("overwrite").parquet(
+            os.path.join(self.root, table, f"{key}={value}", f"part={part}"))
 
     def read_batches(self, table: str, schema: StructType, key: str,
                      before: int | None = None) -> DataFrame:
@@ -91,4 +92,5 @@ class VersionStore:
             df = self.spark.read.schema(schema).parquet(os.path.join(self.root, table))
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
+        df = df.select(*schema.fieldNames())
         return df if before is None else df.where(F.col(key) < before)

@@ -36,9 +36,12 @@ STATE_SCHEMA = StructType([StructField("invoice_no", StringType()),
                            StructField("last_date", DateType()), StructField(KEY, LongType())])
 
 
-def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int,
+def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int, part: int = 0,
                      overlap_days: int = OVERLAP_DAYS) -> None:
-    """Classify one batch of raw line rows against what earlier batches kept, and write it.
+    """Classify a batch's raw line rows against what earlier batches kept, and write them.
+
+    Files of a batch may land apart; each ``part`` is compared with earlier
+    batches only, so the outcome is that of the whole batch at once.
 
     Two writes per batch: the rows, split by ``row_set`` into a kept and a
     dropped folder (so dropped rows form their own table), and the state:
@@ -63,13 +66,13 @@ def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int,
                           F.when(outcome == "KEPT", F.lit("kept")).otherwise(F.lit("dropped"))
                           .alias("row_set")).persist()
     classified.write.mode("overwrite").partitionBy("row_set").parquet(
-        store.path("line_outcomes", f"{KEY}={batch}"))
+        store.path("line_outcomes", f"{KEY}={batch}/part={part}"))
     kept = classified.where(F.col("outcome") == "KEPT")
     new_state = (kept.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
                  .select("invoice_no", F.lit(None).cast("date").alias("last_date"))
                  .unionByName(kept.agg(F.lit(None).cast("string").alias("invoice_no"),
                                        F.max("work_date").alias("last_date"))))
-    store.write_batch(new_state, "line_state", KEY, batch)
+    store.write_batch(new_state, "line_state", KEY, batch, part)
     classified.unpersist()
 
 
@@ -91,5 +94,5 @@ def run_incremental_lines(spark: SparkSession, landing_dir: str, schema: StructT
     """Process every landed line file in batch order and return all row outcomes."""
     store = VersionStore(spark, store_dir)
     run_in_batch_order(landing_stream(spark, landing_dir, schema), F.col(KEY),
-                       lambda rows, b: apply_line_batch(store, rows, b, overlap_days), checkpoint)
+                       lambda rows, b, part: apply_line_batch(store, rows, b, part, overlap_days), checkpoint)
     return line_outcomes(store)

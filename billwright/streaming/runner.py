@@ -37,22 +37,24 @@ def run_stream(stream: DataFrame, apply_trigger: Callable[[DataFrame, int], None
 
 
 def run_in_batch_order(stream: DataFrame, batch_key: Column,
-                       apply_batch: Callable[[DataFrame, int], None], checkpoint: str,
+                       apply_batch: Callable[[DataFrame, int, int], None], checkpoint: str,
                        once: bool = True) -> None:
     """Apply each batch of the stream on its own, in ascending ``batch_key`` order.
 
     For rules where a batch depends on what earlier batches kept. A trigger
     may pick up several files; their batches apply one after another. The
     list of batch keys of one trigger goes to the driver, never the rows.
-    ``apply_batch`` gets the rows of one batch and its key and must write
-    idempotently by key.
+    A batch whose files land apart comes in parts: ``apply_batch`` gets the
+    rows of one part, the batch's key and the number of the trigger, and must
+    write idempotently by the last two.
     """
     keyed = stream.withColumn("_batch_key", batch_key)
 
-    def handle(micro_batch: DataFrame, _micro_batch_id: int) -> None:
+    def handle(micro_batch: DataFrame, micro_batch_id: int) -> None:
         keys = [r[0] for r in micro_batch.select("_batch_key").distinct()
                 .orderBy("_batch_key").collect()]
         for key in keys:
-            apply_batch(micro_batch.where(F.col("_batch_key") == key).drop("_batch_key"), key)
+            apply_batch(micro_batch.where(F.col("_batch_key") == key).drop("_batch_key"), key,
+                        micro_batch_id)
 
     run_stream(keyed, handle, checkpoint, once)
