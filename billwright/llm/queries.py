@@ -20,7 +20,7 @@ from billwright.llm import (
     token_files,
     toxicity,
 )
-from billwright.llm.scratch import new_folder
+from billwright.sources.scratch import new_folder
 from billwright.sources.tables import read_table
 
 

@@ -99,11 +99,11 @@ class ExampleIndex:
             text, term, weight = unit_vectors(run, terms, idf)
             dense[term, text + at] = weight
             at += run.n
-        order = np.lexsort((dense.max(0), dense.argmax(0)))
+        order = np.lexsort((dense.max(0), dense.argmax(0))) if len(terms) else np.arange(size)
         ids, toxic = np.full(size, -1, np.int64), np.zeros(size, np.float32)
         ids[:len(examples)] = [i if i is not None else -1 for i, _, _ in examples]
         toxic[:len(examples)] = [t for _, _, t in examples]
-        return cls(terms, idf, dense[:, order].reshape(len(terms), -1, BLOCK), toxic[order],
+        return cls(terms, idf, dense[:, order].reshape(len(terms), size // BLOCK, BLOCK), toxic[order],
                    ids[order])
 
     def nearest(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
