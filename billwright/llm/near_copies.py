@@ -230,10 +230,16 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left = sets.toDF("a", "left")
-    right = sets.toDF("b", "right")
-    return pairs.join(left, "a").join(right, "b").where(_near("left", "right")).select("a", "b")
+def _verified(pairs: DataFrame, texts: DataFrame, points: DataFrame) -> DataFrame:
+    """Pairs whose whole sets reach the share; only their texts are read and compared."""
+    pairs = written(pairs)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    holders = written(points.join(named, "set_id", "left_semi").select("text_hash"))
+    sets = written(texts.withColumn("text_hash", F.xxhash64("text"))
+                   .join(holders, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+                   .select(_named_set("text").alias("s")).select("s.*"))
+    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+            .where(_near("left", "right")).select("a", "b"))
 
 
 def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -288,17 +294,12 @@ def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
     entries = texts.select("text").mapInArrow(_block_entries(common), "shingle long, set_id long")
     blocks = written(entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
                      .mapInArrow(_shared, "shingle long, set_id long, first long"))
-    holders = (points.join(blocks.select("set_id").distinct(), "set_id", "left_semi")
-               .select("text_hash"))
-    points = points.drop("text_hash")
-    sets = written(texts.withColumn("text_hash", F.xxhash64("text"))
-                   .join(holders, "text_hash", "left_semi").dropDuplicates(["text_hash"])
-                   .select(_named_set("text").alias("s")).select("s.*"))
     stars = _ordered(blocks.where("set_id != first").select(F.col("first").alias("a"),
                                                             F.col("set_id").alias("b")))
-    links = written(_verified(_bounded(stars, points), sets))
-    rest = _ordered(_left_pairs(blocks, points, components(links)))
-    return links.union(_verified(rest.join(stars, ["a", "b"], "left_anti"), sets))
+    counts = points.drop("text_hash")
+    links = written(_verified(_bounded(stars, counts), texts, points))
+    rest = _ordered(_left_pairs(blocks, counts, components(links)))
+    return links.union(_verified(rest.join(stars, ["a", "b"], "left_anti"), texts, points))
 
 
 def near_copy_components(docs: DataFrame, id_column: str = "doc_id",

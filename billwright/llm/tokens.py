@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from billwright.llm.words import WORD_PATTERN
 
-MEMO_WORDS = 300_000
+MEMO_WORDS = 160_000
 ID_BYTES = 4
 # Characters whose lower case and letter class no Unicode version or context changes.
 _LATIN_END = "\u0180"
