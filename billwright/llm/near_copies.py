@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from billwright.llm.components import components
-from billwright.llm.words import Run, mix, runs
+from billwright.llm.words import WORD_PATTERN, Run, mix, runs
 from billwright.sources.scratch import written
 
 SHINGLE_WORDS = 5
@@ -302,6 +302,22 @@ def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
     return links.union(_verified(rest.join(stars, ["a", "b"], "left_anti"), texts, points))
 
 
+def _labelled(texts: DataFrame) -> DataFrame:
+    """Each row of ``doc_id, text`` with its set, its text's hash and its component's least id."""
+    known = written(texts.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                 _point("text").alias("p")).select("doc_id", "text_hash", "p.*"))
+    points = known.where("set_id is not null").dropDuplicates(["set_id"]).select(
+        "set_id", "counts", "text_hash")
+    stars = components(near_copy_links(texts.select("text"), written(points)))
+    named = (known.drop("counts").join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
+             .withColumn("component", F.coalesce("component", "set_id")))
+    least = named.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"))
+    return named.join(least, "component", "left").withColumn(
+        "component_id", F.when(F.col("component").isNull(), F.col("doc_id"))
+        .otherwise(F.col("component_id")))
+
+
 def near_copy_components(docs: DataFrame, id_column: str = "doc_id",
                          text_column: str = "text") -> DataFrame:
     """Every row with the size of its shingle set and the least id it is linked to.
@@ -310,20 +326,8 @@ def near_copy_components(docs: DataFrame, id_column: str = "doc_id",
     no links, and their own id. An id repeated with other text is another document. A null id
     names no component. Other columns are ignored.
     """
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    known = written(texts.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                                 _point("text").alias("p")).select("doc_id", "text_hash", "p.*"))
-    points = known.where("set_id is not null").dropDuplicates(["set_id"]).select(
-        "set_id", "counts", "text_hash")
-    stars = components(near_copy_links(texts.select("text"), written(points)))
-    named = (known.drop("counts", "text_hash").join(stars.withColumnRenamed("node", "set_id"), "set_id", "left")
-             .select("doc_id", "n_shingles", "set_id",
-                     F.coalesce("component", "set_id").alias("component")))
-    least = named.where("component is not null").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
-    return named.join(least, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id"))
-        .otherwise(F.col("component_id")).alias("component_id"), "set_id")
+    return _labelled(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias(
+        "text"))).select("doc_id", "n_shingles", "component_id", "set_id")
 
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id",
@@ -332,12 +336,17 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id",
 
     Texts without words all stay.
     """
-    found = near_copy_components(docs, id_column, text_column).where("set_id is not null")
-    stays = (found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy(F.col("component_id").alias("id")).agg(F.min("set_id").alias("kept_set")))
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    stays = (_labelled(texts).where("set_id is not null")
+             .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy(F.col("component_id").alias("kept_id"))
+             .agg(F.min("text_hash").alias("kept_hash")))
+    # Kept rows are found by their texts' hashes, so that no text is shingled again.
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
-                       _point(F.col(text_column))["set_id"].alias("set_id"))
-    kept = (rows.where("set_id is not null").join(
-        stays.withColumnRenamed("id", "kept_id"), F.col("id").eqNullSafe(F.col("kept_id"))
-        & (F.col("set_id") == F.col("kept_set"))).dropDuplicates(["id", "set_id"]))
-    return rows.where("set_id is null").select("row.*").unionByName(kept.select("row.*"))
+                       F.xxhash64(text_column).alias("text_hash"),
+                       F.coalesce(F.col(text_column), F.lit("")).rlike(WORD_PATTERN)
+                       .alias("has_words"))
+    kept = rows.where("has_words").join(
+        stays, F.col("id").eqNullSafe(F.col("kept_id"))
+        & (F.col("text_hash") == F.col("kept_hash"))).dropDuplicates(["id", "text_hash"])
+    return rows.where("not has_words").select("row.*").unionByName(kept.select("row.*"))
