@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import (attribution, coverage, lines, mail, merges, quality, workforce)
+from billwright.operators import (attribution, clock_files, coverage, lines, mail, merges, quality,
+                                  workforce)
 from billwright.sources.store import VersionStore
 from billwright.sources.tables import Tables, read_sheet
 from billwright.streaming import feeds, payments as payment_stream, shifts as shift_stream
@@ -45,10 +46,10 @@ def run_invoice_lines(spark: SparkSession, tables_dir: str, store: VersionStore,
         "org_lines": tagged.where(F.col("category") == "ORG_INVOICE"),
         "orphans": tagged.where(F.col("category") == "UNKNOWN_INVOICE"),
         "repeats": tagged.where(F.col("category") == "REPEAT"),
+        "counts": _counts(tagged, "category"),
     }, "invoice_lines", version)
-    counts = _counts(tagged, "category")
     tagged.unpersist()
-    return counts
+    return store.read_version("invoice_lines", "counts", version)
 
 
 def run_invoice_master(spark: SparkSession, tables_dir: str, store: VersionStore,
@@ -131,11 +132,21 @@ def run_orphan_split(spark: SparkSession, tables_dir: str, store: VersionStore,
     t = Tables(spark, tables_dir)
     split = lines.split_orphan_lines(t.bci_lines, t.aus_lines, t.invoice_feed).persist()
     store.write_version({c.lower(): split.where(F.col("category") == c)
-                         for c in ("LOADABLE", "UNKNOWN_INVOICE", "NO_INVOICE_NUMBER")},
-                        "line_categories", version)
-    counts = _counts(split, "category")
+                         for c in ("LOADABLE", "UNKNOWN_INVOICE", "NO_INVOICE_NUMBER")}
+                        | {"counts": _counts(split, "category")}, "line_categories", version)
     split.unpersist()
-    return counts
+    return store.read_version("line_categories", "counts", version)
+
+
+def run_hours_files(spark: SparkSession, tables_dir: str, store: VersionStore,
+                    version: int) -> DataFrame:
+    """Write the combined clock exports, their repeated shifts apart, and a summary."""
+    combined = clock_files.combine_hours_files(Tables(spark, tables_dir).clock_exports).persist()
+    store.write_version({"hours": combined, "repeated": combined.where("repeated"),
+                         "summary": clock_files.hours_files_summary(combined)}, "clocked_hours",
+                        version)
+    combined.unpersist()
+    return store.read_version("clocked_hours", "summary", version)
 
 
 def run_emailed_invoices(spark: SparkSession, tables_dir: str, store: VersionStore,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import capital, invoices, mail, payments
+from billwright.operators import capital, invoices, mail, payments, search
 from billwright.sources.tables import Tables
 
 
@@ -106,10 +106,17 @@ def rekey_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payments.rekey_placeholder_payments(placeholders, cands)
 
 
-def stream_payment_folder_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What the payment folder stream ends with, computed in one batch."""
+def search_capital_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capital-project invoices released from March to October 2025."""
     t = Tables(spark, tables_dir)
-    return payments.stream_payment_result(t.remit_rows)
+    return search.search_capital_projects(*_capital_parts(t), t.edi_extract)
+
+
+def invoice_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance, days to payment and payment status of every invoice."""
+    t = Tables(spark, tables_dir)
+    return search.invoice_payment_status(invoices.merge_invoice_master(t.invoice_feed),
+                                         payments.load_payments(t.remit_rows))
 
 
 def payment_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import invoices, lines, normalize, summaries
+from billwright.operators import invoices, lines, normalize, search, summaries
 from billwright.sources.tables import Tables
 
 SHEETS_WITH_TEXT = ["invoice_feed", "edi_extract", "bci_lines", "aus_lines", "remit_rows"]
@@ -147,6 +147,18 @@ def derive_line_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.derive_line_keys(invoice_lines_wide(Tables(spark, tables_dir)))
 
 
+def search_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices of 1000 or more that mention "north", with their lines' totals."""
+    t = Tables(spark, tables_dir)
+    return search.search_invoices(invoices.merge_invoice_master(t.invoice_feed), invoice_lines(t))
+
+
+def top_buildings_and_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buildings with most ledger combinations and the largest stored invoices."""
+    t = Tables(spark, tables_dir)
+    return search.top_buildings_and_invoices(t.edi_extract, t.invoice_reviews)
+
+
 def invoice_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest invoices with line counts, sources, customer and unit."""
     t = Tables(spark, tables_dir)

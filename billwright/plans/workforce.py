@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import audit
+from billwright.operators import audit, clock_files
 from billwright.operators import shifts as sh
 from billwright.operators import workforce as wf
 from billwright.sources.tables import Tables
@@ -151,6 +151,11 @@ def record_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.record_load_audit(t.shift_records, t.work_entities, t.staff_snapshots)
 
 
+def combine_hours_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clocked-hours exports as one ordered set with repeated shifts marked."""
+    return clock_files.combine_hours_files(Tables(spark, tables_dir).clock_exports)
+
+
 def region_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shifts read, loaded and rejected and employees by sync outcome, per region and overall."""
     t = Tables(spark, tables_dir)

@@ -4,8 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from billwright.operators import payments
+from billwright.operators import invoices, payments
 from billwright.plans import invoicing, workforce
+from billwright.sources.store import VersionStore
 from billwright.streaming import feeds, lines
 from billwright.streaming import payments as payment_stream
 from billwright.streaming import shifts as shift_stream
@@ -48,6 +49,32 @@ def test_payment_stream_restarts_without_loading_twice(spark, small, tmp_path):
     assert same(done, expected)
 
 
+def in_parts(rows):
+    """The rows in three loads, later batches first, with batches and files split between them."""
+    late = F.col("batch_seq") > rows.agg(F.percentile_approx("batch_seq", 0.5)).first()[0]
+    odd = F.col("source_row") % 2 == 1
+    return [rows.where(late & odd), rows.where(~late & odd), rows.where(~odd)]
+
+
+def test_payments_do_not_depend_on_how_sheets_land(spark, small, tmp_path):
+    remit = table(spark, small, "remit_rows")
+    store = VersionStore(spark, str(tmp_path / "store"))
+    for version, part in enumerate(in_parts(remit)):
+        payment_stream.apply_payment_batch(store, part, version)
+    assert same(payment_stream.loaded_payment_details(store), payments.stream_payment_result(remit))
+
+
+def test_master_does_not_depend_on_how_feeds_land(spark, small, tmp_path):
+    feed = table(spark, small, "invoice_feed")
+    store = VersionStore(spark, str(tmp_path / "store"))
+    for version, part in enumerate(in_parts(feed)):
+        feeds.apply_feed_batch(store, part, version)
+    assert same(feeds.latest_master(store), invoicing.merge_invoice_master(spark, small))
+    before = feeds.master_before(store, 5)
+    assert same(before, invoices.merge_invoice_master(feed.where("batch_seq < 5")))
+    assert 0 < before.count() < feeds.latest_master(store).count()
+
+
 def test_shift_stream_equals_batch_facts(spark, small, tmp_path):
     pages = table(spark, small, "shift_records").withColumn(
         "load_day", shift_stream.load_day_key())
