@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from billwright.llm.tokens import encoder, tokenizer_definition
 
 RULES = ("most", "first", "last")
-_COUNTS = pa.list_(pa.struct([("section", pa.int32()), ("start", pa.int64()), ("end", pa.int64()),
-                              ("n_tokens", pa.int64()), ("n_crossing", pa.int64())]))
 _COUNTS_DDL = ("array<struct<section: int, start: long, end: long, n_tokens: long,"
                " n_crossing: long>>")
 
@@ -60,18 +58,20 @@ def section_token_counts(docs: DataFrame, rule: str = "most", starts: Column | N
 
     @F.arrow_udf(_COUNTS_DDL)
     def count(texts: pa.Array, given: pa.Array) -> pa.Array:
-        known, rows = encoder(definition.value), []
+        known, parts, cuts = encoder(definition.value), [np.empty((5, 0), np.int64)], [0]
         for text, begins in zip(texts, given, strict=True):
             text = text.as_py() or ""
             begins = np.array([0, *(begins.as_py() or line_starts(text))[1:]], np.int64)
             owner, crossing = sections_of_tokens(known.spans(text), begins, rule)
-            n = np.bincount(owner, minlength=len(begins))
-            over = np.bincount(owner, crossing, len(begins)).astype(int)
-            ends = [*begins[1:].tolist(), len(text)]
-            rows.append([{"section": k, "start": s, "end": e, "n_tokens": a, "n_crossing": b}
-                         for k, (s, e, a, b) in enumerate(zip(
-                             begins.tolist(), ends, n.tolist(), over.tolist(), strict=True))])
-        return pa.array(rows, _COUNTS)
+            parts.append(np.stack([
+                np.arange(len(begins)), begins, np.append(begins[1:], len(text)),
+                np.bincount(owner, minlength=len(begins)),
+                np.bincount(owner[crossing > 0], minlength=len(begins))]))
+            cuts.append(cuts[-1] + len(begins))
+        section, *columns = map(pa.array, np.concatenate(parts, axis=1))
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(
+            [section.cast(pa.int32()), *columns],
+            ["section", "start", "end", "n_tokens", "n_crossing"]))
 
     given = F.lit(None).cast("array<long>") if starts is None else starts.cast("array<long>")
     return docs.select(F.col(id_column).alias("doc_id"), F.explode(

@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from billwright.llm.words import WORD_PATTERN
-
 MEMO_WORDS = 160_000
 ID_BYTES = 4
 # Characters whose lower case and letter class no Unicode version or context changes.
 _LATIN_END = "\u0180"
-_LATIN = "".join(c for c in map(chr, range(0x21, ord(_LATIN_END))) if c.isprintable())
+_LATIN_MAX = ord(_LATIN_END)
+_LATIN = "".join(c for c in map(chr, range(0x21, _LATIN_MAX)) if c.isprintable())
 _NOT_SPACE_TO_TOKENIZERS = "\x1c\x1d\x1e\x1f"
-_ASCII_WORD = regex.compile(WORD_PATTERN)
+# Where str.split splits, by code point; no white space lies beyond.
+_SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
 
 
 def default_tokenizer() -> str:
@@ -94,6 +94,15 @@ class TextEncoder:
                     self._as_bytes(p) for p in find(_LATIN.lower())] == [
                     p for p, _ in self.split(_LATIN.lower())]:
                 self.find = find
+        # Bytes of each token, and the characters that the tokenizer's normal form keeps as long.
+        vocabulary = self.tokenizer.get_vocab()
+        ending = (spec.get("model") or {}).get("end_of_word_suffix") or ""
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = [
+            len(token.removesuffix(ending)) for token in vocabulary]
+        self.same_length = np.array([bool(self.find) and len(self.normalize(c).encode())
+                                     == len(c.encode()) for c in map(chr, range(_LATIN_MAX))]
+                                    + [False])
         self.pieces = _Memo(lambda p: pack_ids([t.id for t in self.tokenizer.model.tokenize(p)]))
         self.words = _Memo(self._encode_word)
         self.word_spans = _Memo(lambda w: pack_ids(
@@ -122,13 +131,23 @@ class TextEncoder:
 
     def spans(self, text: str) -> np.ndarray:
         """A (start, end) row for each token of the text, in characters."""
-        if not self.by_word:
+        if not self.by_word or any(c in text for c in self.unusual):
             return np.array(self._offsets(text), np.int64).reshape(-1, 2)
-        words = list(_ASCII_WORD.finditer(text))
-        found = [self.word_spans[m[0]] for m in words]
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        space = _SPACE[np.minimum(codes, len(_SPACE) - 1)]
+        if (space | self.same_length[np.minimum(codes, _LATIN_MAX)]).all():
+            # The tokens' bytes follow one another on the text's, white space left out.
+            solid = np.flatnonzero(~space)
+            character = np.repeat(solid, np.where(codes[solid] < 0x80, 1, 2))
+            widths = self.widths[np.frombuffer(self.encode(text), "<u4")]
+            ends = np.cumsum(widths)
+            if widths.sum() == len(character):
+                return np.stack([character[ends - widths], character[ends - 1] + 1], axis=1)
+        starts = np.flatnonzero(~space & np.append(True, space)[:-1])
+        found = list(map(self.word_spans.__getitem__, text.split()))
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // (2 * ID_BYTES)
         within = np.frombuffer(b"".join(found), "<u4").astype(np.int64).reshape(-1, 2)
-        counts = [len(x) // (2 * ID_BYTES) for x in found]
-        return within + np.repeat(np.array([m.start() for m in words], np.int64), counts)[:, None]
+        return within + np.repeat(starts, counts)[:, None]
 
 
 @lru_cache(maxsize=2)
