@@ -30,18 +30,23 @@ def run_invoice_lines(spark: SparkSession, tables_dir: str, store: VersionStore,
 
     Rows without an invoice number are quarantined, ``-ORG`` lines and lines
     of unknown invoices are set aside, and repeats across batches dropped,
-    each into its own table. Kept lines not yet in the line table are
-    appended as this version. Returns the row count per category.
+    each into its own table. So are kept lines whose content an earlier
+    version stored, whatever file they come from; the others are appended as
+    this version. Returns the row count per category.
     """
     t = Tables(spark, tables_dir)
     bci, aus = read_sheet(spark, tables_dir, "bci_lines"), read_sheet(spark, tables_dir, "aus_lines")
     tagged = lines.line_set_asides(bci, aus, t.invoice_feed).persist()
     kept = tagged.where(F.col("category") == "KEPT").drop("category")
+    stored = kept.where(F.lit(False))
     if store.latest_version("invoice_lines", before=version) is not None:
         stored = store.read_committed("invoice_lines", "lines").where(F.col("version") < version)
-        kept = merges.insert_if_absent(stored.drop("version"), kept, ["source_file", "source_row"])
+    content = [c for c in lines.LINE_COLUMNS if c not in lines.SOURCE_COLS]
+    compared = merges.load_new_lines(stored, kept, content)
+    is_stored = F.col("action") == "already_stored"
     store.write_version({
-        "lines": kept,
+        "lines": compared.where(~is_stored).select(kept.columns),
+        "already_stored": compared.where(is_stored).select(kept.columns),
         "quarantine": tagged.where(F.col("category") == "NO_INVOICE_NUMBER"),
         "org_lines": tagged.where(F.col("category") == "ORG_INVOICE"),
         "orphans": tagged.where(F.col("category") == "UNKNOWN_INVOICE"),

@@ -6,6 +6,7 @@ from billwright import jobs
 from billwright.plans import coverage as coverage_plans
 from billwright.plans import finance, invoicing, workforce
 from billwright.sources.store import VersionStore
+from billwright.sources.tables import read_table
 
 
 def same(a, b):
@@ -50,3 +51,30 @@ def test_jobs_write_versions_matching_the_queries(spark, small, tmp_path):
     assert {r[0] for r in second.select("action").distinct().collect()} == {"unchanged"}
     jobs.run_remittances(spark, small, store, 1)
     assert store.read_version("remittance_emails", "details", 1).count() > 0
+
+
+def test_lines_sent_again_in_another_file_are_not_stored_twice(spark, small, tmp_path):
+    def landed(name, bci):
+        folder = str(tmp_path / name)
+        feed.write.parquet(f"{folder}/invoice_feed.parquet")
+        bci.write.parquet(f"{folder}/bci_lines.parquet")
+        aus.write.parquet(f"{folder}/aus_lines.parquet")
+        return folder
+
+    feed = read_table(spark, small, "invoice_feed")
+    aus = read_table(spark, small, "aus_lines").limit(0)
+    week_1 = read_table(spark, small, "bci_lines")
+    sent_again = week_1.withColumn("source_file", F.lit("sent_again.xlsx")).withColumn(
+        "batch_seq", F.col("batch_seq") + 1000)
+    changed = sent_again.where("source_row % 5 = 0").withColumn("emp_no", F.lit("999999"))
+    store = VersionStore(spark, str(tmp_path / "store"))
+    jobs.run_invoice_lines(spark, landed("week_1", week_1), store, 1)
+    first = store.read_version("invoice_lines", "lines", 1)
+    assert first.count() > 0
+
+    jobs.run_invoice_lines(spark, landed("week_2", sent_again.where("source_row % 5 != 0").union(
+        changed)), store, 2)
+    second = store.read_version("invoice_lines", "lines", 2)
+    assert second.count() > 0
+    assert {r[0] for r in second.select(F.col("source_row") % 5).distinct().collect()} == {0}
+    assert store.read_version("invoice_lines", "already_stored", 2).count() > 0
