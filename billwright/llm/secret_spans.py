@@ -36,7 +36,9 @@ def _spans(text: Column, kind: str, pattern: str, group: int, fewest: int) -> Co
     Built-in functions give no positions, but the text between matches does: a match starts
     after all earlier pieces and matches.
     """
-    likely = f"{pattern[:-1]}{{{fewest},}}" if kind in ("access", "hex") else pattern
+    likely = pattern
+    if kind in ("access", "hex"):  # a fixed prefix, which counts too, and one repeated class
+        likely = f"{pattern[:-1]}{{{fewest - pattern.index('[')},}}"
     between = F.transform(F.split(text, pattern, -1), F.length)
     matches = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
                            F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),

@@ -201,6 +201,15 @@ def test_secrets_of_one_owner_are_added(spark):
     assert got == {**{k: (0, "") for k in (0, 1, 2, 3, 10)}, 9: (1, "opaque:4:26,assign:31:48")}
 
 
+def test_access_keys_count_from_their_fewest_characters(spark):
+    # Invented access keys, each alone in its text.
+    rows = [(n, f"key {'AKIA' + 'Q7' * 8:.{n}} end", "a") for n in (15, 16, 19, 20)]
+    found = secret_spans.secret_report(secret_spans.find_secrets(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert listed(found, "doc_id", "n_access", "spans") == [
+        (15, 0, ""), (16, 1, "access:4:20"), (19, 1, "access:4:23"), (20, 1, "access:4:24")]
+
+
 def test_mix_reaches_its_targets(docs, empty, rows):
     assert mixing.source_targets([100, 100, 100], (3, 1, 2)) == [200, pytest.approx(250 / 3),
                                                                  pytest.approx(500 / 3)]
