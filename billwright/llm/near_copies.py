@@ -8,10 +8,14 @@
    the sets that do form a block.
 3. In each block the point with the least id is compared with the others, which joins
    most copies of a text to one component.
-4. Blocks that still hold several components index their points in an R-tree. The sum
+4. Of two near sets the smaller has the shared shingle even earlier, within its first
+   ninth or so. Where a passage makes up less than eight ninths of every text that holds
+   it, its block therefore needs no search, however many texts that are.
+5. Other blocks that still hold several components index their points in R-trees. The sum
    of the smaller coordinates of two points bounds their overlap, and of a point and the
-   upper corner of a node that with all points below. So far pairs go by whole nodes.
-5. Pairs that survive the bound are verified on their whole sets.
+   upper corner of a node that with all points below. So far pairs go by whole nodes. A
+   large block is cut into chunks, and each task searches one chunk for another's points.
+6. Pairs that survive the bound are verified on their whole sets.
 
 Pairs within a component are never listed, so a large group of copies costs no more
 than its members.
@@ -145,6 +149,11 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray) -
     return first
 
 
+def early_shingles(n: int) -> int:
+    """How many first shingles of a set of ``n`` hold one of every near set that is no smaller."""
+    return n - -(-8 * n // 9) + 1
+
+
 def _block_entries(common: np.ndarray) -> Callable:
     order = np.argsort(common)
     ascending = common[order]
@@ -153,36 +162,38 @@ def _block_entries(common: np.ndarray) -> Callable:
         seen: set[int] = set()  # copies within a task need no second entry
         for batch in batches:
             for run in runs(batch.column(0)):
-                found, ids = [np.empty(0, np.uint64)], []
+                found, ids, early = [np.empty(0, np.uint64)], [], []
                 for shingles in shingle_sets(run):
                     name = set_id(shingles)
                     if name is not None and name not in seen:
                         seen.add(name)
                         found.append(first_shingles(shingles, ascending, order))
                         ids.append(np.full(len(found[-1]), name))
+                        early.append(np.arange(len(found[-1])) < early_shingles(len(shingles)))
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate(found).view(np.int64),
-                    "set_id": np.concatenate(ids or [np.empty(0, np.int64)])})
+                    "set_id": np.concatenate(ids or [np.empty(0, np.int64)]),
+                    "early": np.concatenate(early or [np.empty(0, bool)]).astype(np.int64)})
 
     return entries
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From entries in order, those whose shingle has several sets, with the least of them."""
-    shingle = first = last = None
+    shingle = first = last = first_early = None
     for batch in batches:
         found = []
-        for own, name in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True):
+        for own, name, early in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True):
             if own != shingle:
-                shingle, first, last = own, name, name
+                shingle, first, last, first_early = own, name, name, early
             elif name != last:
                 if last == first:
-                    found.append((own, first, first))
-                found.append((own, name, first))
+                    found.append((own, first, first_early, first))
+                found.append((own, name, early, first))
                 last = name
-        columns = np.array(found, np.int64).reshape(-1, 3).T
+        columns = np.array(found, np.int64).reshape(-1, 4).T
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                         ["shingle", "set_id", "first"])
+                                         ["shingle", "set_id", "early", "first"])
 
 
 class CountTree:
@@ -212,18 +223,23 @@ class CountTree:
 
 
 def _search(table: pa.Table) -> pa.Table:
-    """Pairs of different components in one chunk of a block that the bound lets pass."""
-    ids = table["set_id"].to_numpy()
-    component, asks = table["component"].to_numpy(), table["asks"].to_numpy()
+    """Pairs of different components, the smaller set early, that the bound lets pass.
+
+    Rows that ``asks`` marks are compared with those that ``answers`` marks.
+    """
+    ids, component, early, asks, answers = (table[c].to_numpy() for c in (
+        "set_id", "component", "early", "asks", "answers"))
     counts = np.stack([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
                       ).astype(np.int64)
-    tree, left, right = CountTree(counts), [], []
+    sizes, answering = counts.sum(1), np.flatnonzero(answers)
+    tree, left, right = CountTree(counts[answering]), [np.empty(0, np.int64)], []
     for k in np.flatnonzero(asks):
-        near = tree.reachable(counts[k])
-        near = near[component[near] != component[k]]
-        left += [ids[k]] * len(near)
-        right += ids[near].tolist()
-    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+        near = answering[tree.reachable(counts[k])]
+        near = near[(component[near] != component[k])
+                    & (np.where(sizes[near] < sizes[k], early[near], early[k]) > 0)]
+        left.append(np.full(len(near), ids[k]))
+        right.append(ids[near])
+    return pa.table({"a": np.concatenate(left), "b": np.concatenate([left[0], *right])})
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -254,34 +270,59 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
             .where(allowed("left", "right")).select("a", "b"))
 
 
-def _left_pairs(blocks: DataFrame, points: DataFrame, stars: DataFrame) -> DataFrame:
-    """Pairs across components from the blocks that still hold several.
+def search_groups(blocks: DataFrame, stars: DataFrame) -> DataFrame:
+    """Members of the blocks that still hold several components, in groups to search.
 
-    Members of a block's most frequent component need no search among themselves: the others
-    search all chunks of the block, so a chunk is all that one task holds.
+    A group is a ``shingle`` with two chunks, ``x`` and ``y``, and holds no other rows; those of a
+    block of up to CHUNK_POINTS members are one. Two members need no comparison if both belong to
+    the block's most frequent component or neither has the shingle early. So a chunk holds members
+    of one kind, and chunks whose kinds have a bit in common don't meet.
     """
-    # A passage gives one block for each of its shingles, often with the same members.
+    # A passage gives one block for each of its shingles, often with the same members. The first of
+    # them in the order is early in all sets in which another is.
     members = (blocks.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("of"))
-        .where("members > 2").groupBy("members", "of").agg(F.min("shingle").alias("shingle"))
-        .select("shingle", "members"))
+        F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("set_id")).alias("of"),
+        F.sum("early").alias("early"))
+        .where("members > 2 and early > 0").groupBy("members", "of")
+        .agg(F.max(F.struct("early", "shingle")).alias("first")).select("first.shingle"))
     labelled = (blocks.join(members, "shingle").join(stars.withColumnRenamed("node", "set_id"),
                                                  "set_id", "left")
-                .select("shingle", "set_id", "members",
+                .select("shingle", "set_id", "early",
                         F.coalesce("component", "set_id").alias("component")))
-    most = (labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"),
+    most = (labelled.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"),
+                                                         F.sum("early").alias("early"))
+            .groupBy("shingle").agg(F.max(F.struct("n", "component", "early")).alias("most"),
+                                    F.sum("n").alias("members"), F.sum("early").alias("early"),
                                     F.count(F.lit(1)).alias("parts"))
-            .where("parts > 1").select("shingle", F.col("most.component").alias("main")))
-    chunks = F.ceil(F.col("members") / CHUNK_POINTS).cast("int")
-    all_chunks = F.sequence(F.lit(0), chunks - 1)
-    own = F.pmod(F.xxhash64("set_id"), chunks).cast("int")
-    asks = F.col("component") != F.col("main")
-    placed = (labelled.join(most, "shingle").withColumn("asks", asks)
-              .withColumn("chunk", F.explode(F.when(asks, all_chunks).otherwise(F.array(own))))
-              .join(points, "set_id"))
-    return placed.select("shingle", "chunk", "set_id", "component", "asks", "counts").groupBy(
-        "shingle", "chunk").applyInArrow(_search, "a long, b long")
+            .where("parts > 1"))
+    main_early, main_late = F.col("most.early"), F.col("most.n") - F.col("most.early")
+    other_early = F.col("early") - main_early
+    other_late = F.col("members") - F.col("most.n") - other_early
+    large = F.col("members") > CHUNK_POINTS
+    chunks = F.transform(F.array(other_early, other_late, main_early, main_late),
+                         lambda n: F.greatest(F.ceil(n / CHUNK_POINTS), F.lit(1)).cast("int"))
+    most = most.select(
+        "shingle", "members", F.col("most.component").alias("main"), chunks.alias("chunks"),
+        F.when(large, F.flatten(F.transform(chunks, lambda n, kind: F.transform(
+            F.sequence(F.lit(0), n - 1), lambda k: 4 * k + kind)))).otherwise(
+                F.array(F.lit(0))).alias("all"))
+    is_main = F.col("component") == F.col("main")
+    kind = F.when(is_main, 2).otherwise(0) + F.when(F.col("early") > 0, 0).otherwise(1)
+    own = F.when(large, 4 * F.pmod(F.xxhash64("set_id"), F.get("chunks", kind)) + kind).otherwise(
+        0).cast("int")
+    met = F.filter("all", lambda c: c.bitwiseAND(F.col("own")).bitwiseAND(3) == 0)
+    x, y = F.least("own", "met"), F.greatest("own", "met")
+    return (labelled.join(most, "shingle").withColumn("is_main", is_main).withColumn("own", own)
+            .withColumn("met", F.explode(met)).select(
+                "shingle", x.alias("x"), y.alias("y"), "set_id", "component", "early",
+                ((F.col("own") == x) & ((x != y) | ~F.col("is_main"))).alias("asks"),
+                (F.col("own") == y).alias("answers")))
+
+
+def _left_pairs(blocks: DataFrame, points: DataFrame, stars: DataFrame) -> DataFrame:
+    """Pairs across components that the search of the blocks finds."""
+    return (search_groups(blocks, stars).join(points, "set_id").groupBy("shingle", "x", "y")
+            .applyInArrow(_search, "a long, b long"))
 
 
 def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
@@ -291,9 +332,10 @@ def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
     the last for a text that has it.
     """
     common = common_shingles(texts.select("text"))
-    entries = texts.select("text").mapInArrow(_block_entries(common), "shingle long, set_id long")
+    entries = texts.select("text").mapInArrow(_block_entries(common),
+                                              "shingle long, set_id long, early long")
     blocks = written(entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                     .mapInArrow(_shared, "shingle long, set_id long, first long"))
+                     .mapInArrow(_shared, "shingle long, set_id long, early long, first long"))
     stars = _ordered(blocks.where("set_id != first").select(F.col("first").alias("a"),
                                                             F.col("set_id").alias("b")))
     counts = points.drop("text_hash")

@@ -153,7 +153,8 @@ def test_filters_merge_without_loss():
     assert np.array_equal(got, values) and np.array_equal(counts, np.arange(500))
 
 
-def test_near_copies_equal_all_pairs(docs, empty, rows):
+def near_copies_by_all_pairs(rows):
+    """The component's number of each row, and (doc_id, shingles, least id of the component)."""
     def shingles(text):
         words = WORDS(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
@@ -171,14 +172,54 @@ def test_near_copies_equal_all_pairs(docs, empty, rows):
     ids = defaultdict(list)
     for k, r in enumerate(rows):
         ids[top(k)].append(r[0])
-    want = [(r[0], len(sets[k]), min((i for i in ids[top(k)] if i is not None), default=None))
-            for k, r in enumerate(rows)]
+    return [top(k) for k in range(len(rows))], [
+        (r[0], len(sets[k]), min((i for i in ids[top(k)] if i is not None), default=None))
+        for k, r in enumerate(rows)]
+
+
+def test_near_copies_equal_all_pairs(docs, empty, rows):
+    _, want = near_copies_by_all_pairs(rows)
     got = near_copies.near_copy_components(docs)
     assert listed(got, "doc_id", "n_shingles", "component_id") == sorted(want, key=str)
     assert near_copies.drop_near_copies(docs).columns == docs.columns
     assert near_copies.near_copy_components(empty).count() == 0
 
 
+def test_near_copies_among_pages_of_one_passage(spark, monkeypatch):
+    # Invented pages: a passage of 100 words and 4 to 30 others, some shared with the page before.
+    monkeypatch.setattr(near_copies, "CHUNK_POINTS", 8)
+    pick, passage, rows = random.Random(8), " ".join(f"p{k}" for k in range(100)), []
+    for k in range(120):
+        own = [f"w{k}x{j}" for j in range(pick.randint(4, 30))]
+        if k % 3 == 0 and rows:
+            own = rows[-1][1].split()[100:-3] + own[:3]
+        rows.append((k, " ".join([passage, *own])))
+    _, want = near_copies_by_all_pairs(rows)
+    assert 20 < len({w[2] for w in want}) < 110
+    got = near_copies.near_copy_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert listed(got, "doc_id", "n_shingles", "component_id") == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("early", [0, 5, 2])
+def test_a_hot_block_is_searched_in_chunks(spark, monkeypatch, early):
+    monkeypatch.setattr(near_copies, "CHUNK_POINTS", 50)
+    is_early = [int(early > 0 and k % early == 0) for k in range(600)]
+    component = [0 if k < 150 else k for k in range(600)]
+    blocks = spark.createDataFrame([(7, k, e, 0) for k, e in enumerate(is_early)],
+                                   "shingle long, set_id long, early long, first long")
+    stars = spark.createDataFrame([(k, 0) for k in range(1, 150)], "node long, component long")
+    groups, pairs = defaultdict(list), set()
+    for r in near_copies.search_groups(blocks, stars).collect():
+        groups[r["x"], r["y"]].append(r)
+    for group in groups.values():
+        assert len(group) <= 150  # two chunks of about 50 each
+        pairs |= {frozenset((a["set_id"], b["set_id"])) for a in group if a["asks"]
+                  for b in group if b["answers"]}
+    assert all(frozenset((a, b)) in pairs for a in range(600) for b in range(a)
+               if component[a] != component[b] and (is_early[a] or is_early[b]))
+    assert early or not groups
+
+
 def test_tree_finds_every_reachable_point():
     counts = np.random.default_rng(4).poisson(2, (600, near_copies.GROUPS))
     counts[300:] = counts[:300]
