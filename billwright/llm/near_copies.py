@@ -376,13 +376,13 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """One document of each component, the one with the least id, with all columns.
 
-    Texts without words all stay.
+    A null id comes after all others. Texts without words all stay.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    stays = (_labelled(texts).where("set_id is not null")
-             .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy(F.col("component_id").alias("kept_id"))
-             .agg(F.min("text_hash").alias("kept_hash")))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
+    stays = (_labelled(texts).where("component is not null").groupBy("component")
+             .agg(least.alias("kept"))
+             .select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash")))
     # Kept rows are found by their texts' hashes, so that no text is shingled again.
     rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"),
                        F.xxhash64(text_column).alias("text_hash"),

@@ -185,6 +185,20 @@ def test_near_copies_equal_all_pairs(docs, empty, rows):
     assert near_copies.near_copy_components(empty).count() == 0
 
 
+def test_one_text_of_each_component_stays(spark, docs, rows):
+    # Invented texts: unrelated ones without an id or under one id, and near copies of two.
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcdef"]
+    more = [(None, t) for t in texts[:3]] + [(7, t) for t in texts[3:]]
+    more += [(None, texts[0] + " end"), (5, texts[3] + " end"), (None, texts[1])]
+    kept = near_copies.drop_near_copies(spark.createDataFrame(more, "doc_id long, text string"))
+    found = listed(kept, "doc_id", "text")
+    assert len(found) == 6 and {t[:2] for _, t in found} == {t[:2] for t in texts}
+    assert [i for i, _ in found] == [5, 7, 7, None, None, None]
+    tops, _ = near_copies_by_all_pairs(rows)
+    left = near_copies.drop_near_copies(docs).where("text rlike '[^ \\\\n]'").count()
+    assert left == len({top for top, r in zip(tops, rows, strict=True) if WORDS(r[1] or "")})
+
+
 def test_near_copies_among_pages_of_one_passage(spark, monkeypatch):
     # Invented pages: a passage of 100 words and 4 to 30 others, some shared with the page before.
     monkeypatch.setattr(near_copies, "CHUNK_POINTS", 8)
