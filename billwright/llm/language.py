@@ -30,7 +30,6 @@ from billwright.llm.words import Run, runs
 UNDETERMINED = "und"
 GRAM = 3
 FEATURES = 1 << 13
-MOST_LANGUAGES = 1 << 10
 AMBIGUOUS_BELOW = 0.5
 _SHARPNESS = 6.0
 _COUNTS_DDL = "lang string, grams array<double>"
@@ -67,9 +66,8 @@ def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 share = grams / max(grams.sum(), 1)
                 totals[lang] = totals.get(lang, 0) + share.astype(np.float64)
             at += run.n
-    if totals:
-        yield pa.RecordBatch.from_pydict({"lang": list(totals),
-                                          "grams": list(totals.values())})
+    for lang, grams in totals.items():
+        yield pa.RecordBatch.from_pydict({"lang": [lang], "grams": [grams]})
 
 
 def codewords(n: int) -> np.ndarray:
@@ -91,27 +89,35 @@ class LanguageModel:
     def predict(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of the cheapest codeword of each text, and its share of all likelihood."""
         leaning = grams @ self.weights / np.maximum(grams.sum(1, keepdims=True), 1)
-        cost = np.logaddexp(0, -_SHARPNESS * leaning[:, None] * self.codes).sum(2)
+        # log(1 + exp(-x)) and log(1 + exp(x)) differ by x, so that costs differ by a product only.
+        cost = -_SHARPNESS / 2 * leaning @ self.codes.T
         chance = np.exp(cost.min(1, keepdims=True) - cost)
         return cost.argmin(1), 1 / chance.sum(1)
 
 
+def language_totals(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """All languages in order, and the summed n-gram shares of each one's texts, a row for each."""
+    counted = (labelled.select("text", "lang").dropna().mapInArrow(_count_by_language, _COUNTS_DDL)
+               .select("lang", F.posexplode("grams").alias("gram", "n"))
+               .where("n > 0 or gram = 0")  # one row at least for each language
+               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))).toArrow()
+    names = counted["lang"].combine_chunks().dictionary_encode()
+    languages = names.dictionary.to_pylist()
+    totals = np.zeros((len(languages), FEATURES))
+    totals[names.indices.to_numpy(), counted["gram"].to_numpy()] = counted["n"].to_numpy()
+    order = sorted(range(len(languages)), key=languages.__getitem__)
+    return [languages[k] for k in order], totals[order]
+
+
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """The model of all rows of ``text`` and ``lang``; rows with a null are ignored.
 
-    The driver gets one number for each language and n-gram. No rows give no model.
+    The driver gets one number for each language and n-gram it uses. No rows give no model.
     """
-    counted = (labelled.select("text", "lang").dropna().mapInArrow(_count_by_language, _COUNTS_DDL)
-               .select("lang", F.posexplode("grams").alias("gram", "n"))
-               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals: dict[str, np.ndarray] = {}
-    for lang, gram, n in counted.limit(MOST_LANGUAGES * FEATURES).collect():
-        totals.setdefault(lang, np.zeros(FEATURES))[gram] = n
-    if not totals:
+    languages, totals = language_totals(labelled)
+    if not languages:
         return None
-    languages = sorted(totals)
-    usual = np.stack([(totals[name] / totals[name].sum()) if totals[name].sum() else totals[name]
-                      for name in languages]) + 1e-6
+    usual = totals / np.maximum(totals.sum(1, keepdims=True), 1e-300) + 1e-6
     codes = codewords(len(languages))
     ones, zeros = (codes > 0).astype(float), (codes < 0).astype(float)
     with np.errstate(divide="ignore", invalid="ignore"):

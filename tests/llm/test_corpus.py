@@ -308,6 +308,14 @@ def test_languages(spark, docs, empty):
     assert min((codes[a] != codes[b]).sum() for a in range(7) for b in range(a)) >= 4
 
 
+def test_any_number_of_languages_is_counted_whole(spark):
+    rows = [(f"text {k} abc", f"l{k:04}") for k in range(1100)]
+    names, totals = language.language_totals(
+        spark.createDataFrame(rows, "text string, lang string").repartition(4))
+    assert names == [lang for _, lang in rows]
+    assert np.allclose(totals.sum(1), 1)
+
+
 def test_toxicity(spark, empty):
     # Invented texts; "zork" plays the part of an insult.
     pick = random.Random(6)
