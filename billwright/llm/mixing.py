@@ -46,7 +46,7 @@ def source_targets(sizes: list[int], weights: tuple[float, ...] = WEIGHTS, total
     return targets
 
 
-def _running_total(rows: DataFrame, group: str, chunk: str, order: list[str], amount: str,
+def running_total(rows: DataFrame, group: str, chunk: str, order: list[str], amount: str,
                    name: str) -> DataFrame:
     """Add the sum of ``amount`` over the group's earlier rows.
 
@@ -93,7 +93,7 @@ def schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
     number = F.size(F.filter(F.array(*map(F.lit, bounds[:-1] or [1.0])), lambda b: b <= point))
     drawn = (spark.range(n).withColumnRenamed("id", "slot").withColumn("source_no", number)
              .withColumn("chunk", F.floor(F.col("slot") / _SLOT_CHUNK)).withColumn("one", F.lit(1)))
-    ranked = _running_total(drawn, "source_no", "chunk", ["slot"], "one", "rank")
+    ranked = running_total(drawn, "source_no", "chunk", ["slot"], "one", "rank")
     quota = spark.createDataFrame(list(enumerate(quotas)), "source_no int, quota long")
     missing = (quota.join(drawn.groupBy("source_no").agg(F.count(F.lit(1)).alias("got")),
                           "source_no", "left").na.fill(0, ["got"]).where("got < quota")
@@ -119,7 +119,7 @@ def _on_tape(sized: DataFrame, weights: tuple[float, ...]) -> tuple[DataFrame, D
               .withColumn("range", F.shiftright("shuffle", 64 - _SHUFFLE_BITS))
               .withColumn("nth", F.row_number().over(
                   Window.partitionBy("source_no", "range").orderBy(*order))))
-    placed = _running_total(placed, "source_no", "range", order, "size", "begin")
+    placed = running_total(placed, "source_no", "range", order, "size", "begin")
     quotas = [-(-int(r["target"]) // BLOCK_WORDS) for r in sources.orderBy("source_no").collect()]
     return placed, schedule(sized.sparkSession, quotas)
 
