@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from billwright.llm import (
+    divergence,
     exact_dedup,
     language,
     mixing,
@@ -79,3 +80,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's pieces, every one a sequence whose length is a power of two."""
     return packing.piece_digests(
         packing.pack_documents(read_table(spark, tables_dir, "documents")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source of a language is from the others, and the terms that mark it."""
+    return divergence.audit_sources(read_table(spark, tables_dir, "documents"))
