@@ -20,31 +20,30 @@ from pyspark.sql import functions as F
 from billwright.llm.mixing import running_total
 from billwright.sources.scratch import written
 
-LEVELS = 6
+LEVELS = 8
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _TOP = "top"  # the tree of the groups' digests
 
-# Null columns hold no neighbour; a node without one is hashed alone.
-_STEP = "concat_ws('', lower(hex({0}.before)), {1}, lower(hex({0}.after)))"
-_FOLD = "aggregate({steps}, {start}, (digest, step) -> sha2(" + _STEP.format(
-    "step", "digest") + ", 256))"
+# A step holds the digest hashed in before or after one's own; a node without a neighbour has none.
+_FOLD = """aggregate({steps}, {start}, (digest, step) -> unhex(sha2(concat_ws('',
+  lower(hex(step.before)), lower(hex(digest)), lower(hex(step.after))), 256)))"""
+_NEIGHBOURS = """aggregate({steps}, X'', (all, step) -> concat(
+  all, coalesce(step.before, step.after, X'')))"""
 
 CLIMB_SQL = f"""
 WITH RECURSIVE climb (doc_id, leaf, subroot, folded, proof, above) AS (
   SELECT doc_id, leaf, CAST(NULL AS BINARY), {_FOLD.format(steps="steps", start="found")},
-         steps, above
+         {_NEIGHBOURS.format(steps="steps")}, above
   FROM {{leaves}}
   UNION ALL
   SELECT climb.doc_id, climb.leaf, coalesce(climb.subroot, node.subroot),
          {_FOLD.format(steps="node.steps", start="climb.folded")},
-         concat(climb.proof, node.steps), node.above
+         concat(climb.proof, {_NEIGHBOURS.format(steps="node.steps")}), node.above
   FROM climb JOIN {{nodes}} AS node ON climb.above = node.node
 )
 SELECT doc_id, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, :root AS root,
-       sha2(array_join(transform(proof, s -> concat_ws('', lower(hex(s.before)),
-                                                       lower(hex(s.after)))), ''), 256)
-         AS proof_sha256,
-       folded AS folded_root, folded = :root AS verified
+       sha2(lower(hex(proof)), 256) AS proof_sha256, lower(hex(folded)) AS folded_root,
+       lower(hex(folded)) = :root AS verified
 FROM climb WHERE above IS NULL
 LIMIT ALL
 """
@@ -166,8 +165,9 @@ def build_manifest(docs: DataFrame, fields: tuple[str, ...] = FIELDS, id_column:
                                    (top_bands[1:], F.lit(None).cast("binary")))
              for band in some]
     found_root = root.select(F.lower(F.hex("digest"))).first()
-    return Manifest(lowest.select("item.doc_id", F.col("digest").alias("leaf"), F.lower(F.hex(
-        F.coalesce("item.found", "digest"))).alias("found"), "steps", "above"),
+    return Manifest(lowest.select("item.doc_id", F.col("digest").alias("leaf"),
+                                  F.coalesce("item.found", "digest").alias("found"), "steps",
+                                  "above"),
         written(reduce(DataFrame.union, nodes)), found_root[0] if found_root else None)
 
 
