@@ -7,13 +7,37 @@ once are marked for review instead of being dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billwright.functions.text import strip_all
 from billwright.operators.ordering import number_rows
+from billwright.sources.files import read_csv_feed
 
 EXPORT_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 
+# Columns that every export file must have.
+EXPORT_COLUMNS = {"ShiftId": "shift_id", "DateClockIn": "date_clock_in",
+                  "DateClockOut": "date_clock_out"}
+
+
+def read_exports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all export files in a folder, and the files rejected with a reason.
+
+    Texts stay as written, but blank ones are null. Further columns are ignored.
+    """
+    rows, rejects = read_csv_feed(spark, folder, list(EXPORT_COLUMNS))
+    texts = [F.when(strip_all(header) != "", F.col(header)).alias(column)
+             for header, column in EXPORT_COLUMNS.items()]
+    typed = rows.select(_file_name(F.col("source_file")).alias("source_file"), *texts)
+    return (typed.withColumn("shift_id", strip_all("shift_id").try_cast("bigint")),
+            rejects.withColumn("source_file", _file_name(F.col("source_file"))))
+
+
+def _file_name(path: Column) -> Column:
+    """The name at the end of a path that is spelled as in a URL."""
+    return F.url_decode(F.replace(F.regexp_extract(path, "[^/]+$", 0), F.lit("+"), F.lit("%2B")))
+
 
 def _export_date(text: str) -> Column:
     """A month-day-year text as a date; null for anything else."""

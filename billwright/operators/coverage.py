@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billwright.functions.amounts import HOURS, parse_hours
-from billwright.functions.clock import span_minutes
 from billwright.functions.text import blank_to_null, strip_all
 
 # Sheet day columns in week order; day 0 is Friday.
@@ -80,18 +79,20 @@ def build_coverage_schedule(sheet: DataFrame, site_lookup: DataFrame) -> DataFra
         F.col("p.all_day").alias("all_day"), F.col("_code").isNotNull().alias("known_building"))
 
 
+def first_post_rows(sheet: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Distinct posts with attributes from their first sheet row, and ``extra`` ones on request."""
+    names = ["building_code", "building_name", "post_assignment", "post", *extra]
+    rows = sheet.select(post_key(F.col("building_code"), F.col("post_id")).alias("post_key"),
+                        "source_row", *[blank_to_null(c).alias(c) for c in names])
+    rows = rows.withColumn("post", F.coalesce("post", F.lit("Unknown")))
+    return rows.groupBy("post_key").agg(F.min(F.struct("source_row", *names)).alias("first"),
+                                        F.count(F.lit(1)).alias("row_count")).select(
+        "post_key", *[F.col(f"first.{c}").alias(c) for c in names], "row_count")
+
+
 def extract_posts(sheet: DataFrame) -> DataFrame:
     """Distinct posts with attributes from their first sheet row."""
-    rows = sheet.select(post_key(F.col("building_code"), F.col("post_id")).alias("post_key"),
-                        "source_row", strip_all("building_code").alias("building_code"),
-                        blank_to_null("building_name").alias("building_name"),
-                        blank_to_null("post_assignment").alias("post_assignment"),
-                        F.coalesce(blank_to_null("post"), F.lit("Unknown")).alias("post"))
-    return rows.groupBy("post_key").agg(
-        F.min(F.struct("source_row", "building_code", "building_name", "post_assignment", "post"))
-        .alias("f"), F.count(F.lit(1)).alias("row_count")).select(
-        "post_key", "f.building_code", "f.building_name", "f.post_assignment", "f.post",
-        "row_count")
+    return first_post_rows(sheet)
 
 
 def coverage_buildings(sheet: DataFrame) -> DataFrame:
@@ -135,20 +136,3 @@ def schedule_totals(schedule: DataFrame) -> DataFrame:
         F.sum("_all_day_rows").cast("bigint").alias("all_day_rows"),
         F.count_if(F.col("_has_all_day") == 1).alias("all_day_posts"),
         F.avg("_mean").alias("mean_daily_hours"))
-
-
-def master_schedule(schedule: DataFrame) -> DataFrame:
-    """Schedule templates per post with day index from Friday and overnight-corrected durations.
-
-    ``raw_hours`` is end minus start as written; ``duration_hours`` adds 24
-    hours when the end is before the start (an overnight shift).
-    """
-    def minutes(c):
-        parts = F.split(c, ":")
-        return (F.try_element_at(parts, F.lit(1)).try_cast("int") * 60 +
-                F.try_element_at(parts, F.lit(2)).try_cast("int"))
-    start, end = minutes(F.col("start_time")), minutes(F.col("end_time"))
-    return schedule.where(F.col("start_time").isNotNull()).select(
-        "post_key", "building_code", "day_index", "day_name", "start_time", "end_time",
-        ((end - start) / 60.0).alias("raw_hours"),
-        (span_minutes(start, end) / 60.0).alias("duration_hours"), "shift_count", "all_day")

@@ -1,8 +1,7 @@
 """Review decisions on missing lines: cascade per-invoice decisions, then load approved lines.
 
-Missing subcontractor lines are rolled up per invoice for review. A reviewer
-(or an automatic policy) marks an invoice TRUE (load), FALSE (skip) or
-leaves it blank (pending). The decision is copied to every line of the
+A reviewer marks each subcontracted invoice TRUE (load), FALSE (skip) or
+leaves it blank (pending); of several marks the last counts. The decision is copied to every line of the
 invoice; approved lines that have a work date and whose (invoice, employee,
 date, hours) is neither stored already nor repeated earlier in the batch
 are loaded. Everything is a join on the invoice or line key, so the work
@@ -11,20 +10,34 @@ spreads by key and no list of invoices passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from billwright.functions.amounts import HOURS
+from billwright.functions.text import blank_to_null
+from billwright.operators.lines import typed_aus
+
 LOAD_KEY = ["invoice_no", "employee_id", "work_date", "hours"]
 
 
-def decisions_from_recommendations(triage: DataFrame, approve=("IMPORT",),
-                                   decline=()) -> DataFrame:
-    """Decisions taken from triage recommendations: approved, declined or left pending."""
-    decision = (F.when(F.col("action").isin(*approve), F.lit("TRUE"))
-                .when(F.col("action").isin(*decline) if decline else F.lit(False), F.lit("FALSE"))
-                .otherwise(F.lit("")))
-    return triage.select("invoice_no", decision.alias("auto_import"),
-                         F.lit(0).cast("bigint").alias("decision_seq"))
+def review_decisions(reviews: DataFrame) -> DataFrame:
+    """The decisions of each reviewed invoice in their order."""
+    return reviews.select("invoice_no", F.posexplode("decisions").alias(
+        "decision_seq", "auto_import"))
+
+
+def stored_lines(reviews: DataFrame) -> DataFrame:
+    """What earlier loads stored of the reviewed invoices."""
+    return reviews.select("invoice_no", F.inline("stored_lines")).select(
+        "invoice_no", "employee_id", "work_date", F.col("hours").cast(HOURS).alias("hours"))
+
+
+def lines_for_review(aus: DataFrame) -> DataFrame:
+    """All subcontracted lines, typed, as a reviewer decides on them."""
+    return typed_aus(aus).select(
+        "source_file", "source_row", "invoice_no", "employee_id", "work_date",
+        blank_to_null("pay_description").alias("pay_description"), "hours",
+        F.col("bill_amount").alias("amount_total"))
 
 
 def cascade_review_decisions(lines: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -62,3 +75,35 @@ def apply_review_decisions(reviewed: DataFrame, stored: DataFrame) -> DataFrame:
                .when(~first_of_key, F.lit("REPEATED"))
                .otherwise(F.lit("LOADED")))
     return r.withColumn("outcome", outcome).drop("_stored")
+
+
+def preview_import(reviewed: DataFrame, stored: DataFrame, duplicates: DataFrame) -> DataFrame:
+    """What a load of the reviewed lines would find: lines already stored and new ones.
+
+    Lines are counted in all, by decision, by the pattern of their repeated group (``duplicates``
+    holds these groups, and NONE stands for lines that aren't repeated) and by approved invoice.
+    A line without a work date is never stored. All counts come from one pass over the lines.
+    """
+    keys = stored.select(*LOAD_KEY).distinct().withColumn("is_stored", F.lit(True))
+    groups = duplicates.select("invoice_no", F.col("employee_number").alias("employee_id"),
+                               "work_date", F.col("pay_hours_description").alias("pay_description"),
+                               "pattern")
+
+    def same(other: DataFrame, names: list[str]) -> list[Column]:
+        return [reviewed[name].eqNullSafe(other[name]) for name in names]
+
+    known = (reviewed.join(keys, same(keys, LOAD_KEY), "left")
+             .join(groups, same(groups, groups.columns[:-1]), "left")
+             .select(reviewed["invoice_no"], "force_import", "pattern", F.coalesce(
+                 F.col("is_stored") & reviewed["work_date"].isNotNull(), F.lit(False))
+                 .alias("stored")))
+    decision = F.when(F.col("force_import") == "", F.lit("PENDING")).otherwise(
+        F.col("force_import"))
+    sections = [("ALL", F.lit("ALL")), ("DECISION", decision),
+                ("PATTERN", F.coalesce("pattern", F.lit("NONE"))),
+                ("APPROVED_INVOICE", F.when(decision == "TRUE", F.col("invoice_no")))]
+    return (known.select("stored", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("section"), item.alias("item")) for name, item in sections])))
+        .where(F.col("item").isNotNull()).groupBy("section", "item").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if("stored").alias("stored"),
+            F.count_if(~F.col("stored")).alias("new")))

@@ -379,36 +379,6 @@ def pay_bill_variance(shifts: DataFrame, entities: DataFrame, snapshots: DataFra
         (F.col("pay_rate") * (payable - F.col("billable_hours"))).alias("loss"))
 
 
-ADHOC_ENTITY_TYPE = "billing_adhoc_item"
-
-
-def adhoc_billing_items(entities: DataFrame, entity_type: str = ADHOC_ENTITY_TYPE) -> DataFrame:
-    """One-off billing items with their account, service date, quantity, price and status.
-
-    Items land as workforce entities of ``entity_type`` whose JSON holds
-    ``account`` (an id or an object), ``serviceDate``, ``quantity``,
-    ``price``, ``billItem``, ``description`` and ``status``. The account's
-    custom id comes from the client entities.
-    """
-    v = F.try_parse_json("payload_json")
-    get = lambda path, t: F.try_variant_get(v, path, t)
-    items = entities.where(F.col("entity_type") == entity_type).dropDuplicates(
-        ["entity_type", "entity_id"]).select(
-        F.col("entity_id").alias("item_id"),
-        F.coalesce(get("$.account", "bigint"), get("$.account.id", "bigint")).alias("account_id"),
-        F.substring(get("$.serviceDate", "string"), 1, 10).try_cast("date").alias("service_date"),
-        get("$.quantity", "double").alias("quantity"),
-        get("$.price", "double").alias("price"),
-        get("$.billItem", "string").alias("bill_item"),
-        get("$.description", "string").alias("description"),
-        get("$.status", "string").alias("status"))
-    accounts = (entities.where(F.col("entity_type") == "client")
-                .dropDuplicates(["entity_type", "entity_id"])
-                .select(F.col("entity_id").alias("account_id"),
-                        F.col("custom_id").alias("account_custom_id")))
-    return items.join(accounts, "account_id", "left").select(
-        "item_id", "account_id", "account_custom_id", "service_date", "quantity", "price",
-        "bill_item", "description", "status")
 
 
 # Reference SQL (DuckDB dialect) stating what shift_metrics returns, over a

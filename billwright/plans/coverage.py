@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import coverage
+from billwright.operators import coverage, work_items
 from billwright.sources.tables import Tables
 
 
@@ -39,5 +39,24 @@ def schedule_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Schedule templates with overnight-corrected durations."""
-    return coverage.master_schedule(schedule(Tables(spark, tables_dir)))
+    """The weekly schedule of each position, with overnight-corrected durations."""
+    t = Tables(spark, tables_dir)
+    return work_items.master_schedule(t.work_items, t.work_entities, t.staff_snapshots)
+
+
+def schedule_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedule templates as stored."""
+    t = Tables(spark, tables_dir)
+    return work_items.schedule_templates(t.work_items, t.work_entities, t.staff_snapshots)
+
+
+def assign_position_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position codes of all building posts."""
+    t = Tables(spark, tables_dir)
+    return work_items.assign_position_codes(t.coverage_sheet, t.work_items)
+
+
+def build_position_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of all building posts in the scheduling system."""
+    t = Tables(spark, tables_dir)
+    return work_items.build_position_ids(t.coverage_sheet, t.work_items)

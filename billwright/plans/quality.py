@@ -105,18 +105,22 @@ def top_emids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.top_emids(_attributed(Tables(spark, tables_dir)))
 
 
+def _reviewed(t: Tables) -> DataFrame:
+    return review.cascade_review_decisions(review.lines_for_review(t.aus_lines),
+                                           review.review_decisions(t.invoice_reviews))
+
+
 def apply_review_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing subcontractor lines with cascaded decisions and their load outcome.
+    """Subcontracted lines with their invoice's decision and what a load makes of them."""
+    t = Tables(spark, tables_dir)
+    return review.apply_review_decisions(_reviewed(t), review.stored_lines(t.invoice_reviews))
+
 
-    Without a reviewer's decision table, the recommended IMPORT actions of
-    the triage count as approvals and every other invoice stays pending.
-    """
+def preview_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many reviewed lines are stored already, by decision, pattern and approved invoice."""
     t = Tables(spark, tables_dir)
-    stored = invoice_lines(t).where("source = 'AUS'")
-    missing = quality.classify_missing_lines(t.aus_lines, stored)
-    decisions = review.decisions_from_recommendations(quality.triage_missing_invoices(missing))
-    return review.apply_review_decisions(review.cascade_review_decisions(missing, decisions),
-                                         stored)
+    return review.preview_import(_reviewed(t), review.stored_lines(t.invoice_reviews),
+                                 quality.classify_duplicates(t.aus_lines))
 
 
 def load_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

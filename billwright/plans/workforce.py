@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import audit, clock_files
+from billwright.operators import audit, clock_files, records, work_items
 from billwright.operators import shifts as sh
 from billwright.operators import workforce as wf
 from billwright.sources.tables import Tables
@@ -141,8 +141,14 @@ def employee_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adhoc_billing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One-off billing items landed with the workforce entities."""
-    return sh.adhoc_billing_items(Tables(spark, tables_dir).work_entities)
+    """One-off billing items with their account and status."""
+    t = Tables(spark, tables_dir)
+    return work_items.adhoc_billing_items(t.work_items, t.work_entities)
+
+
+def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the workforce entities by name."""
+    return records.flatten_records(Tables(spark, tables_dir).work_entities)
 
 
 def record_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

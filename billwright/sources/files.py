@@ -1,8 +1,8 @@
 """Sources for file drops: CSV feeds, landed API pages and e-mail message files.
 
-CSV files of one header layout are read in one distributed scan with every
-cell as text, tagged with their file; files that hold no rows or lack
-required columns are reported, not silently merged. API pages are JSON
+CSV files are grouped by header layout and each group is read in one distributed
+scan with every cell as text, tagged with their file; files that hold no rows or
+lack required columns are reported, not silently merged. API pages are JSON
 documents with a ``data`` array and a ``meta.count``; their records are
 exploded and each endpoint's record count is checked against the count the
 pages state. Message files are parsed on the executors with Python's
@@ -11,9 +11,12 @@ standard ``email`` package, one file per row.
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Iterator, Sequence
 from email import policy
 from email.parser import BytesParser
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,30 +24,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+
+
+def _header_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The first line of each file that has one."""
+    lines = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+             .text(folder))
+    # Row numbers ascend within the part of a file that a task reads.
+    return (lines.where("_metadata.file_block_start = 0")
+            .select(F.col("_metadata.file_path").alias("source_file"), "value",
+                    F.monotonically_increasing_id().alias("row"))
+            .groupBy("source_file").agg(F.min_by("value", "row").alias("header")))
+
+
+def _column_names(header: str) -> list[str]:
+    """Trimmed names of a header line."""
+    return [name.strip() for name in next(csv.reader([header.removeprefix("\ufeff")]), [])]
+
+
+def _read_layout(spark: SparkSession, paths: list[str], names: list[str],
+                 required: Sequence[str]) -> DataFrame:
+    """Rows of files with one header. Of names that differ in case only, a required one counts."""
+    schema = StructType([StructField(f"c{k}", StringType()) for k in range(len(names))])
+    # Metadata spell paths as in a URL, and readers take some characters for wildcards.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(path)) for path in paths]
+    chosen: dict[str, int] = {}
+    for k in sorted(range(len(names)), key=lambda k: names[k] not in required):
+        if names[k]:
+            chosen.setdefault(names[k].lower(), k)
+    rows = spark.read.options(**CSV_OPTIONS).schema(schema).csv(paths)
+    return rows.select(F.col("_metadata.file_path").alias("source_file"),
+                       *[F.col(f"c{k}").alias(names[k]) for k in sorted(chosen.values())])
+
+
 def read_csv_feed(spark: SparkSession, folder: str, required: Sequence[str] = (),
                   pattern: str = "*.csv") -> tuple[DataFrame, DataFrame]:
-    """Rows of a folder of same-layout CSV files, and the files rejected with a reason.
+    """Rows of a folder of CSV files, and the files rejected with a reason.
 
-    Every column is read as text (headers trimmed), with ``source_file``.
-    Files with no data rows are rejected as EMPTY; when a required column is
-    missing from the header every file is rejected as MISSING_COLUMNS.
+    Files may order their columns differently and have further ones. They are grouped by their
+    header, and each group is read in one distributed scan with every cell as text. Headers are
+    trimmed; case counts. A file without data rows is rejected as EMPTY, one that lacks a required
+    column as MISSING_COLUMNS; neither affects the others.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-             .select(F.col("path").alias("source_file")))
-    rows = (spark.read.option("header", True).option("inferSchema", False)
-            .option("pathGlobFilter", pattern).csv(folder))
-    rows = rows.toDF(*[c.strip() for c in rows.columns])
-    rows = rows.withColumn("source_file", F.col("_metadata.file_path"))
-    missing = [c for c in required if c not in rows.columns]
-    counts = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    listed = files.join(counts, "source_file", "left")
-    reason = (F.when(F.lit(bool(missing)), F.lit("MISSING_COLUMNS"))
-              .when(F.coalesce("rows", F.lit(0)) == 0, F.lit("EMPTY")))
-    rejects = listed.select("source_file", reason.alias("reject_reason"),
-                            F.lit(",".join(missing)).alias("missing_columns")) \
-        .where(F.col("reject_reason").isNotNull())
-    if missing:
-        rows = rows.limit(0)
+    layouts: dict[str, list[str]] = {}
+    for row in _header_lines(spark, folder, pattern).collect():
+        layouts.setdefault(row["header"], []).append(row["source_file"])
+    rows = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in (
+        "source_file", *required)]))
+    missing = []
+    for header, paths in sorted(layouts.items()):
+        names = _column_names(header)
+        absent = ",".join(c for c in required if c not in names)
+        if absent:
+            missing += [(path, absent) for path in paths]
+        else:
+            rows = rows.unionByName(_read_layout(spark, paths, names, required),
+                                    allowMissingColumns=True)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", True).load(folder)
+             .select(F.col("_metadata.file_path").alias("source_file")))
+    lacking = spark.createDataFrame(missing, "source_file string, missing_columns string")
+    rejects = (files.join(rows.select("source_file").distinct(), "source_file", "left_anti")
+               .join(lacking, "source_file", "left")
+               .select("source_file", F.when(F.col("missing_columns").isNull(), F.lit("EMPTY"))
+                       .otherwise(F.lit("MISSING_COLUMNS")).alias("reject_reason"),
+                       "missing_columns"))
     return rows, rejects
 
 
