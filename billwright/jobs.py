@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import (attribution, clock_files, coverage, lines, mail, merges, quality,
-                                  workforce)
+from billwright.operators import (attribution, backfill, clock_files, coverage, lines, mail, merges,
+                                  quality, work_items, workforce)
+from billwright.plans import quality as quality_plans
 from billwright.sources.store import VersionStore
-from billwright.sources.tables import Tables, read_sheet
+from billwright.sources.tables import Tables, read_sheet, readable_files, table_path
 from billwright.streaming import feeds, payments as payment_stream, shifts as shift_stream
 
 
@@ -34,9 +35,13 @@ def run_invoice_lines(spark: SparkSession, tables_dir: str, store: VersionStore,
     version stored, whatever file they come from; the others are appended as
     this version. Returns the row count per category.
     """
-    t = Tables(spark, tables_dir)
     bci, aus = read_sheet(spark, tables_dir, "bci_lines"), read_sheet(spark, tables_dir, "aus_lines")
-    tagged = lines.line_set_asides(bci, aus, t.invoice_feed).persist()
+    return _store_lines(store, version, bci, aus, Tables(spark, tables_dir).invoice_feed)
+
+
+def _store_lines(store: VersionStore, version: int, bci: DataFrame, aus: DataFrame,
+                 feed: DataFrame) -> DataFrame:
+    tagged = lines.line_set_asides(bci, aus, feed).persist()
     kept = tagged.where(F.col("category") == "KEPT").drop("category")
     stored = kept.where(F.lit(False))
     if store.latest_version("invoice_lines", before=version) is not None:
@@ -123,12 +128,16 @@ def run_coverage(spark: SparkSession, tables_dir: str, store: VersionStore,
                  version: int) -> DataFrame:
     """Write the buildings, posts and daily schedule tables of the coverage sheet."""
     t = Tables(spark, tables_dir)
-    sheet = t.coverage_sheet
+    _store_coverage(store, version, t.coverage_sheet, t.site_lookup)
+    return store.read_version("coverage", "schedule", version)
+
+
+def _store_coverage(store: VersionStore, version: int, sheet: DataFrame,
+                    site_lookup: DataFrame) -> None:
     store.write_version({"buildings": coverage.coverage_buildings(sheet),
                          "posts": coverage.extract_posts(sheet),
-                         "schedule": coverage.build_coverage_schedule(sheet, t.site_lookup)},
+                         "schedule": coverage.build_coverage_schedule(sheet, site_lookup)},
                         "coverage", version)
-    return store.read_version("coverage", "schedule", version)
 
 
 def run_orphan_split(spark: SparkSession, tables_dir: str, store: VersionStore,
@@ -188,3 +197,56 @@ def run_remittances(spark: SparkSession, tables_dir: str, store: VersionStore,
                         "remittance_emails", version)
     rows.unpersist()
     return store.read_version("remittance_emails", "rejected", version)
+
+
+def run_backfill(spark: SparkSession, tables_dir: str, store: VersionStore,
+                 version: int) -> DataFrame:
+    """Load a folder of past files: invoice masters first, then lines and coverage.
+
+    A file that can't be read is left out and listed with its failure; the others load. Returns what
+    became of every file.
+    """
+    kinds = {"invoice_feed": "MASTER", "bci_lines": "BCI", "aus_lines": "AUS",
+             "coverage_sheet": "COVERAGE"}
+    tables, failures = {}, []
+    for name, kind in kinds.items():
+        tables[name], failed = readable_files(spark, table_path(tables_dir, name))
+        failures += [(kind, path.rsplit("/", 1)[-1], reason) for path, reason in failed]
+    feed, bci, aus, sheet = tables.values()
+    feeds.apply_feed_batch(store, feed, version)
+    _store_lines(store, version, bci, aus, feed)
+    _store_coverage(store, version, sheet, Tables(spark, tables_dir).site_lookup)
+    failed = spark.createDataFrame(failures, "kind string, source_file string, failure string")
+    outcomes = backfill.file_outcomes(feed, bci, aus, sheet).unionByName(
+        failed, allowMissingColumns=True)
+    store.write_version({"files": outcomes}, "backfill", version)
+    return store.read_version("backfill", "files", version)
+
+
+def run_review_load(spark: SparkSession, tables_dir: str, store: VersionStore,
+                    version: int) -> DataFrame:
+    """Write approved lines that aren't stored yet, and every reviewed line's outcome apart."""
+    outcomes = quality_plans.apply_review_decisions(spark, tables_dir).persist()
+    store.write_version({"lines": outcomes.where("outcome = 'LOADED'").drop("outcome"),
+                         "outcomes": outcomes, "counts": _counts(outcomes, "outcome")},
+                        "reviewed_lines", version)
+    outcomes.unpersist()
+    return store.read_version("reviewed_lines", "counts", version)
+
+
+def run_position_codes(spark: SparkSession, tables_dir: str, store: VersionStore,
+                       version: int) -> DataFrame:
+    """Write the posts' codes for matching with the billing system, and the names without one."""
+    t = Tables(spark, tables_dir)
+    coded = work_items.assign_position_codes(t.coverage_sheet, t.work_items)
+    store.write_version({"matches": coded, "without_code": work_items.names_without_code(coded)},
+                        "position_codes", version)
+    return store.read_version("position_codes", "without_code", version)
+
+
+def run_clock_exports(spark: SparkSession, folder: str, store: VersionStore,
+                      version: int) -> DataFrame:
+    """Write the rows of all usable clock exports in a folder, and the rejected files apart."""
+    rows, rejects = clock_files.read_exports(spark, folder)
+    store.write_version({"hours": rows, "rejected": rejects}, "clock_exports", version)
+    return store.read_version("clock_exports", "rejected", version)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwright.operators import files
+from billwright.operators import backfill, files
 from billwright.sources.tables import Tables
 
 CLASSIFIED_TABLES = ["bci_lines", "aus_lines", "invoice_feed", "remit_rows"]
@@ -18,3 +18,9 @@ def classify_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     for m in manifests[1:]:
         manifest = manifest.unionByName(m)
     return files.classify_files(manifest)
+
+
+def backfill_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every past file: rows read, loaded and rejected."""
+    t = Tables(spark, tables_dir)
+    return backfill.file_outcomes(t.invoice_feed, t.bci_lines, t.aus_lines, t.coverage_sheet)

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -60,6 +62,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def readable_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """A table without those of its files that can't be read, and these with the reason.
+
+    All files are read at once; only where that fails is each read alone to find the culprits.
+    """
+    def failure(rows: DataFrame) -> str | None:
+        try:
+            rows.write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError) as error:
+            return str(error).partition("\n")[0]
+        return None
+
+    layout = spark.read.option("ignoreCorruptFiles", True).parquet(path)
+    reader = spark.read.schema(layout.schema)
+    table = reader.parquet(path)
+    if failure(table) is None:
+        return table, []
+    reasons = {file: failure(reader.parquet(file)) for file in table.inputFiles()}
+    usable = [file for file, reason in reasons.items() if reason is None]
+    return (reader.parquet(*usable) if usable else table.limit(0),
+            [(file, reason) for file, reason in reasons.items() if reason is not None])
+
+
 class Tables:
     """Lazy accessor for the tables of one landing folder: ``Tables(spark, path).bci_lines``."""
 

@@ -7,6 +7,7 @@ from billwright.plans import coverage as coverage_plans
 from billwright.plans import finance, invoicing, workforce
 from billwright.sources.store import VersionStore
 from billwright.sources.tables import read_table
+from helpers import rows_like
 
 
 def same(a, b):
@@ -78,3 +79,42 @@ def test_lines_sent_again_in_another_file_are_not_stored_twice(spark, small, tmp
     assert second.count() > 0
     assert {r[0] for r in second.select(F.col("source_row") % 5).distinct().collect()} == {0}
     assert store.read_version("invoice_lines", "already_stored", 2).count() > 0
+
+
+def test_a_backfill_goes_on_when_a_file_fails(spark, small, tmp_path):
+    def land(name, df, parts=1):
+        df.coalesce(parts).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+
+    feed = rows_like(spark, small, "invoice_feed", [
+        {"feed_kind": "EDI", "invoice_no": n, "source_file": "feed", "source_row": k,
+         "batch_seq": 1} for k, n in enumerate(["1", "1", None, "2"])])
+    aus = [{"invoice_no": n, "source_file": file, "source_row": k, "batch_seq": 1, "hours": "8",
+            "employee_number": str(k)} for k, (file, n) in enumerate([
+                ("x", "1"), ("x", "9"), ("x", " 2 "), ("y", "1-ORG"), ("y", None)])]
+    land("invoice_feed", feed)
+    land("aus_lines", rows_like(spark, small, "aus_lines", aus))
+    land("bci_lines", rows_like(spark, small, "bci_lines", []))
+    land("coverage_sheet", rows_like(spark, small, "coverage_sheet", [
+        {"building_code": "B1", "source_row": 2}, {"building_code": " ", "source_row": 3}]))
+    land("site_lookup", rows_like(spark, small, "site_lookup", []))
+    # Not a Parquet file, as after a broken transfer.
+    (tmp_path / "in" / "aus_lines.parquet" / "part-broken.parquet").write_bytes(b"PAR1 no rows")
+    report = jobs.run_backfill(spark, str(tmp_path / "in"),
+                               VersionStore(spark, str(tmp_path / "store")), 1)
+    found = sorted(tuple(r)[:5] for r in report.collect())
+    assert found == [("AUS", "part-broken.parquet", None, None, None), ("AUS", "x", 3, 2, 1),
+                     ("AUS", "y", 2, 0, 2), ("COVERAGE", "coverage_sheet", 2, 1, 1),
+                     ("MASTER", "feed", 4, 2, 2)]
+    assert report.where("failure is not null").count() == 1
+    stored = spark.read.parquet(str(tmp_path / "store" / "invoice_lines" / "lines"))
+    assert stored.count() == 2
+
+
+def test_reviewed_lines_and_position_codes_are_written(spark, small, tmp_path):
+    store = VersionStore(spark, str(tmp_path / "store"))
+    counts = {r["outcome"]: r["rows"] for r in jobs.run_review_load(spark, small, store, 1).collect()}
+    assert store.read_version("reviewed_lines", "lines", 1).count() == counts.get("LOADED", 0)
+    assert sum(counts.values()) == read_table(spark, small, "aus_lines").count()
+    jobs.run_position_codes(spark, small, store, 1)
+    assert same(store.read_version("position_codes", "matches", 1),
+                coverage_plans.assign_position_codes(spark, small))

@@ -3,6 +3,7 @@
 import json
 
 from billwright.functions.report import format_report
+from billwright.operators import clock_files, sheets
 from billwright.sources import files, sinks
 
 
@@ -49,3 +50,33 @@ def test_export_and_sql(spark, tmp_path):
     assert spark.read.option("header", True).csv(written[0]).count() == 2
     shown = format_report(t, money=["amount"]).orderBy("k").collect()
     assert [r["amount"] for r in shown] == ["$1.50", "-$5.00"]
+
+
+def test_csv_files_differ_in_the_order_of_their_columns(spark, tmp_path):
+    # File and cell texts are made up for the test.
+    (tmp_path / "a b+[1].csv").write_text(
+        'ShiftId,DateClockIn,DateClockOut\n1,01-02-2025,"a, ""b""\nc"\n1,01-02-2025, \n')
+    (tmp_path / "b.csv").write_text("DateClockOut,Note,ShiftId,shiftid,DateClockIn\n\\,x,2,9,5\n")
+    (tmp_path / "short.csv").write_text("ShiftId,DateClockIn\n3,01-02-2025\n")
+    (tmp_path / "case.csv").write_text("shiftid,DateClockIn,DateClockOut\n4,5,6\n")
+    (tmp_path / "bare.csv").write_text("ShiftId,DateClockIn,DateClockOut\n")
+    (tmp_path / "nothing.csv").write_text("")
+    rows, rejects = clock_files.read_exports(spark, str(tmp_path))
+    assert sorted(map(tuple, rows.collect()), key=str) == [
+        ("a b+[1].csv", 1, "01-02-2025", 'a, "b"\nc'), ("a b+[1].csv", 1, "01-02-2025", None),
+        ("b.csv", 2, "5", "\\")]
+    assert sorted(map(tuple, rejects.collect())) == [
+        ("bare.csv", "EMPTY", None), ("case.csv", "MISSING_COLUMNS", "ShiftId"),
+        ("nothing.csv", "EMPTY", None), ("short.csv", "MISSING_COLUMNS", "DateClockOut")]
+
+
+def test_sheets_conform_whatever_their_headers(spark):
+    table = spark.createDataFrame(
+        [("a", 0, [" Hours ", "Extra", "Invoice Number", "Hours"]), ("a", 2, [" 8 ", "x", None, "9"]),
+         ("b", 0, ["invoice number", "Invoice Number"]), ("b", 2, ["x", "1"]), ("b", 3, ["x"]),
+         ("c", 2, ["1"])], "source_file string, source_row long, cells array<string>")
+    got = sheets.conform_columns(table, {"Invoice Number": "invoice_no", "Hours": "hours"})
+    assert got.columns == ["source_file", "source_row", "invoice_no", "hours"]
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", 2, None, " 8 "), ("b", 2, "1", None), ("b", 3, None, None), ("c", 2, None, None)]
+    assert len(sheets.conform_columns(table).columns) == 18
