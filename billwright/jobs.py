@@ -87,7 +87,7 @@ def run_shift_facts(spark: SparkSession, tables_dir: str, store: VersionStore,
     t = Tables(spark, tables_dir)
     shift_stream.apply_shift_batch(store, t.shift_records, version, t.work_entities,
                                    t.staff_snapshots)
-    return store.read_version(shift_stream.FACTS, "facts", version)
+    return shift_stream.final_facts(store)
 
 
 def run_employee_sync(spark: SparkSession, tables_dir: str, store: VersionStore,

@@ -156,51 +156,61 @@ def rekey_placeholder_payments(placeholders: DataFrame, candidates: DataFrame) -
                       F.col("new_payment_id"), F.col("message_id"))
 
 
+def stored_tables(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Headers and details of payments that are stored with their details inside."""
+    headers = stored.select("payment_id", "payment_date", F.col("payment_amount").cast(MONEY)
+                            .alias("payment_amount"), F.to_date("loaded_at").alias("loaded_on"))
+    details = stored.select("payment_id", F.inline("details"))
+    return headers, details.withColumn("net_amount", F.col("net_amount").cast(MONEY))
+
+
 def repair_payments(stored_headers: DataFrame, stored_details: DataFrame, remit: DataFrame,
                     date_cutoff: str | None = None,
                     tolerance: float = PAYMENT_TOLERANCE) -> DataFrame:
-    """Repair stored payments against their source sheets.
+    """Repair stored payments against their source sheets; one row per stored payment.
 
     ``stored_headers`` has payment_id, payment_date, payment_amount and
-    loaded_on (the day the load ran); ``stored_details`` has payment_id,
-    invoice_id, net_amount, source_file and source_row. Ids are normalized
-    (short numeric ids padded to ten digits). A stored date equal to the load
-    day, or on or after ``date_cutoff``, is replaced by the date of the
-    payment's first source row. A payment with no stored details, or whose
-    details do not balance its amount, gets its details reloaded from the
-    source. One row per stored payment with what was repaired.
+    loaded_on (the day the load ran); ``stored_details`` has payment_id and
+    net_amount. Ids are normalized (short numeric ids padded to ten digits). Of
+    payments stored under several forms of one id the best stays (with balanced
+    details, then by its padded id) and the others are to be dropped. A stored
+    date equal to the load day, or on or after ``date_cutoff``, is replaced by
+    the date of the payment's first source row. A payment with no stored
+    details, or whose details do not balance its amount, gets its details
+    reloaded from the source, where that has them.
     """
-    h = stored_headers.select(F.col("payment_id").alias("stored_id"),
-                              normalize_payment_id("payment_id").alias("payment_id"),
-                              F.col("payment_date").alias("stored_date"), "payment_amount",
-                              "loaded_on")
-    d = stored_details.select(normalize_payment_id("payment_id").alias("payment_id"),
-                              "net_amount")
-    stored_sums = d.groupBy("payment_id").agg(F.count(F.lit(1)).alias("details_before"),
-                                              F.sum("net_amount").alias("_stored_net"))
-    rows = _usable(typed_remit_rows(remit))
-    source = payment_headers(rows).select("payment_id", F.col("payment_date").alias("source_date"),
-                                          F.col("net_sum").alias("_source_net"),
-                                          F.col("detail_count").alias("_source_count"))
-    out = h.join(stored_sums, "payment_id", "left").join(source, "payment_id", "left")
+    sums = stored_details.groupBy(F.col("payment_id").alias("stored_id")).agg(
+        F.count(F.lit(1)).alias("details_before"), F.sum("net_amount").alias("_stored_net"))
+    source = payment_headers(_usable(typed_remit_rows(remit))).select(
+        "payment_id", F.col("payment_date").alias("source_date"),
+        F.col("detail_count").alias("_source_count"))
+    unbalanced = F.abs(F.col("payment_amount") - F.coalesce(F.col("_stored_net"), F.lit(0))) > \
+        F.lit(tolerance)
+    headers = stored_headers.select(
+        F.col("payment_id").alias("stored_id"), normalize_payment_id("payment_id")
+        .alias("payment_id"), F.col("payment_date").alias("stored_date"), "payment_amount",
+        "loaded_on").join(sums, "stored_id", "left").withColumn(
+        "details_before", F.coalesce("details_before", F.lit(0))).withColumn(
+        "_defect", F.when(F.col("details_before") == 0, F.lit("RELOAD_MISSING"))
+        .when(unbalanced, F.lit("RELOAD_UNBALANCED")))
+    best = headers.groupBy("payment_id").agg(F.min(F.struct(
+        F.col("_defect").isNotNull(), F.col("stored_id") != F.col("payment_id"), "stored_id"))
+        ["stored_id"].alias("_best"))
+    out = headers.join(best, "payment_id").join(source, "payment_id", "left")
     suspect = F.col("stored_date") == F.col("loaded_on")
     if date_cutoff is not None:
         suspect = suspect | (F.col("stored_date") >= F.lit(date_cutoff).cast("date"))
     fix_date = suspect & F.col("source_date").isNotNull()
-    count_before = F.coalesce(F.col("details_before"), F.lit(0).cast("bigint"))
-    unbalanced = F.abs(F.col("payment_amount") - F.coalesce(F.col("_stored_net"), F.lit(0))) > \
-        F.lit(tolerance)
-    action = (F.when(count_before == 0, F.lit("RELOAD_MISSING"))
-              .when(unbalanced, F.lit("RELOAD_UNBALANCED")).otherwise(F.lit("KEEP")))
-    reload = (action != "KEEP") & F.col("_source_count").isNotNull()
+    action = (F.when(F.col("stored_id") != F.col("_best"), F.lit("DROP_REPEATED"))
+              .when(F.col("_defect").isNull(), F.lit("KEEP"))
+              .when(F.col("_source_count").isNull(), F.lit("NO_SOURCE")).otherwise(F.col("_defect")))
     return out.select(
         "payment_id", "stored_id", (F.col("stored_id") != F.col("payment_id")).alias("id_repaired"),
         F.when(fix_date, F.col("source_date")).otherwise(F.col("stored_date")).alias("payment_date"),
-        "stored_date", fix_date.alias("date_repaired"), "payment_amount",
-        count_before.alias("details_before"),
-        F.when(reload, F.col("_source_count")).otherwise(count_before).alias("details_after"),
-        F.when(action != "KEEP", F.when(reload, action).otherwise(F.lit("NO_SOURCE")))
-        .otherwise(action).alias("detail_action"))
+        "stored_date", fix_date.alias("date_repaired"), "payment_amount", "details_before",
+        F.when(action.startswith("RELOAD"), F.col("_source_count"))
+        .when(action == "DROP_REPEATED", F.lit(0)).otherwise(F.col("details_before"))
+        .alias("details_after"), action.alias("detail_action"))
 
 
 def reloaded_details(repairs: DataFrame, remit: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billwright.functions.text import blank_to_null
+from billwright.functions.text import blank_to_null, strip_upper
 from billwright.operators.ordering import top_k
 
 SEARCHED_TEXTS = ("invoice_no", "emid", "service_area", "post_name")
@@ -51,6 +51,11 @@ def lines_of_invoice(lines: DataFrame, invoice_no: str) -> DataFrame:
         F.desc_nulls_last("work_date"), "source_file", "source_row")
 
 
+def building_of_code(buildings: DataFrame, code: str) -> DataFrame:
+    """The building with a given code, whatever its case and surrounding blanks."""
+    return buildings.where(strip_upper("building_code") == code.strip().upper())
+
+
 def search_capital_projects(capital: DataFrame, master: DataFrame, steps: DataFrame,
                             edi: DataFrame, invoice: str | None = None,
                             project: str | None = "cap", status: str | None = None,

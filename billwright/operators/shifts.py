@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwright.operators.ordering import number_rows
-from billwright.operators.workforce import clients, current_employees, positions
+from billwright.operators.workforce import (clients, current_employees, employee_versions, positions,
+                                             regions)
 
 ANCHOR_DATE = "2024-12-27"
 PERIOD_DAYS = 14
@@ -381,6 +382,34 @@ def pay_bill_variance(shifts: DataFrame, entities: DataFrame, snapshots: DataFra
 
 
 
+def region_hours_by_period(shifts: DataFrame, snapshots: DataFrame,
+                           entities: DataFrame) -> DataFrame:
+    """Shifts and hours per billing period and the region of the employee when the shift began.
+
+    An employee who moves counts in the old region before the move and in the new one after it. A
+    shift before the employee's first known state takes the first. Unknown employees and those
+    without a region share a row. An employee has at most one version for each sync run, so all of
+    them travel as one row.
+    """
+    versions = employee_versions(snapshots).groupBy("employee_id").agg(F.sort_array(
+        F.collect_list(F.struct("valid_from", "region_id"))).alias("versions"))
+    starts = with_times(latest_deliveries(shifts.select(
+        "shift_id", "loaded_at", "start_date_time", "end_date_time"))).select("shift_id", "start_utc")
+    placed = (load_shift_facts(shifts, entities).join(starts, "shift_id", "left")
+              .join(versions, "employee_id", "left"))
+    begun = F.filter("versions", lambda v: v["valid_from"] <= F.col("start_utc"))
+    version = F.coalesce(F.try_element_at(begun, F.lit(-1)), F.get("versions", F.lit(0)))
+    hours = [F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("payable_hours", "billable_hours")]
+    totals = placed.withColumn("region_id", version["region_id"]).groupBy(
+        "billing_period_id", "region_id").agg(
+        F.count(F.lit(1)).alias("shifts"), F.count_distinct("employee_id").alias("employees"),
+        *hours)
+    names = regions(entities).select("region_id", "region_name")
+    return totals.join(names, "region_id", "left").select(
+        "billing_period_id", "region_id", "region_name", "shifts", "employees", "payable_hours",
+        "billable_hours")
+
+
 # Reference SQL (DuckDB dialect) stating what shift_metrics returns, over a
 # ``shift_records`` table; tests compare the job with it.
 SHIFT_METRICS_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwright.operators import capital, invoices, mail, payments, search
+from billwright.operators import capital, invoices, mail, payment_sources, payments, search
 from billwright.sources.tables import Tables
 
 
@@ -122,3 +122,15 @@ def invoice_payment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def payment_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remittance files by load outcome with the success rate."""
     return payments.payment_batch_summary(Tables(spark, tables_dir).remit_rows)
+
+
+def load_payment_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Details of all payments from remittance sheets and e-mails, each payment once."""
+    t = Tables(spark, tables_dir)
+    return payment_sources.load_payment_sources(t.remit_rows, t.mail_messages)
+
+
+def repair_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to repair in the stored payments: ids, dates, details and repeats."""
+    t = Tables(spark, tables_dir)
+    return payments.repair_payments(*payments.stored_tables(t.stored_payments), t.remit_rows)

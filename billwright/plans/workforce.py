@@ -166,3 +166,9 @@ def region_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shifts read, loaded and rejected and employees by sync outcome, per region and overall."""
     t = Tables(spark, tables_dir)
     return audit.region_load_summary(t.shift_records, t.work_entities, t.staff_snapshots)
+
+
+def region_hours_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shifts and hours per billing period and the employees' region at the time."""
+    t = Tables(spark, tables_dir)
+    return sh.region_hours_by_period(t.shift_records, t.staff_snapshots, t.work_entities)

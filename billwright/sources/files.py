@@ -81,9 +81,14 @@ def read_csv_feed(spark: SparkSession, folder: str, required: Sequence[str] = ()
         else:
             rows = rows.unionByName(_read_layout(spark, paths, names, required),
                                     allowMissingColumns=True)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", True).load(folder)
-             .select(F.col("_metadata.file_path").alias("source_file")))
+    # The listing has empty files too, which no scan reads. It may spell the start of a path its way.
+    listed = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+              .text(folder).inputFiles())
+    scanned = {re.sub(":/+", ":/", path, count=1) for paths in layouts.values() for path in paths}
+    bare = [path for path in listed if re.sub(":/+", ":/", path, count=1) not in scanned]
+    files = spark.createDataFrame(
+        [(path,) for path in [*bare, *(p for paths in layouts.values() for p in paths)]],
+        "source_file string")
     lacking = spark.createDataFrame(missing, "source_file string, missing_columns string")
     rejects = (files.join(rows.select("source_file").distinct(), "source_file", "left_anti")
                .join(lacking, "source_file", "left")

@@ -15,9 +15,10 @@ need.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,35 @@ class VersionStore:
         rows = self.spark.read.parquet(self.path(name, sub))
         return rows.join(commits.select("version"), "version", "left_semi")
 
+    def write_parts(self, tables: dict[str, DataFrame], name: str, version: int, key: str,
+                    values: list[str]) -> None:
+        """Replace the parts of a table set that hold the given values of ``key``.
+
+        The version holds these parts alone; all others stay in the files that they are in.
+        """
+        touched = self.spark.createDataFrame([(v,) for v in values], f"{key} string")
+        self.write_version(tables | {"parts": touched.coalesce(1)}, name, version,
+                           partition_by={sub: [key] for sub in tables})
+
+    def read_parts(self, name: str, sub: str, before: int | None = None) -> DataFrame | None:
+        """The newest committed rows of each part; none if nothing was written yet.
+
+        Which version holds a part is known from a small list, so only its files are read.
+        """
+        if self.latest_version(name, before) is None:
+            return None
+        parts = self.read_committed(name, "parts")
+        if before is not None:
+            parts = parts.where(F.col("version") < before)
+        key = next(c for c in parts.columns if c != "version")
+        newest: dict[int, list[str]] = {}
+        for row in parts.groupBy(key).agg(F.max("version").alias("version")).collect():
+            newest.setdefault(row["version"], []).append(row[key])
+        rows = self.spark.read.option("mergeSchema", False).parquet(self.path(name, sub))
+        is_newest = [(F.col("version") == version) & F.col(key).cast("string").isin(values)
+                     for version, values in sorted(newest.items())]
+        return rows.where(reduce(Column.__or__, is_newest)).drop("version")
+
     def read_latest(self, name: str, sub: str, schema: StructType,
                     before: int | None = None) -> DataFrame:
         """The latest committed version of ``name/sub``, or an empty table of ``schema``."""

@@ -8,9 +8,10 @@ already known. Dropped rows are written to their own table with the reason
 (TOO_OLD is checked first, then KNOWN_INVOICE). No watermark is used, so no
 row disappears silently.
 
-State per batch is small: its distinct kept invoices and one row with its
-greatest kept date. A batch reads only the earlier batches' state, pruned by
-the batch folder.
+Batches may land in any order. The rows of each batch are stored as they land and judged against
+what the batches before it, by number, kept. When a batch lands late, the later ones are judged
+again, so the outcome is that of batches landing in order. State per batch is small: its distinct
+kept invoices and one row with its greatest kept date.
 """
 
 from __future__ import annotations
@@ -22,60 +23,82 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from billwright.functions.dates import parse_date_text
 from billwright.functions.text import blank_to_null
 from billwright.sources.store import VersionStore
-from billwright.streaming.runner import landing_stream, run_in_batch_order
+from billwright.streaming.runner import landing_stream, run_stream
 
 OVERLAP_DAYS = 7
 KEY = "batch_seq"
 
-OUTCOME_SCHEMA = StructType([
+ROW_SCHEMA = StructType([
     StructField("source_file", StringType()), StructField("source_row", LongType()),
     StructField("invoice_no", StringType()), StructField("work_date", DateType()),
-    StructField("outcome", StringType()), StructField(KEY, LongType()),
-    StructField("row_set", StringType())])
+    StructField(KEY, LongType())])
+OUTCOME_SCHEMA = StructType([*ROW_SCHEMA.fields, StructField("outcome", StringType()),
+                             StructField("row_set", StringType())])
 STATE_SCHEMA = StructType([StructField("invoice_no", StringType()),
                            StructField("last_date", DateType()), StructField(KEY, LongType())])
 
 
-def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int, part: int = 0,
-                     overlap_days: int = OVERLAP_DAYS) -> None:
-    """Classify a batch's raw line rows against what earlier batches kept, and write them.
+def store_rows(store: VersionStore, rows: DataFrame, part: int) -> None:
+    """Keep landed rows under their batch; a rerun of the same part replaces it."""
+    typed = rows.select("source_file", "source_row",
+                        blank_to_null("invoice_no").alias("invoice_no"),
+                        parse_date_text("work_date").alias("work_date"), KEY)
+    typed.write.mode("overwrite").partitionBy(KEY).parquet(store.path("line_rows", f"part={part}"))
 
-    Files of a batch may land apart; each ``part`` is compared with earlier
-    batches only, so the outcome is that of the whole batch at once.
 
-    Two writes per batch: the rows, split by ``row_set`` into a kept and a
-    dropped folder (so dropped rows form their own table), and the state:
-    the batch's distinct kept invoices plus one row with its greatest kept
-    date.
+def judge_batch(store: VersionStore, batch: int, overlap_days: int = OVERLAP_DAYS) -> None:
+    """Classify all rows of a batch against what earlier batches kept, and write them.
+
+    Two writes: the rows, split by ``row_set`` into a kept and a dropped folder (so dropped rows
+    form their own table), and the state: the batch's distinct kept invoices plus one row with its
+    greatest kept date.
     """
-    typed = rows.select("source_file", "source_row",
-                        blank_to_null("invoice_no").alias("invoice_no"),
-                        parse_date_text("work_date").alias("work_date"))
+    rows = store.read_batches("line_rows", ROW_SCHEMA, KEY).where(F.col(KEY) == batch).drop(KEY)
     state = store.read_batches("line_state", STATE_SCHEMA, KEY, before=batch)
     last_date = state.agg(F.max("last_date")).scalar()
     known = state.where(F.col("invoice_no").isNotNull()).select(
         "invoice_no", F.lit(True).alias("_known")).distinct()
-    t = typed.join(known, "invoice_no", "left")
     too_old = (F.col("work_date").isNotNull() & last_date.isNotNull() &
                (F.col("work_date") < F.date_sub(last_date, overlap_days)))
     outcome = (F.when(too_old, F.lit("TOO_OLD"))
                .when(F.col("_known").isNotNull(), F.lit("KNOWN_INVOICE"))
                .otherwise(F.lit("KEPT")))
-    classified = t.select("source_file", "source_row", "invoice_no", "work_date",
-                          outcome.alias("outcome"),
-                          F.when(outcome == "KEPT", F.lit("kept")).otherwise(F.lit("dropped"))
-                          .alias("row_set")).persist()
+    classified = rows.join(known, "invoice_no", "left").select(
+        "source_file", "source_row", "invoice_no", "work_date", outcome.alias("outcome"),
+        F.when(outcome == "KEPT", F.lit("kept")).otherwise(F.lit("dropped"))
+        .alias("row_set")).persist()
     classified.write.mode("overwrite").partitionBy("row_set").parquet(
-        store.path("line_outcomes", f"{KEY}={batch}/part={part}"))
+        store.path("line_outcomes", f"{KEY}={batch}"))
     kept = classified.where(F.col("outcome") == "KEPT")
     new_state = (kept.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
                  .select("invoice_no", F.lit(None).cast("date").alias("last_date"))
                  .unionByName(kept.agg(F.lit(None).cast("string").alias("invoice_no"),
                                        F.max("work_date").alias("last_date"))))
-    store.write_batch(new_state, "line_state", KEY, batch, part)
+    store.write_batch(new_state, "line_state", KEY, batch)
     classified.unpersist()
 
 
+def apply_landed_rows(store: VersionStore, rows: DataFrame, part: int,
+                      overlap_days: int = OVERLAP_DAYS) -> None:
+    """Store the rows of one trigger, then judge their batches and all later ones in order.
+
+    Only the numbers of the batches go to the driver.
+    """
+    store_rows(store, rows, part)
+    landed = [r[0] for r in rows.select(KEY).distinct().collect()]
+    if not landed:
+        return
+    later = store.read_batches("line_state", STATE_SCHEMA, KEY).where(F.col(KEY) > min(landed))
+    for batch in sorted({*landed, *(r[0] for r in later.select(KEY).distinct().collect())}):
+        judge_batch(store, batch, overlap_days)
+
+
+def apply_line_batch(store: VersionStore, rows: DataFrame, batch: int, part: int = 0,
+                     overlap_days: int = OVERLAP_DAYS) -> None:
+    """Apply raw line rows as (part of) the given batch."""
+    apply_landed_rows(store, rows.withColumn(KEY, F.lit(batch).cast("long")), part, overlap_days)
+
+
 def line_outcomes(store: VersionStore) -> DataFrame:
     """Every processed row with its batch and outcome (KEPT, TOO_OLD or KNOWN_INVOICE)."""
     return store.read_batches("line_outcomes", OUTCOME_SCHEMA, KEY).select(
@@ -91,8 +114,8 @@ def dropped_lines(store: VersionStore) -> DataFrame:
 def run_incremental_lines(spark: SparkSession, landing_dir: str, schema: StructType,
                           store_dir: str, checkpoint: str,
                           overlap_days: int = OVERLAP_DAYS) -> DataFrame:
-    """Process every landed line file in batch order and return all row outcomes."""
+    """Process every landed line file as if batches came in order; return all row outcomes."""
     store = VersionStore(spark, store_dir)
-    run_in_batch_order(landing_stream(spark, landing_dir, schema), F.col(KEY),
-                       lambda rows, b, part: apply_line_batch(store, rows, b, part, overlap_days), checkpoint)
+    run_stream(landing_stream(spark, landing_dir, schema),
+               lambda rows, part: apply_landed_rows(store, rows, part, overlap_days), checkpoint)
     return line_outcomes(store)

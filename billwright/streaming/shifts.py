@@ -3,15 +3,15 @@
 Each trigger applies the deliveries it picked up. It first writes the
 dimensions it needs (flattened positions and clients, and placeholder
 employees for ids the employee data lacks), then merges its deliveries into
-the stored delivery state and writes the facts as a new version, partitioned
-by billing period. A later delivery updates status and ``loaded_at`` but not
+the stored delivery state of the billing periods that they touch and rewrites
+the facts of these periods. All other periods keep their files. A later delivery updates status and ``loaded_at`` but not
 hours. Each batch also records its outcome and the last sync time of the
 tables it wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -21,6 +21,8 @@ from billwright.sources.store import VersionStore
 from billwright.streaming.runner import landing_stream, run_stream
 
 FACTS = "fact_shifts"
+PERIOD = "period"
+NO_PERIOD = "none"
 STUB_SCHEMA = StructType([StructField("employee_id", LongType()), StructField("trigger", LongType())])
 
 
@@ -37,26 +39,32 @@ def apply_shift_batch(store: VersionStore, rows: DataFrame, day: int, entities:
     min, so a trigger holding several load days gives the same facts as
     applying the days one by one.
     """
-    if store.latest_version("dim_entities") is None:
-        store.write_version({"positions": workforce.positions(entities),
-                             "clients": workforce.clients(entities)}, "dim_entities", 0)
+    store.write_version({"positions": workforce.positions(entities),
+                         "clients": workforce.clients(entities)}, "dim_entities", day)
     known = snapshots.select("employee_id").unionByName(
         store.read_batches("employee_stubs", STUB_SCHEMA, "trigger", before=day)
         .select("employee_id")).distinct()
     stubs = workforce.add_stub_employees(rows, known)
     store.write_batch(stubs, "employee_stubs", "trigger", day)
-    previous = store.latest_version(FACTS, before=day)
-    state = shift_ops.delivery_state(rows)
-    if previous is not None:
-        state = shift_ops.merge_delivery_states(store.read_version(FACTS, "state", previous),
-                                                state)
+    state = shift_ops.delivery_state(rows).withColumn(PERIOD, _period())
+    stored = store.read_parts(FACTS, "state", before=day)
+    touched = state.select(PERIOD)
+    if stored is not None:
+        # A delivery may move its shift to another period.
+        left = stored.join(state.select("shift_id"), "shift_id", "left_semi").select(PERIOD)
+        touched = touched.union(left)
+    periods = [r[0] for r in touched.distinct().collect()]
+    if stored is not None:
+        state = shift_ops.merge_delivery_states(
+            stored.where(F.col(PERIOD).isin(periods)).drop(PERIOD), state.drop(PERIOD)
+        ).withColumn(PERIOD, _period())
     state = state.persist()
-    facts = shift_ops.facts_from_state(state, entities)
-    store.write_version({"state": state,
-                         "facts": facts.where(F.col("reject_reason").isNull())
-                         .drop("reject_reason"),
-                         "rejects": facts.where(F.col("reject_reason").isNotNull())},
-                        FACTS, day, partition_by={"facts": ["billing_period_id"]})
+    facts = shift_ops.facts_from_state(state, entities).withColumn(PERIOD, F.coalesce(
+        "billing_period_id", F.lit(NO_PERIOD)))
+    store.write_parts({"state": state,
+                       "facts": facts.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                       "rejects": facts.where(F.col("reject_reason").isNotNull())},
+                      FACTS, day, PERIOD, periods)
     outcome = rows.agg(F.count(F.lit(1)).alias("rows_read"),
                        F.max("loaded_at").alias("last_loaded_at")).select(
         "rows_read", "last_loaded_at", F.current_timestamp().alias("finished_at"))
@@ -69,9 +77,15 @@ def apply_shift_batch(store: VersionStore, rows: DataFrame, day: int, entities:
     state.unpersist()
 
 
+def _period() -> Column:
+    """The part of the fact table that a shift's latest delivery belongs to."""
+    day = F.substring("last.start_date_time", 1, 10).try_cast("date")
+    return F.coalesce(shift_ops.period_of(day)["period_id"], F.lit(NO_PERIOD))
+
+
 def final_facts(store: VersionStore) -> DataFrame:
-    v = store.latest_version(FACTS)
-    return store.read_version(FACTS, "facts", v)
+    """The whole fact table."""
+    return store.read_parts(FACTS, "facts").drop(PERIOD)
 
 
 def run_shift_loads(spark: SparkSession, landing_dir: str, schema: StructType, store_dir: str,
