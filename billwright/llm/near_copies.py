@@ -85,11 +85,21 @@ _SET = StructType([StructField("set_id", LongType()),
                    StructField("shingles", ArrayType(LongType()))])
 
 
+def pack_counts(shingles: np.ndarray) -> bytes:
+    """The number of shingles in each group, in one byte each if that is enough, else in four."""
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
+    return counts.astype(np.uint8 if counts.max() < 256 else "<u4").tobytes()
+
+
+def unpack_counts(packed: list[bytes]) -> np.ndarray:
+    """A row of group counts for each set."""
+    return np.stack([np.frombuffer(c, np.uint8 if len(c) == GROUPS else "<u4")
+                     for c in packed]).astype(np.int64)
+
+
 @F.arrow_udf(_POINT)
 def _point(texts: pa.Array) -> pa.Array:
-    rows = [(len(s), set_id(s), np.bincount((s >> np.uint64(56)).astype(np.int64),
-                                            minlength=GROUPS).astype("<u4").tobytes())
-            for run in runs(texts) for s in shingle_sets(run)]
+    rows = [(len(s), set_id(s), pack_counts(s)) for run in runs(texts) for s in shingle_sets(run)]
     columns = list(zip(*rows, strict=True)) or [[], [], []]
     return pa.StructArray.from_arrays(
         [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
@@ -229,8 +239,7 @@ def _search(table: pa.Table) -> pa.Table:
     """
     ids, component, early, asks, answers = (table[c].to_numpy() for c in (
         "set_id", "component", "early", "asks", "answers"))
-    counts = np.stack([np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
-                      ).astype(np.int64)
+    counts = unpack_counts(table["counts"].to_pylist())
     sizes, answering = counts.sum(1), np.flatnonzero(answers)
     tree, left, right = CountTree(counts[answering]), [np.empty(0, np.int64)], []
     for k in np.flatnonzero(asks):
@@ -262,8 +271,9 @@ def _bounded(pairs: DataFrame, points: DataFrame) -> DataFrame:
     """Pairs whose summed smaller counts allow the share."""
     @F.arrow_udf(BooleanType())
     def allowed(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
-                for x in (left, right))
+        if not len(left):
+            return pa.array([], pa.bool_())
+        a, b = unpack_counts(left.to_pylist()), unpack_counts(right.to_pylist())
         return pa.array(_share_reached(np.minimum(a, b).sum(1), a.sum(1) + b.sum(1)))
 
     return (pairs.join(points.toDF("a", "left"), "a").join(points.toDF("b", "right"), "b")

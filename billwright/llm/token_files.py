@@ -70,9 +70,12 @@ def _encode_with(definition: Broadcast, end_id: int) -> Callable:
         part, before, known = TaskContext.get().partitionId(), 0, encoder(definition.value)
         docs = ((doc_id.as_py(), np.frombuffer(known.encode(text.as_py() or "") + end, "<u4"))
                 for batch in batches for doc_id, text in zip(*batch.columns, strict=True))
-        for group in _grouped(docs, SEGMENT_IDS):
-            yield _segment(group, before, part)
-            before += sum(len(ids) for _, ids in group)
+        try:
+            for group in _grouped(docs, SEGMENT_IDS):
+                yield _segment(group, before, part)
+                before += sum(len(ids) for _, ids in group)
+        finally:
+            known.forget()
 
     return encode
 

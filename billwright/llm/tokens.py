@@ -1,8 +1,9 @@
 """Encoding whole texts with a public tokenizer inside Spark tasks.
 
 Most of a tokenizer's time goes into words it has met before. Where its tokens
-never cross white space, each word is encoded once per worker and looked up from
-then on; the memory for this is bounded. Other tokenizers encode text by text.
+never cross white space, each word is encoded once per task and looked up from
+then on; the memory for this is bounded, and free again when the task ends, since
+Spark keeps idle workers. Other tokenizers encode text by text.
 The tokenizer's file is read on the driver and sent along, so executors need no
 copy of it.
 """
@@ -11,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +25,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-MEMO_WORDS = 160_000
+MEMO_WORDS = 300_000
 ID_BYTES = 4
+_PACKS_IDS = array("I").itemsize == ID_BYTES and sys.byteorder == "little"
 # Characters whose lower case and letter class no Unicode version or context changes.
 _LATIN_END = "\u0180"
 _LATIN_MAX = ord(_LATIN_END)
@@ -40,10 +44,9 @@ def default_tokenizer() -> str:
 
 def pack_ids(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    packed = array("I", ids)
-    if packed.itemsize != ID_BYTES or array("H", [1]).tobytes() != b"\x01\x00":
+    if not _PACKS_IDS:
         raise RuntimeError("a little-endian machine with 32-bit integers is needed")
-    return packed.tobytes()
+    return array("I", ids).tobytes()
 
 
 class _Memo(dict):
@@ -62,6 +65,10 @@ class _Memo(dict):
         self[key] = value
         return value
 
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
 
 def _byte_letters(split) -> dict[int, str]:
     """How a byte-level tokenizer writes each byte, asked of the tokenizer itself."""
@@ -108,13 +115,18 @@ class TextEncoder:
         self.word_spans = _Memo(lambda w: pack_ids(
             [edge for span in self._offsets(w) for edge in span]))
 
+    def forget(self) -> None:
+        """Free the memory that known words take."""
+        for memo in (self.pieces, self.words, self.word_spans):
+            memo.forget()
+
     def _as_bytes(self, piece: str) -> str:
         return piece if piece.isascii() else piece.encode().decode("latin-1").translate(
             self.letters)
 
     def _encode_word(self, word: str) -> bytes:
         pieces = self.pieces
-        if self.find and max(word) < _LATIN_END and word.isprintable():
+        if self.find and (word.isascii() or max(word) < _LATIN_END) and word.isprintable():
             return b"".join([pieces[self._as_bytes(p)] for p in self.find(word.lower())])
         return b"".join([pieces[p] for p, _ in self.split(self.normalize(word))])
 
@@ -152,7 +164,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TextEncoder:
-    """The encoder of this worker process, kept between tasks."""
+    """The encoder of this worker process, kept between tasks without its known words."""
     return TextEncoder(definition)
 
 
@@ -172,8 +184,12 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str | None = No
     end = b"" if end_id is None else pack_ids([end_id])
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = encoder(definition.value)
-        return pa.array([known.encode(t.as_py() or "") + end for t in texts], pa.binary())
+        try:
+            for texts in batches:
+                yield pa.array([known.encode(t.as_py() or "") + end for t in texts], pa.binary())
+        finally:
+            known.forget()
 
     return encode(text)
