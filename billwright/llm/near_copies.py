@@ -172,7 +172,7 @@ def _block_entries(common: np.ndarray) -> Callable:
         seen: set[int] = set()  # copies within a task need no second entry
         for batch in batches:
             for run in runs(batch.column(0)):
-                found, ids, early = [np.empty(0, np.uint64)], [], []
+                found, ids, early, sizes = [np.empty(0, np.uint64)], [], [], []
                 for shingles in shingle_sets(run):
                     name = set_id(shingles)
                     if name is not None and name not in seen:
@@ -180,30 +180,37 @@ def _block_entries(common: np.ndarray) -> Callable:
                         found.append(first_shingles(shingles, ascending, order))
                         ids.append(np.full(len(found[-1]), name))
                         early.append(np.arange(len(found[-1])) < early_shingles(len(shingles)))
+                        sizes.append(np.full(len(found[-1]), len(shingles)))
                 yield pa.RecordBatch.from_pydict({
                     "shingle": np.concatenate(found).view(np.int64),
                     "set_id": np.concatenate(ids or [np.empty(0, np.int64)]),
-                    "early": np.concatenate(early or [np.empty(0, bool)]).astype(np.int64)})
+                    "early": np.concatenate(early or [np.empty(0, bool)]).astype(np.int64),
+                    "size": np.concatenate(sizes or [np.empty(0, np.int64)])})
 
     return entries
 
 
+_ENTRY_DDL = "shingle long, set_id long, early long, size long"
+_BLOCK_DDL = _ENTRY_DDL + ", first long, first_size long"
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From entries in order, those whose shingle has several sets, with the least of them."""
-    shingle = first = last = first_early = None
+    shingle = first = last = None
     for batch in batches:
         found = []
-        for own, name, early in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True):
+        for own, *entry in zip(*(c.to_numpy().tolist() for c in batch.columns), strict=True):
             if own != shingle:
-                shingle, first, last, first_early = own, name, name, early
-            elif name != last:
-                if last == first:
-                    found.append((own, first, first_early, first))
-                found.append((own, name, early, first))
-                last = name
-        columns = np.array(found, np.int64).reshape(-1, 4).T
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
-                                         ["shingle", "set_id", "early", "first"])
+                shingle, first, last = own, entry, entry[0]
+            elif entry[0] != last:
+                if last == first[0]:
+                    found.append((own, *first, first[0], first[2]))
+                found.append((own, *entry, first[0], first[2]))
+                last = entry[0]
+        columns = np.array(found, np.int64).reshape(-1, 6).T
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in columns],
+            ["shingle", "set_id", "early", "size", "first", "first_size"])
 
 
 class CountTree:
@@ -342,12 +349,13 @@ def near_copy_links(texts: DataFrame, points: DataFrame) -> DataFrame:
     the last for a text that has it.
     """
     common = common_shingles(texts.select("text"))
-    entries = texts.select("text").mapInArrow(_block_entries(common),
-                                              "shingle long, set_id long, early long")
+    entries = texts.select("text").mapInArrow(_block_entries(common), _ENTRY_DDL)
     blocks = written(entries.repartition("shingle").sortWithinPartitions("shingle", "set_id")
-                     .mapInArrow(_shared, "shingle long, set_id long, early long, first long"))
-    stars = _ordered(blocks.where("set_id != first").select(F.col("first").alias("a"),
-                                                            F.col("set_id").alias("b")))
+                     .mapInArrow(_shared, _BLOCK_DDL))
+    # No overlap exceeds the smaller set, so most pairs go by their sizes alone.
+    stars = _ordered(blocks.where((F.col("set_id") != F.col("first")) & _share_reached(
+        F.least("size", "first_size"), F.col("size") + F.col("first_size"))).select(
+        F.col("first").alias("a"), F.col("set_id").alias("b")))
     counts = points.drop("text_hash")
     links = written(_verified(_bounded(stars, counts), texts, points))
     rest = _ordered(_left_pairs(blocks, counts, components(links)))

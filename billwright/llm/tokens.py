@@ -2,7 +2,7 @@
 
 Most of a tokenizer's time goes into words it has met before. Where its tokens
 never cross white space, each word is encoded once per task and looked up from
-then on; the memory for this is bounded, and free again when the task ends, since
+then on; the memory for this is bounded, and mostly freed when the task ends, since
 Spark keeps idle workers. Other tokenizers encode text by text.
 The tokenizer's file is read on the driver and sent along, so executors need no
 copy of it.
@@ -16,6 +16,7 @@ import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 MEMO_WORDS = 300_000
+KEPT_WORDS = 80_000
 ID_BYTES = 4
 _PACKS_IDS = array("I").itemsize == ID_BYTES and sys.byteorder == "little"
 # Characters whose lower case and letter class no Unicode version or context changes.
@@ -66,8 +68,11 @@ class _Memo(dict):
         return value
 
     def forget(self) -> None:
+        """Keep only the words met first, which are the most common ones."""
+        first = dict(islice((self.older or self).items(), KEPT_WORDS))
         self.older = {}
         self.clear()
+        self.update(first)
 
 
 def _byte_letters(split) -> dict[int, str]:
@@ -116,7 +121,7 @@ class TextEncoder:
             [edge for span in self._offsets(w) for edge in span]))
 
     def forget(self) -> None:
-        """Free the memory that known words take."""
+        """Free most of the memory that known words take."""
         for memo in (self.pieces, self.words, self.word_spans):
             memo.forget()
 
@@ -164,7 +169,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TextEncoder:
-    """The encoder of this worker process, kept between tasks without its known words."""
+    """The encoder of this worker process, kept between tasks."""
     return TextEncoder(definition)
 
 
