@@ -15,7 +15,8 @@
    of the smaller coordinates of two points bounds their overlap, and of a point and the
    upper corner of a node that with all points below. So far pairs go by whole nodes. A
    large block is cut into chunks, and each task searches one chunk for another's points.
-6. Pairs that survive the bound are verified on their whole sets.
+6. Pairs that survive the bound meet a closer one with finer groups, and what is left is
+   verified on the whole sets.
 
 Pairs within a component are never listed, so a large group of copies costs no more
 than its members.
@@ -122,6 +123,22 @@ def _near(left: pa.Array, right: pa.Array) -> pa.Array:
                                   for a, b in zip(left, right, strict=True))], pa.bool_())
 
 
+@F.arrow_udf(BinaryType())
+def _fine_groups(sets: pa.Array) -> pa.Array:
+    """Each shingle's group among 65536, in two bytes."""
+    return pa.array([(s.values.to_numpy().view(np.uint64) >> np.uint64(48)).astype("<u2").tobytes()
+                     for s in sets], pa.binary())
+
+
+@F.arrow_udf(BooleanType())
+def _may_be_near(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether enough shingles of both sets have a group that the other set has too."""
+    rows = ((np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2"))
+            for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True))
+    return pa.array([bool(_share_reached(min(np.isin(a, b).sum(), np.isin(b, a).sum()),
+                                         len(a) + len(b))) for a, b in rows], pa.bool_())
+
+
 def _often_in_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for run in runs(batch.column(0)):
@@ -270,7 +287,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, points: DataFrame) -> DataFram
     sets = written(texts.withColumn("text_hash", F.xxhash64("text"))
                    .join(holders, "text_hash", "left_semi").dropDuplicates(["text_hash"])
                    .select(_named_set("text").alias("s")).select("s.*"))
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    # Fine groups take a quarter of the sets' size, and few pairs that they let pass aren't near.
+    fine = sets.select("set_id", _fine_groups("shingles"))
+    likely = written(pairs.join(fine.toDF("a", "left"), "a").join(fine.toDF("b", "right"), "b")
+                     .where(_may_be_near("left", "right")).select("a", "b"))
+    return (likely.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .where(_near("left", "right")).select("a", "b"))
 
 

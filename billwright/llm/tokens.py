@@ -97,7 +97,7 @@ class TextEncoder:
             piece for piece, _ in self.split("a b\nc")] == ["a", "b", "c"]
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         pattern = (steps[0].get("pattern") or {}).get("Regex")
-        self.find, self.letters = None, {}
+        self.find, self.letters, self.keeps_letters = None, {}, False
         if self.by_word and pattern and [s.get("type") for s in steps] == ["Split", "ByteLevel"]:
             self.letters = _byte_letters(ByteLevel(False, use_regex=False).pre_tokenize_str)
             find = regex.compile(pattern).findall
@@ -106,6 +106,8 @@ class TextEncoder:
                     self._as_bytes(p) for p in find(_LATIN.lower())] == [
                     p for p, _ in self.split(_LATIN.lower())]:
                 self.find = find
+                letters = "".join(filter(str.isalpha, _LATIN.lower()))
+                self.keeps_letters = find(letters) == [letters]
         # Bytes of each token, and the characters that the tokenizer's normal form keeps as long.
         vocabulary = self.tokenizer.get_vocab()
         ending = (spec.get("model") or {}).get("end_of_word_suffix") or ""
@@ -132,7 +134,10 @@ class TextEncoder:
     def _encode_word(self, word: str) -> bytes:
         pieces = self.pieces
         if self.find and (word.isascii() or max(word) < _LATIN_END) and word.isprintable():
-            return b"".join([pieces[self._as_bytes(p)] for p in self.find(word.lower())])
+            word = word.lower()
+            if self.keeps_letters and word.isalpha():
+                return pieces[self._as_bytes(word)]
+            return b"".join([pieces[self._as_bytes(p)] for p in self.find(word)])
         return b"".join([pieces[p] for p, _ in self.split(self.normalize(word))])
 
     def _encode_whole(self, text: str) -> bytes:
