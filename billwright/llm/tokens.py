@@ -126,6 +126,7 @@ class TextEncoder:
         """Free most of the memory that known words take."""
         for memo in (self.pieces, self.words, self.word_spans):
             memo.forget()
+        pa.default_memory_pool().release_unused()
 
     def _as_bytes(self, piece: str) -> str:
         return piece if piece.isascii() else piece.encode().decode("latin-1").translate(

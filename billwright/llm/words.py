@@ -118,3 +118,5 @@ def runs(texts: pa.Array) -> Iterator[Run]:
         last = min(max(last, first + 1), len(texts))
         yield Run(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
         first = last
+    # Arrow would keep the memory of earlier columns in each of the workers that Spark leaves idle.
+    pa.default_memory_pool().release_unused()
