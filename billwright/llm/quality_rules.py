@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs are held to a limit on false rejections.
 
 Fixed rules drop texts that are very short or that mostly repeat themselves. Beyond
-them each measure of a text gets a cutoff from labelled documents. For every length class and measure, cutoffs are
-tried from the mildest to the strictest. An exact binomial bound must show that at
-most a small share of good documents lies above; the first cutoff that fails ends
-the row, so the bound needs correcting only for the number of rows. Of the cutoffs
-that passed, the one that best tells bad from good is used; a measure without one
-rejects nothing.
+them each measure of a text gets a cutoff from labelled documents. One part of these
+proposes, for every length class, sets of cutoffs from the mildest to the strictest:
+each set is the best where rejecting a good document weighs as much as missing a
+certain number of bad ones. On the other part an exact binomial bound must show that
+a set, all its measures together, rejects at most a small share of the good
+documents of the class. The first set that fails ends the row, so the bound needs
+correcting only for the number of classes. The last set that passed is used; a class
+without one rejects nothing.
 """
 
 from __future__ import annotations
@@ -21,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from billwright.llm.words import Run, runs
+from billwright.sources.scratch import written
 
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 REPEAT_WINDOW = 3
 LENGTH_CLASSES = (100, 300, 1000)  # smallest number of words of each class
 CUTOFF_STEPS = 100
+PROPOSING_SHARE = 4  # one labelled document in so many proposes cutoffs, the others test them
 
 _FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
            "n_upper", "n_marks")
@@ -106,22 +110,25 @@ def binomial_tail(found: int, n: int, rate: float) -> float:
 
 @dataclass(frozen=True)
 class RiskLimit:
-    """At most ``rate`` of good documents may be rejected by a rule, but for ``error``.
+    """In each length class at most ``rate`` of good documents may be rejected, but for ``error``.
 
-    ``error`` is the probability that any cutoff of any length class and measure breaks the limit.
-    Within the limit, rejecting a good document weighs as much as missing ``price`` bad ones.
+    ``error`` is the probability that any class breaks the limit. ``prices`` says how many missed
+    bad documents one rejected good document outweighs, from the mildest set of cutoffs to the
+    strictest.
     """
 
     rate: float = 0.01
     error: float = 0.05
-    price: int = 20
+    prices: tuple[int, ...] = (640, 320, 160, 80, 40, 20)
 
 
-def safe_cutoffs(labelled: DataFrame, limit: RiskLimit) -> list[tuple[int, str, float]]:
-    """(length class, measure, cutoff): scores above the cutoff are rejected.
+Cutoffs = dict[str, float]
 
-    Takes rows with the measures and ``good``. Only counts of a fixed number of cells reach the
-    driver, whatever the number of documents.
+
+def propose_cutoffs(labelled: DataFrame, limit: RiskLimit) -> dict[int, list[Cutoffs]]:
+    """For each length class a set of cutoffs by price; a measure that gains nothing has none.
+
+    Only counts of a fixed number of cells reach the driver, whatever the number of documents.
     """
     scores = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.ceil(s * CUTOFF_STEPS)
                                           .cast("int").alias("step"))
@@ -134,19 +141,44 @@ def safe_cutoffs(labelled: DataFrame, limit: RiskLimit) -> list[tuple[int, str,
     for c in cells:
         table = counts.setdefault((c["stratum"], c["rule"]), np.zeros((CUTOFF_STEPS + 1, 2), int))
         table[c["step"]] += (c["good"], c["bad"])
-    rows = (len(LENGTH_CLASSES) + 1) * len(rule_scores())
-    chosen = []
+    proposed = {stratum: [{} for _ in limit.prices] for stratum, _ in sorted(counts)}
     for (stratum, rule), table in sorted(counts.items()):
         above = table.sum(0) - np.cumsum(table, 0)  # rejected at each cutoff: good, bad
-        good, best, gain = int(table[:, 0].sum()), None, 0
-        for step in reversed(range(CUTOFF_STEPS)):
-            if binomial_tail(int(above[step, 0]), good, limit.rate) > limit.error / rows:
+        for cutoffs, price in zip(proposed[stratum], limit.prices, strict=True):
+            worth = above[:, 1] - price * above[:, 0]
+            if worth.max() > 0:
+                cutoffs[rule] = int(np.flatnonzero(worth == worth.max())[-1]) / CUTOFF_STEPS
+    return proposed
+
+
+def _rejects(stratum: int, cutoffs: Cutoffs) -> Column:
+    scores, above = rule_scores(), F.lit(False)
+    for rule, cutoff in cutoffs.items():
+        above |= scores[rule] > cutoff
+    return (length_class() == stratum) & above
+
+
+def safe_cutoffs(labelled: DataFrame, limit: RiskLimit) -> dict[int, Cutoffs]:
+    """The strictest set of cutoffs of each length class that keeps the limit.
+
+    Takes rows with ``doc_id``, the measures and ``good``. A score above its cutoff rejects.
+    """
+    proposes = F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSING_SHARE)) == 0
+    proposed = propose_cutoffs(labelled.where(proposes), limit)
+    if not proposed:
+        return {}
+    tests = [F.count_if(_rejects(stratum, cutoffs)).alias(f"{stratum}_{k}")
+             for stratum, sets in proposed.items() for k, cutoffs in enumerate(sets)]
+    good = {r["stratum"]: r for r in labelled.where(~proposes & F.col("good")).groupBy(
+        length_class().alias("stratum")).agg(F.count(F.lit(1)).alias("n"), *tests).collect()}
+    chosen: dict[int, Cutoffs] = {}
+    for stratum, sets in proposed.items():
+        for k, cutoffs in enumerate(sets if stratum in good else []):
+            found = good[stratum]
+            if binomial_tail(found[f"{stratum}_{k}"], found["n"], limit.rate) > limit.error / (
+                    len(LENGTH_CLASSES) + 1):
                 break
-            worth = above[step, 1] - limit.price * above[step, 0]
-            if worth > gain:
-                best, gain = step / CUTOFF_STEPS, worth
-        if best is not None:
-            chosen.append((stratum, rule, best))
+            chosen[stratum] = cutoffs
     return chosen
 
 
@@ -155,19 +187,22 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: RiskLimit = R
     """Every row with its counts, whether it fails a fixed rule, and whether it is kept.
 
     ``labels`` holds ``doc_id`` and ``quality`` (1 good, 0 bad); rows with a null in either are
-    ignored, and without labels only the fixed rules reject. Null texts count as empty.
+    ignored, and without labels only the fixed rules reject. Null texts count as empty. Rows that
+    repeat an id are judged each by its own text; an empty table gives no rows.
     """
-    measured = docs.select(F.col(id_column).alias("doc_id"),
-                           text_measures(F.col(text_column)).alias("m")).select("doc_id", "m.*")
+    def measures_of(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("m", text_measures("text")).select("*", "m.*").drop("m", "text")
+
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     judged = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") > 0).alias("good"))
     failed = ((F.col("n_words") < FEWEST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    cutoffs = safe_cutoffs(measured.where(~failed).join(judged, "doc_id"), limit)
-    scores = rule_scores()
-    rejected = sum(((length_class() == stratum) & (scores[rule] > cutoff)).cast("int")
-                   for stratum, rule, cutoff in cutoffs) if cutoffs else F.lit(0)
-    return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (rejected == 0))
+    labelled = written(measures_of(texts.join(judged, "doc_id")).where(~failed))
+    rejected = F.lit(False)
+    for stratum, cutoffs in safe_cutoffs(labelled, limit).items():
+        rejected |= _rejects(stratum, cutoffs)
+    return (measures_of(texts).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept"))

@@ -3,8 +3,9 @@
 Patterns for assignments, access keys and long hex strings give the base findings.
 Other long strings that mix letters and digits are candidates. For every value the
 corpus is asked how many repositories and how many owners hold it: a value that
-many owners share is an example from some documentation, one that a few
-repositories of one owner hold looks live. Live candidates become findings too.
+many owners share, or that one owner copied into many repositories, is an example
+from some documentation or template; one that a few repositories hold looks live.
+Live candidates become findings too.
 All of it runs as built-in column functions.
 """
 
@@ -26,6 +27,7 @@ CANDIDATE = "opaque"
 CANDIDATE_PATTERN = r"[A-Za-z0-9+/_=-]{20,}"
 FEWEST_DIGITS = FEWEST_LETTERS = 4
 MOST_OWNERS = 2
+MOST_REPOSITORIES = 20
 _ORDER = [*KINDS, CANDIDATE]
 _SPAN = "array<struct<start: int, rank: int, end: int, value: string>>"
 
@@ -100,13 +102,15 @@ def value_owners(found: DataFrame) -> DataFrame:
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  owner_column: str = "source", repository_column: str = "doc_id",
-                 most_owners: int = MOST_OWNERS) -> DataFrame:
+                 most_owners: int = MOST_OWNERS,
+                 most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """Each row's base findings, and all findings with the owners of their values.
 
     ``base`` and ``spans`` are arrays of (start, rank of the kind, end, hash of the value), in
     characters with the end exclusive; ``n_shared`` counts the findings whose value more than
-    ``most_owners`` owners hold. Null texts count as empty, a null owner as one owner. Rows that
-    repeat id and text are judged alike and all returned.
+    ``most_owners`` owners or ``most_repositories`` repositories hold. Null texts count as empty,
+    a null owner as one owner. Rows that repeat id and text are judged alike and all returned; an
+    empty table gives no rows.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     base = F.concat(*[_spans(text, kind, *rule) for kind, rule in KINDS.items()])
@@ -117,15 +121,16 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     _candidates(F.col("text"), F.col("base")).alias("more")))
     found = written(rows.withColumn("spans", F.concat("base", "more")).drop("more"))
     some = found.where(F.size("spans") > 0)
+    is_copied = (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories)
+    # Each value has one row on the other side, so adaptive execution may split a very common one.
     judged = (some.select("doc_id", "text_hash", "spans").distinct()
               .select("doc_id", "text_hash", F.explode("spans").alias("span"))
               .withColumn("value", F.col("span.value"))
               .join(value_owners(some), "value")
-              .where((F.col("span.rank") < _ORDER.index(CANDIDATE))
-                     | (F.col("owners") <= most_owners))
+              .where((F.col("span.rank") < _ORDER.index(CANDIDATE)) | ~is_copied)
               .groupBy("doc_id", "text_hash")
               .agg(F.collect_list("span").alias("judged"),
-                   F.count_if(F.col("owners") > most_owners).alias("n_shared"))
+                   F.count_if(is_copied).alias("n_shared"))
               .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
     return (found.drop("spans")
             .join(judged, F.col("doc_id").eqNullSafe(F.col("id"))

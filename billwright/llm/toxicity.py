@@ -1,18 +1,18 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled texts that are held out from scoring errors serve as examples. Words whose
-use differs clearly between toxic and other examples are the terms of a TF-IDF
-space, with frequencies counted over the whole corpus. A text's most similar
-examples by cosine vote, each by its similarity, and a second labelled sample turns
-the vote into a probability. The examples lie in an inverted index in blocks: a
-term's largest weight within a block bounds what the block can reach, so blocks that
-cannot hold a near example are left out, and the nearest ones found are exact.
+Labelled texts that are held out from scoring errors serve as examples. Their words,
+all of them, are the terms of a TF-IDF space with frequencies counted over the whole
+corpus; the more clearly a word's use differs between toxic and other examples, the
+more it weighs. A text's most similar examples by cosine vote, each by its
+similarity, and a second labelled sample turns the vote into a probability. The
+examples lie in an inverted index in blocks: a term's largest weight within a block
+bounds what the block can reach, so blocks that cannot hold a near example are left
+out, and the nearest ones found are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ from billwright.llm.words import Run, runs
 
 EXAMPLES_PER_LABEL = 2048
 CALIBRATION_ROWS = 8192
-MOST_TERMS = 1024
-CLEAR_DIFFERENCE = 30.0  # of a chi-squared statistic with one degree of freedom
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
+TEXTS_AT_ONCE = 256
 VOTE_BINS = 20
 
 _BETWEEN_WORDS = np.ones(256, bool)
@@ -51,100 +51,126 @@ def _known(run: Run, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return pairs // len(terms), pairs % len(terms), counts
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _word_list(texts: pa.Array) -> pa.Array:
-    rows: list[np.ndarray] = []
+@F.arrow_udf(StructType([StructField("words", ArrayType(LongType())),
+                         StructField("counts", ArrayType(LongType()))]))
+def _word_counts(texts: pa.Array) -> pa.Array:
+    words, counts = [], []
     for run in runs(texts):
         hashes, of = _words(run)
-        cuts = np.searchsorted(of, np.arange(1, run.n))
-        rows += [np.unique(h).view(np.int64) for h in np.split(hashes, cuts)]
-    return pa.array(rows, pa.list_(pa.int64()))
-
-
-def telling_terms(words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
-    """Ascending hashes of the words whose share of toxic examples stands out most clearly."""
-    if not words:
-        return np.empty(0, np.uint64)
-    all_words = np.concatenate(words).view(np.uint64)
-    label = np.repeat(toxic, [len(w) for w in words])
-    terms, number = np.unique(all_words, return_inverse=True)
-    n, bad = np.bincount(number), np.bincount(number, label)
-    total, rate = len(words), toxic.mean()
+        for one in np.split(hashes, np.searchsorted(of, np.arange(1, run.n))):
+            found, n = np.unique(one, return_counts=True)
+            words.append(found.view(np.int64))
+            counts.append(n)
+    kind = pa.list_(pa.int64())
+    return pa.StructArray.from_arrays([pa.array(words, kind), pa.array(counts, kind)],
+                                      ["words", "counts"])
+
+
+def clearness(term: np.ndarray, toxic: np.ndarray, rate: float, total: int) -> np.ndarray:
+    """How clearly each term's toxic share differs from ``rate``, at least 1.
+
+    Takes the term and label of each (example, term) pair. It is the root of the chi-squared
+    statistic, so a word that no more toxic examples hold than chance explains weighs about 1.
+    """
+    n, bad = np.bincount(term), np.bincount(term, toxic)
     with np.errstate(divide="ignore", invalid="ignore"):
-        clear = (bad - n * rate) ** 2 * total / (n * (total - n) * rate * (1 - rate))
-    best = np.argsort(-np.nan_to_num(clear), kind="stable")[:MOST_TERMS]
-    return np.sort(terms[best[np.nan_to_num(clear)[best] >= CLEAR_DIFFERENCE]])
+        chi = (bad - n * rate) ** 2 * total / (n * (total - n) * rate * (1 - rate))
+    return np.sqrt(np.maximum(np.nan_to_num(chi, posinf=0.0), 1.0))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges one after another, and the range that each comes from."""
+    sizes = ends - starts
+    of = np.repeat(np.arange(len(starts)), sizes)
+    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
 
 
-@dataclass
 class ExampleIndex:
-    """Examples as unit TF-IDF vectors in blocks, with each term's largest weight by block."""
-
-    terms: np.ndarray
-    idf: np.ndarray
-    weights: np.ndarray  # term, block, example
-    toxic: np.ndarray
-    doc_ids: np.ndarray
-
-    def __post_init__(self):
-        self.block_max = self.weights.max(2)
-
-    @classmethod
-    def of(cls, terms: np.ndarray, idf: np.ndarray, examples: list[tuple[int, str, bool]]
-           ) -> ExampleIndex:
-        """Index whole texts given as (doc_id, text, toxic); like ones become neighbours."""
-        size = -(-max(len(examples), 1) // BLOCK) * BLOCK
-        dense, at = np.zeros((len(terms), size), np.float32), 0
-        for run in runs(pa.array([t for _, t, _ in examples], pa.string())):
-            text, term, weight = unit_vectors(run, terms, idf)
-            dense[term, text + at] = weight
-            at += run.n
-        order = np.lexsort((dense.max(0), dense.argmax(0))) if len(terms) else np.arange(size)
-        ids, toxic = np.full(size, -1, np.int64), np.zeros(size, np.float32)
-        ids[:len(examples)] = [i if i is not None else -1 for i, _, _ in examples]
-        toxic[:len(examples)] = [t for _, _, t in examples]
-        return cls(terms, idf, dense[:, order].reshape(len(terms), size // BLOCK, BLOCK), toxic[order],
-                   ids[order])
+    """Examples as unit vectors: for each term its blocks, for each of these its examples.
+
+    ``example``, ``term`` and ``count`` are parallel, one entry for each term of each example;
+    ``factors`` are the terms' weights.
+    """
+
+    def __init__(self, terms: np.ndarray, factors: np.ndarray, example: np.ndarray,
+                 term: np.ndarray, count: np.ndarray, toxic: np.ndarray, doc_ids: np.ndarray):
+        self.terms, self.factors = terms, factors
+        weight = _unit(example, count, factors[term], len(toxic))
+        # Examples with the same strongest term become neighbours, which keeps bounds tight.
+        strongest = np.full(len(toxic), -1)
+        by_weight = np.argsort(weight, kind="stable")
+        strongest[example[by_weight]] = term[by_weight]
+        order = np.argsort(strongest, kind="stable")
+        self.toxic, self.doc_ids = toxic[order], doc_ids[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        example = place[example]
+        by_term = np.lexsort((example, term))
+        self.example, self.weight = example[by_term].astype(np.int32), weight[by_term]
+        self.n_blocks = -(-len(toxic) // BLOCK)
+        cell = term[by_term] * self.n_blocks + self.example // BLOCK
+        first = np.flatnonzero(np.append(True, np.diff(cell) > 0)[:len(cell)])
+        self.cell_start = np.append(first, len(cell))
+        self.cell_block = (cell[first] % max(self.n_blocks, 1)).astype(np.int32)
+        self.cell_max = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.term_start = np.searchsorted(cell[first], np.arange(len(terms) + 1) * self.n_blocks)
 
     def nearest(self, run: Run) -> tuple[np.ndarray, np.ndarray]:
         """The most similar examples of each text and their cosines, best first."""
         like = np.zeros((run.n, NEIGHBOURS), np.float32)
         found = np.zeros((run.n, NEIGHBOURS), np.int64)
-        text, term, weight = unit_vectors(run, self.terms, self.idf)
-        if not len(text):
-            return found, like
-        some, first = np.unique(text, return_index=True)
-        bound = np.add.reduceat(self.block_max[term] * weight[:, None], first)
-        order = np.argsort(-bound, axis=1)
-        row = np.repeat(np.arange(len(some)), np.diff(np.append(first, len(text))))
-        for rank in range(order.shape[1]):
-            block = order[:, rank]
-            # A block that can't beat the worst of the nearest so far ends a text's search.
-            open_ = bound[np.arange(len(some)), block] > like[some, -1]
-            if not open_.any():
-                break
-            use = open_[row]
-            cut = np.flatnonzero(np.append(True, np.diff(row[use]) > 0))
-            cosine = np.add.reduceat(self.weights[term[use], block[row[use]]]
-                                     * weight[use][:, None], cut)
-            texts = some[open_]
-            number = block[open_][:, None] * BLOCK + np.arange(BLOCK)
-            both = np.concatenate([like[texts], cosine], 1)
-            best = np.argsort(-both, axis=1, kind="stable")[:, :NEIGHBOURS]
-            like[texts] = np.take_along_axis(both, best, 1)
-            found[texts] = np.take_along_axis(np.concatenate([found[texts], number], 1), best, 1)
+        if len(self.terms):
+            text, term, weight = unit_vectors(run, self.terms, self.factors)
+            for begin in range(0, run.n, TEXTS_AT_ONCE):
+                n = min(TEXTS_AT_ONCE, run.n - begin)
+                part = slice(*np.searchsorted(text, [begin, begin + n]))
+                best, cosine = self._nearest(n, text[part] - begin, term[part], weight[part])
+                found[begin:begin + n, :best.shape[1]] = best
+                like[begin:begin + n, :best.shape[1]] = cosine
         return found, like
 
-
-def unit_vectors(run: Run, terms: np.ndarray, idf: np.ndarray
+    def _nearest(self, n: int, text: np.ndarray, term: np.ndarray, weight: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray]:
+        cells, of = _ranges(self.term_start[term], self.term_start[term + 1])
+        where, factor = text[of] * self.n_blocks + self.cell_block[cells], weight[of]
+        bound = np.bincount(where, self.cell_max[cells] * factor, n * self.n_blocks)
+        cosine = np.zeros(n * len(self.toxic))
+
+        def search(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            use = np.flatnonzero(blocks[where])
+            at, cell = _ranges(self.cell_start[cells[use]], self.cell_start[cells[use] + 1])
+            np.add(cosine, np.bincount(text[of[use]][cell] * len(self.toxic) + self.example[at],
+                                       self.weight[at] * factor[use][cell], len(cosine)),
+                   out=cosine)
+            table, k = cosine.reshape(n, -1), min(NEIGHBOURS, len(self.toxic))
+            best = np.argpartition(-table, k - 1, axis=1)[:, :k]
+            values = np.take_along_axis(table, best, 1)
+            order = np.argsort(-values, axis=1, kind="stable")
+            return np.take_along_axis(best, order, 1), np.take_along_axis(values, order, 1)
+
+        table = bound.reshape(n, -1)
+        some = min(FIRST_BLOCKS, self.n_blocks)
+        first = np.zeros(table.shape, bool)
+        np.put_along_axis(first, np.argpartition(-table, some - 1, axis=1)[:, :some], True, 1)
+        best, values = search(first.ravel())
+        # Only blocks that may beat the worst of the nearest so far are left to search.
+        rest = ~first & (table > (values[:, -1:] if values.shape[1] == NEIGHBOURS else 0))
+        return search(rest.ravel()) if rest.any() else (best, values)
+
+
+def _unit(text: np.ndarray, count: np.ndarray, factor: np.ndarray, n: int) -> np.ndarray:
+    weight = (1 + np.log(count)) * factor
+    return (weight / np.sqrt(np.bincount(text, weight ** 2, n))[text]).astype(np.float32)
+
+
+def unit_vectors(run: Run, terms: np.ndarray, factors: np.ndarray
                  ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, term number and weight of each text's TF-IDF vector of length one."""
-    if not len(terms):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+    """Text number, term number and weight of each text's vector of length one.
+
+    Words that no example has are left out: they would shorten all cosines of a text alike.
+    """
     text, term, count = _known(run, terms)
-    weight = (1 + np.log(count)) * idf[term]
-    length = np.sqrt(np.bincount(text, weight ** 2, run.n))
-    return text, term, (weight / length[text]).astype(np.float32)
+    return text, term, _unit(text, count, factors[term], run.n)
 
 
 _VOTE = StructType([StructField("vote", DoubleType()),
@@ -161,8 +187,9 @@ def _vote(docs: DataFrame, index: ExampleIndex, text: Column) -> Column:
         for run in runs(texts):
             found, like = known.nearest(run)
             total = like.sum(1)
-            votes.append(np.where(total > 0, (like * known.toxic[found]).sum(1)
-                                  / np.maximum(total, 1e-9), -1.0))
+            toxic = known.toxic[found] if len(known.toxic) else like
+            votes.append(np.where(total > 0, (like * toxic).sum(1) / np.maximum(total, 1e-9),
+                                  -1.0))
             ids += [known.doc_ids[f[c > 0]] for f, c in zip(found, like, strict=True)]
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(votes), pa.float64()), pa.array(ids, pa.list_(pa.int64()))],
@@ -199,8 +226,9 @@ def _count_documents(terms: np.ndarray):
             n += batch.num_rows
             for run in runs(batch.column(0)):
                 total += np.bincount(_known(run, terms)[1], minlength=len(terms))
-        yield pa.RecordBatch.from_pydict({"term": np.arange(len(terms) + 1),
-                                          "n": np.append(total, n)})
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"term": np.append(some, len(terms)),
+                                          "n": np.append(total[some], n)})
 
     return count
 
@@ -215,15 +243,28 @@ def _inverse_frequencies(docs: DataFrame, text_column: str, terms: np.ndarray) -
     return np.log((1 + n[-1]) / (1 + n[:-1])) + 1
 
 
+def _index(docs: DataFrame, text_column: str, examples: pa.Table) -> ExampleIndex:
+    """Examples given as ``doc_id, toxic, words, counts``, weighed by the whole corpus."""
+    toxic = np.array(examples["toxic"].to_pylist(), float)
+    words, counts = (examples[name].combine_chunks() for name in ("words", "counts"))
+    terms, term = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    example = np.repeat(np.arange(len(toxic)), words.value_lengths().to_numpy())
+    factors = _inverse_frequencies(docs, text_column, terms)
+    if len(terms):
+        factors *= clearness(term, toxic[example], toxic.mean(), len(toxic))
+    return ExampleIndex(terms, factors, example, term, counts.flatten().to_numpy(), toxic,
+                        examples["doc_id"].to_numpy())
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Every row's probability of being toxic, with the ids of the examples that say so.
 
     ``labels`` holds ``doc_id`` and ``toxic``; rows with a null in either are ignored, as are the
     labels of the fifth of ids that ``held_out`` marks. Up to EXAMPLES_PER_LABEL texts of either
-    label are examples and up to CALIBRATION_ROWS others calibrate. Texts without a telling word,
-    null and empty ones among them, get the share of toxic ones among such texts. Without labels
-    every score is 0.
+    label are examples and up to CALIBRATION_ROWS others calibrate. Texts without a word of any
+    example, null and empty ones among them, get the share of toxic ones among such texts. Rows
+    that repeat an id are all returned. Without labels every score is 0; an empty table gives none.
     """
     held_out = is_part(id_column, 5, 0)
     known = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()
@@ -238,19 +279,17 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
 
     sides = [known.where(~calibrates & (F.col("toxic") == side)).orderBy("turn")
              .limit(EXAMPLES_PER_LABEL) for side in (True, False)]
-    examples = [(r["doc_id"], r["text"], r["toxic"], np.array(r["words"], np.int64)) for r in
-                texts_of(sides[0].union(sides[1])).select(
-                    "doc_id", "text", "toxic", _word_list("text").alias("words")).collect()]
-    terms = telling_terms([e[3] for e in examples], np.array([e[2] for e in examples], float))
-    index = ExampleIndex.of(terms, _inverse_frequencies(docs, text_column, terms),
-                            [e[:3] for e in examples])
+    examples = (texts_of(sides[0].union(sides[1]))
+                .select("doc_id", "toxic", _word_counts("text").alias("w"))
+                .select("doc_id", "toxic", "w.*").toArrow())
+    index = _index(docs, text_column, examples)
     votes = texts_of(known.where(calibrates).orderBy("turn").limit(CALIBRATION_ROWS))
     counts = np.zeros((VOTE_BINS + 1, 2))
     for r in (votes.select("toxic", _vote(docs, index, F.col("text")).alias("v"))
               .groupBy(_vote_bin(F.col("v.vote")).alias("bin"))
               .agg(F.count(F.lit(1)).alias("n"), F.count_if("toxic").alias("bad")).collect()):
         counts[r["bin"]] = r["n"], r["bad"]
-    chances = F.array(*map(F.lit, calibrate(counts).tolist())) if examples else F.array(
+    chances = F.array(*map(F.lit, calibrate(counts).tolist())) if len(examples) else F.array(
         *[F.lit(0.0)] * (VOTE_BINS + 1))
     return (docs.select(F.col(id_column).alias("doc_id"), held_out.alias("held_out"),
                         _vote(docs, index, F.col(text_column)).alias("v"))

@@ -256,6 +256,18 @@ def test_secrets_of_one_owner_are_added(spark):
     assert got == {**{k: (0, "") for k in (0, 1, 2, 3, 10)}, 9: (1, "opaque:4:26,assign:31:48")}
 
 
+def test_a_value_copied_into_many_repositories_is_no_secret(spark, empty):
+    # Invented credentials: one that an owner has in 30 repositories, one that is in 3 of them.
+    rows = [(k, "use Ab12Cd34Ef56Gh78Ij90Kl" + " or Zx98Yw76Vu54Ts32Rq10Po" * (k < 3), "a", "x")
+            for k in range(30)]
+    table = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string, "
+                                                   "spans string")
+    found = secret_spans.secret_report(secret_spans.find_secrets(table))
+    want = [(k, "opaque:30:52", 1) if k < 3 else (k, "", 0) for k in [*range(30), 0]]
+    assert [r[:2] for r in listed(found, "doc_id", "spans")] == sorted([w[:2] for w in want], key=str)
+    assert secret_spans.secret_report(secret_spans.find_secrets(empty)).count() == 0
+
+
 def test_access_keys_count_from_their_fewest_characters(spark):
     # Invented access keys, each alone in its text.
     rows = [(n, f"key {'AKIA' + 'Q7' * 8:.{n}} end", "a") for n in (15, 16, 19, 20)]
@@ -294,6 +306,22 @@ def test_quality_counts_and_cutoffs(spark, docs, rows):
     assert quality_rules.binomial_tail(1, 2, 0.5) == pytest.approx(0.75)
 
 
+def test_quality_cutoffs_keep_the_limit_for_each_length_class(spark, empty):
+    # Invented texts of 60 and 150 words. Bad ones carry symbols. Of the good ones, no short one
+    # does, but every twentieth long one, which is more than the limit allows.
+    rows = []
+    for k in range(4000):
+        long, bad = k % 2, k % 8 < 2
+        marked = bad or (long and k % 40 == 39)
+        words = [f"w{k:04}x{j}" for j in range(150 if long else 60)]
+        rows.append((k, " ".join(words) + " ###########" * (5 * marked), int(not bad)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    out = {r["doc_id"]: r["kept"] for r in quality_rules.apply_quality_rules(
+        table.select("doc_id", "text"), table.select("doc_id", "quality")).collect()}
+    assert out == {k: bool(k % 2 or good) for k, _, good in rows}
+    assert quality_rules.apply_quality_rules(empty, table.select("doc_id", "quality")).count() == 0
+
+
 def test_languages(spark, docs, empty):
     known = {"aa": "la casa de papel que corre", "bb": "der hund und die katze schlafen"}
     rows = [(k, f"{text} {k}", lang) for k in range(30) for lang, text in known.items()]
@@ -331,19 +359,40 @@ def test_toxicity(spark, empty):
     assert toxicity.score_toxicity(empty, labels).count() == 0
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("n", [9, 300, 700])
+def test_nearest_examples_are_exact(n):
     pick = random.Random(7)
-    texts = [" ".join(pick.choices("abcdefghij", k=8)) for _ in range(300)]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [" ".join(pick.choices(letters, range(1, 27), k=8)) for _ in range(n)] + [""]
     run = next(iter(near_copies.runs(pa.array(texts))))
     terms = np.unique(toxicity._words(run)[0])
-    index = toxicity.ExampleIndex.of(terms, np.ones(len(terms)),
-                                     [(k, t, False) for k, t in enumerate(texts)])
-    _, like = index.nearest(run)
-    text, term, weight = toxicity.unit_vectors(run, terms, np.ones(len(terms)))
-    dense = np.zeros((300, len(terms)))
-    dense[text, term] = weight
-    want = -np.sort(-(dense @ dense.T), axis=1)[:, :toxicity.NEIGHBOURS]
-    assert np.allclose(like, want, atol=1e-5)
+    factors = np.array([pick.random() for _ in terms])
+    index = toxicity.ExampleIndex(terms, factors, *toxicity._known(run, terms), np.zeros(n + 1),
+                                  np.arange(n + 1))
+    found, like = index.nearest(run)
+    dense = np.zeros((n + 1, len(terms)))
+    for k, text in enumerate(texts):
+        for word, count in Counter(text.split()).items():
+            at = np.searchsorted(terms, toxicity._words(next(near_copies.runs(pa.array([word]))))[0])
+            dense[k, at] = (1 + np.log(count)) * factors[at]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
+    cosines = dense @ dense.T
+    want = -np.sort(-cosines, axis=1)[:, :toxicity.NEIGHBOURS]
+    assert np.allclose(like[:, :want.shape[1]], want, atol=1e-5)
+    ids = index.doc_ids[found[:, 0]][:-1]
+    assert np.allclose(cosines[np.arange(n), ids], 1)
+
+
+def test_a_rare_insult_counts(spark):
+    # Invented texts; each made-up insult is in four of them only.
+    pick = random.Random(9)
+    rows = [(k, " ".join(pick.choices(["sun", "rain", "wind", "snow", "hail"], k=9)
+                         + [f"zork{k // 4 % 40}"] * (k % 4 == 0) * 2)) for k in range(1600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k, _ in rows],
+                                   "doc_id long, toxic int")
+    out = toxicity.score_toxicity(table, labels).where("held_out").collect()
+    assert sum(r["predicted"] == int(r["doc_id"] % 4 == 0) for r in out) >= 0.95 * len(out)
 
 
 def test_pipeline_stages_keep_the_columns(spark, docs, empty):
