@@ -7,7 +7,8 @@ more it weighs. A text's most similar examples by cosine vote, each by its
 similarity, and a second labelled sample turns the vote into a probability. The
 examples lie in an inverted index in blocks: a term's largest weight within a block
 bounds what the block can reach, so blocks that cannot hold a near example are left
-out, and the nearest ones found are exact.
+out, and the nearest ones found are exact. Terms that very many examples have are
+multiplied as a dense matrix instead, which is faster and makes the bounds tighter.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 FIRST_BLOCKS = 4
 TEXTS_AT_ONCE = 256
+COMMON_PART = 32  # terms in more than one of so many examples have a dense row
 VOTE_BINS = 20
 
 _BETWEEN_WORDS = np.ones(256, bool)
@@ -105,6 +107,12 @@ class ExampleIndex:
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         example = place[example]
+        often = np.bincount(term, minlength=len(terms)) * COMMON_PART > len(toxic)
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.common = np.zeros((often.sum(), len(toxic)), np.float32)
+        is_common = often[term]
+        self.common[self.row[term[is_common]], example[is_common]] = weight[is_common]
+        example, term, weight = (x[~is_common] for x in (example, term, weight))
         by_term = np.lexsort((example, term))
         self.example, self.weight = example[by_term].astype(np.int32), weight[by_term]
         self.n_blocks = -(-len(toxic) // BLOCK)
@@ -133,28 +141,32 @@ class ExampleIndex:
                  ) -> tuple[np.ndarray, np.ndarray]:
         cells, of = _ranges(self.term_start[term], self.term_start[term + 1])
         where, factor = text[of] * self.n_blocks + self.cell_block[cells], weight[of]
-        bound = np.bincount(where, self.cell_max[cells] * factor, n * self.n_blocks)
-        cosine = np.zeros(n * len(self.toxic))
+        row = self.row[term]
+        common = np.zeros((n, len(self.common)), np.float32)
+        common[text[row >= 0], row[row >= 0]] = weight[row >= 0]
+        table = common @ self.common
+        bound = np.maximum.reduceat(table, np.arange(0, len(self.toxic), BLOCK), axis=1)
+        bound = bound + np.bincount(where, self.cell_max[cells] * factor,
+                                    n * self.n_blocks).reshape(n, -1)
+        cosine = table.reshape(-1)
 
         def search(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             use = np.flatnonzero(blocks[where])
             at, cell = _ranges(self.cell_start[cells[use]], self.cell_start[cells[use] + 1])
-            np.add(cosine, np.bincount(text[of[use]][cell] * len(self.toxic) + self.example[at],
-                                       self.weight[at] * factor[use][cell], len(cosine)),
-                   out=cosine)
-            table, k = cosine.reshape(n, -1), min(NEIGHBOURS, len(self.toxic))
+            np.add.at(cosine, (text[of[use]] * len(self.toxic))[cell] + self.example[at],
+                      self.weight[at] * factor[use][cell])
+            k = min(NEIGHBOURS, len(self.toxic))
             best = np.argpartition(-table, k - 1, axis=1)[:, :k]
             values = np.take_along_axis(table, best, 1)
             order = np.argsort(-values, axis=1, kind="stable")
             return np.take_along_axis(best, order, 1), np.take_along_axis(values, order, 1)
 
-        table = bound.reshape(n, -1)
         some = min(FIRST_BLOCKS, self.n_blocks)
-        first = np.zeros(table.shape, bool)
-        np.put_along_axis(first, np.argpartition(-table, some - 1, axis=1)[:, :some], True, 1)
+        first = np.zeros(bound.shape, bool)
+        np.put_along_axis(first, np.argpartition(-bound, some - 1, axis=1)[:, :some], True, 1)
         best, values = search(first.ravel())
         # Only blocks that may beat the worst of the nearest so far are left to search.
-        rest = ~first & (table > (values[:, -1:] if values.shape[1] == NEIGHBOURS else 0))
+        rest = ~first & (bound > (values[:, -1:] if values.shape[1] == NEIGHBOURS else 0))
         return search(rest.ravel()) if rest.any() else (best, values)
 
 
