@@ -73,9 +73,11 @@ def match_job_numbers(jobs: DataFrame, site_lookup: DataFrame, job_col: str = "j
     lk_bare = lookup_keys.withColumn("_lbare", strip_trailing_t(F.col("lookup_job")))
     by_bare = stripped.join(lk_bare, stripped["_bare"] == lk_bare["_lbare"]) \
         .select("job", "lookup_job", F.lit(3).alias("_rank"))
-    contained = either_contains(keys, "job", lookup_keys, "lookup_job") \
+    equal = exact.unionByName(by_plain).unionByName(by_bare)
+    rest = keys.join(equal.select("job"), "job", "left_anti")
+    contained = either_contains(rest, "job", lookup_keys, "lookup_job") \
         .select("job", "lookup_job", F.lit(4).alias("_rank"))
-    cands = exact.unionByName(by_plain).unionByName(by_bare).unionByName(contained)
+    cands = equal.unionByName(contained)
     best = cands.groupBy("job").agg(F.min(F.struct("_rank", "lookup_job")).alias("b"))
     method = (F.when(F.col("b._rank") == 1, F.lit("EXACT"))
               .when(F.col("b._rank") <= 3, F.lit("STRIP_T"))
@@ -95,7 +97,10 @@ def match_job_number(aus_lines: DataFrame, site_lookup: DataFrame) -> DataFrame:
 
 
 def match_location(bci_lines: DataFrame, site_lookup: DataFrame) -> DataFrame:
-    """Each distinct BCI location matched by building code, numeric location reference, then name."""
+    """Each distinct BCI location matched by building code, numeric location reference, then name.
+
+    References are compared as numbers, so leading zeros don't matter.
+    """
     pairs = bci_lines.select(blank_to_null("location_number").alias("location_number"),
                              blank_to_null("location").alias("location")).distinct()
     lk = site_lookup.select(F.upper(blank_to_null("building_code")).alias("code"),
@@ -119,7 +124,7 @@ def match_location(bci_lines: DataFrame, site_lookup: DataFrame) -> DataFrame:
     out = (pairs.withColumn("_code", F.upper("location_number"))
            .join(codes, F.col("_code") == F.col("code_hit"), "left")
            .join(refs, (F.col("location_number").rlike(r"^\d+$")) &
-                 (F.col("location_number") == F.col("ref_key")), "left")
+                 (F.regexp_replace("location_number", r"^0+(?=\d)", "") == F.col("ref_key")), "left")
            .withColumn("lloc", F.lower("location"))
            .join(name_match, "lloc", "left"))
     method = (F.when(F.col("code_hit").isNotNull(), F.lit("CODE"))
