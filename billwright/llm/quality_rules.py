@@ -190,19 +190,18 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, limit: RiskLimit = R
     ignored, and without labels only the fixed rules reject. Null texts count as empty. Rows that
     repeat an id are judged each by its own text; an empty table gives no rows.
     """
-    def measures_of(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("m", text_measures("text")).select("*", "m.*").drop("m", "text")
-
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    counted = written(texts.select("doc_id", text_measures("text").alias("m"))
+                      .select("doc_id", "m.*"))  # labels meet the counts, so no text is shuffled
     judged = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(
         (F.min("quality") > 0).alias("good"))
     failed = ((F.col("n_words") < FEWEST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-    labelled = written(measures_of(texts.join(judged, "doc_id")).where(~failed))
+    labelled = written(counted.join(judged, "doc_id").where(~failed))
     rejected = F.lit(False)
     for stratum, cutoffs in safe_cutoffs(labelled, limit).items():
         rejected |= _rejects(stratum, cutoffs)
-    return (measures_of(texts).withColumn("base_failed", failed)
+    return (counted.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & ~rejected)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed", "kept"))

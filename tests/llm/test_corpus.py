@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -306,6 +307,21 @@ def test_quality_counts_and_cutoffs(spark, docs, rows):
     assert quality_rules.binomial_tail(1, 2, 0.5) == pytest.approx(0.75)
 
 
+def test_quality_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(k):
+        read.add(1)
+        return f"made up text {k}"
+
+    docs = spark.range(40).select(F.col("id").alias("doc_id"),
+                                  text.asNondeterministic()("id").alias("text"))
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert len(quality_rules.apply_quality_rules(docs, labels).collect()) == 40
+    assert read.value == 40
+
+
 def test_quality_cutoffs_keep_the_limit_for_each_length_class(spark, empty):
     # Invented texts of 60 and 150 words. Bad ones carry symbols. Of the good ones, no short one
     # does, but every twentieth long one, which is more than the limit allows.
