@@ -106,8 +106,8 @@ def run_attribution(spark: SparkSession, tables_dir: str, store: VersionStore,
     """Write the attributed line table and the line count per attribution method."""
     t = Tables(spark, tables_dir)
     attributed = attribution.attribute_invoice_lines(
-        lines.loadable_lines_wide(t.bci_lines, t.aus_lines, t.invoice_feed), t.edi_extract,
-        t.site_lookup).persist()
+        lines.loadable_lines_wide(t.bci_lines, t.aus_lines, t.invoice_feed,
+                                  attribution.LINE_EXTRAS), t.edi_extract, t.site_lookup).persist()
     counts = attribution.method_counts(attributed)
     store.write_version({"lines": attributed, "method_counts": counts}, "attributed_lines",
                         version)

@@ -19,6 +19,7 @@ from billwright.functions.text import blank_to_null, strip_trailing_t
 
 METHODS = ["EDI", "LOCATION", "JOB", "EMID", "AMBIGUOUS", "NOT_FOUND"]
 KEY_COLUMNS = ["invoice_no", "location_code", "job_number"]
+LINE_EXTRAS = ("job_number",)  # what attribution needs of a line beyond the line table's columns
 
 
 def edi_first_rows(edi: DataFrame) -> DataFrame:
