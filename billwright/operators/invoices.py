@@ -4,8 +4,8 @@ EDI, Release and Add-On sheets each carry one row per invoice and week. The
 master keeps one row per invoice: the last value of every column, the
 current and original of each of the three feed dates, and whether the EDI
 submission is still untransmitted. Replaying every feed row at once is a
-single aggregation per invoice over ordered structs, which Spark combines
-map side, so a heavily resent invoice never lands whole in one task.
+single aggregation per invoice over ordered structs. Rows are dealt by invoice
+first, so sorting and both groupings share one shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from billwright.functions.dates import parse_date_text
 from billwright.functions.ids import base_invoice_no, is_revision
 from billwright.functions.text import blank_to_null
 from billwright.operators.ordering import number_rows, top_k
+from billwright.operators.spreading import spread
 
 # Within one feed week, sheets apply in this order.
 FEED_KIND_ORDER = {"Release": 0, "Add-On": 1, "EDI": 2}
@@ -150,7 +151,7 @@ def replay_feeds(rows: DataFrame) -> DataFrame:
 
 def merge_invoice_master(feed: DataFrame) -> DataFrame:
     """Replay every EDI, Release and Add-On row into one master row per invoice."""
-    return replay_feeds(first_row_per_file(typed_feed(feed)))
+    return replay_feeds(first_row_per_file(spread(typed_feed(feed), "invoice_no", feed)))
 
 
 def flag_revisions(feed: DataFrame) -> DataFrame:

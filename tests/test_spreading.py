@@ -11,7 +11,8 @@ def most_rows_in_a_part(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("job", [invoicing.load_invoice_lines, invoicing.invoice_line_summary])
+@pytest.mark.parametrize("job", [invoicing.load_invoice_lines, invoicing.merge_invoice_master,
+                                 invoicing.invoice_line_summary, invoicing.search_invoices])
 def test_parts_grow_in_number_with_the_tables(spark, small, monkeypatch, job):
     before = job(spark, small)
     whole = most_rows_in_a_part(before)
