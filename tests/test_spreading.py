@@ -12,7 +12,8 @@ def most_rows_in_a_part(df):
 
 
 @pytest.mark.parametrize("job", [invoicing.load_invoice_lines, invoicing.merge_invoice_master,
-                                 invoicing.invoice_line_summary, invoicing.search_invoices])
+                                 invoicing.invoice_line_summary,
+                                 invoicing.reconcile_invoice_totals, invoicing.search_invoices])
 def test_parts_grow_in_number_with_the_tables(spark, small, monkeypatch, job):
     before = job(spark, small)
     whole = most_rows_in_a_part(before)
