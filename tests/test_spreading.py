@@ -21,3 +21,9 @@ def test_parts_grow_in_number_with_the_tables(spark, small, monkeypatch, job):
     spread = job(spark, small)
     assert 2 * most_rows_in_a_part(spread) < whole
     assert spread.exceptAll(before).count() == before.exceptAll(spread).count() == 0
+
+
+def test_top_discrepancies_do_not_depend_on_parts(spark, small, monkeypatch):
+    before = invoicing.top_discrepancies(spark, small).collect()
+    monkeypatch.setattr(spreading, "ROWS_PER_PART", 20)
+    assert invoicing.top_discrepancies(spark, small).collect() == before
