@@ -74,14 +74,16 @@ class VersionStore:
         return rows.join(commits.select("version"), "version", "left_semi")
 
     def write_parts(self, tables: dict[str, DataFrame], name: str, version: int, key: str,
-                    values: list[str]) -> None:
+                    values: list[str], within: dict[str, list[str]] | None = None) -> None:
         """Replace the parts of a table set that hold the given values of ``key``.
 
         The version holds these parts alone; all others stay in the files that they are in.
+        ``within`` names further columns by which a table's parts are split into folders.
         """
         touched = self.spark.createDataFrame([(v,) for v in values], f"{key} string")
         self.write_version(tables | {"parts": touched.coalesce(1)}, name, version,
-                           partition_by={sub: [key] for sub in tables})
+                           partition_by={sub: [key, *(within or {}).get(sub, [])]
+                                         for sub in tables})
 
     def read_parts(self, name: str, sub: str, before: int | None = None) -> DataFrame | None:
         """The newest committed rows of each part; none if nothing was written yet.

@@ -1,6 +1,8 @@
 """File-drop streams: equal to their batch jobs, and a restart loads nothing twice."""
 
+import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from billwright.streaming import feeds, lines
 from billwright.streaming import payments as payment_stream
 from billwright.streaming import shifts as shift_stream
 
+from helpers import rows_like
+
 
 def land(spark, df, folder, by="batch_seq"):
     df.write.mode("append").partitionBy(by).parquet(folder)
@@ -101,3 +105,36 @@ def test_incremental_lines_keep_every_row_with_an_outcome(spark, small, tmp_path
     proof = known.join(earlier, "invoice_no").where("kept_batch < batch_seq")
     assert proof.select("invoice_no", "batch_seq").distinct().count() == \
         known.distinct().count()
+
+
+def test_batches_landing_together_are_judged_in_order_at_once(spark, small, tmp_path):
+    pick = random.Random(5)
+    start, sheet = dt.date(2025, 1, 1), []
+    for batch in range(40):  # made-up lines, some undated, without a number or far in the future
+        for row in range(6):
+            day = start + dt.timedelta(batch * 3 + pick.choice([-12, -8, -4, 0, 2, 40]))
+            sheet.append((batch, row, pick.choice([None, *"abcdefghijklmnopqrstuvwxyz"]),
+                          pick.choice([None, day, day, day, day])))
+    want, known, last = set(), set(), None
+    for batch in range(40):
+        kept = []
+        for _, row, invoice, day in (x for x in sheet if x[0] == batch):
+            old = day and last and day < last - dt.timedelta(7)
+            outcome = "TOO_OLD" if old else "KNOWN_INVOICE" if invoice in known else "KEPT"
+            want.add((batch, row, outcome))
+            kept += [(invoice, day)] * (outcome == "KEPT")
+        known |= {invoice for invoice, _ in kept if invoice}
+        last = max((day for day in (last, *(day for _, day in kept)) if day), default=None)
+    rows = rows_like(spark, small, "bci_lines", [
+        {"batch_seq": batch, "source_row": row, "source_file": f"b{batch}", "invoice_no": invoice,
+         "work_date": day and str(day)} for batch, row, invoice, day in sheet])
+    store = VersionStore(spark, str(tmp_path))
+    spark.sparkContext.setJobGroup("landed lines", "")
+    lines.apply_landed_rows(store, rows, 0)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("landed lines")
+    spark.sparkContext.setJobGroup("", "")
+    got = {tuple(r) for r in lines.line_outcomes(store).select(
+        "batch_seq", "source_row", "outcome").collect()}
+    assert got == want
+    assert {outcome for *_, outcome in want} == {"KEPT", "TOO_OLD", "KNOWN_INVOICE"}
+    assert len(jobs) < 2 * 40
