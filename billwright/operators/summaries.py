@@ -14,6 +14,7 @@ from billwright.functions.amounts import parse_hours, parse_money
 from billwright.functions.dates import parse_date_text
 from billwright.functions.text import blank_to_null
 from billwright.operators.ordering import top_k
+from billwright.sources.scratch import written
 
 HOURS_SUM = "decimal(20,2)"
 AMOUNT_SUM = "decimal(22,2)"
@@ -101,14 +102,21 @@ def weekly_org_summary(aus: DataFrame) -> DataFrame:
 
 
 def top_emids(attributed: DataFrame) -> DataFrame:
-    """Top EMIDs by invoices and by lines, and the largest AUS invoices by line count."""
-    e = attributed.where(F.col("emid").isNotNull())
+    """Top EMIDs by invoices and by lines, and the largest AUS invoices by line count.
+
+    The lines are attributed once and stored as one row per source, invoice and EMID, from which
+    all three lists come.
+    """
+    per = written(attributed.groupBy("source", "invoice_no", "emid").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("batch_seq").alias("first_batch"),
+        F.max("batch_seq").alias("last_batch")))
+    e = per.where(F.col("emid").isNotNull())
     by_inv = e.groupBy(F.col("emid").alias("item")).agg(
         F.count_distinct("invoice_no").alias("value"))
-    by_lines = e.groupBy(F.col("emid").alias("item")).agg(F.count(F.lit(1)).alias("value"))
-    aus = attributed.where(F.col("source") == "AUS").groupBy(F.col("invoice_no").alias("item")) \
-        .agg(F.count(F.lit(1)).alias("value"), F.min("batch_seq").alias("first_batch"),
-             F.max("batch_seq").alias("last_batch"))
+    by_lines = e.groupBy(F.col("emid").alias("item")).agg(F.sum("lines").alias("value"))
+    aus = per.where(F.col("source") == "AUS").groupBy(F.col("invoice_no").alias("item")) \
+        .agg(F.sum("lines").alias("value"), F.min("first_batch").alias("first_batch"),
+             F.max("last_batch").alias("last_batch"))
     order = [F.col("value").desc(), F.col("item").asc()]
     no_batch = lambda df: df.withColumn("first_batch", F.lit(None).cast("bigint")) \
         .withColumn("last_batch", F.lit(None).cast("bigint"))

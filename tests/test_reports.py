@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from billwright.operators import summaries
 from billwright.plans import finance, invoicing, lookups, quality
 
 
@@ -43,3 +44,24 @@ def test_region_summary_total_row_adds_up(spark, small):
     for m in ("shifts_read", "shifts_loaded", "employees_inserted", "employees_changed"):
         assert total[0][m] == sum(r[m] for r in parts)
     assert total[0]["shifts_loaded"] == workforce.load_shift_facts(spark, small).count()
+
+
+def test_top_lists_attribute_each_line_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def emid(k):
+        read.add(1)
+        return f"E{k % 3}" if k % 7 else None
+
+    attributed = spark.range(60).select(
+        F.when(F.col("id") % 2 == 0, "AUS").otherwise("BCI").alias("source"),
+        (F.col("id") % 10).cast("string").alias("invoice_no"), F.col("id").alias("batch_seq"),
+        emid.asNondeterministic()("id").alias("emid"))
+    rows = summaries.top_emids(attributed).collect()
+    assert read.value == 60
+    lists = {(r["list_name"], r["rank"]): tuple(r)[2:] for r in rows}
+    assert lists["EMID_BY_INVOICES", 1] == ("E0", 10, None, None)
+    assert lists["EMID_BY_LINES", 1] == ("E0", 17, None, None)
+    assert lists["AUS_INVOICE_BY_LINES", 1] == ("0", 6, 0, 50)
+    assert len(rows) == 3 + 3 + 5
