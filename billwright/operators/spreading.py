@@ -1,8 +1,9 @@
 """Shuffles whose number of parts grows with the table.
 
 Sorts and hash tables of a task hold its whole part of a shuffle. With a fixed number of
-parts they grow with the table, so large tables are dealt into more parts than the
-session's ``spark.sql.shuffle.partitions``. Joins and groupings by the same key keep them.
+parts they grow with the table, so large tables are dealt into more parts. Joins and groupings
+by the same key keep them. The number of parts is always stated, as Spark would otherwise merge
+parts by their compressed size, which says little about the memory that their rows take.
 """
 
 from __future__ import annotations
@@ -20,6 +21,4 @@ def spread(rows: DataFrame, key: str, *tables: DataFrame) -> DataFrame:
     ``tables`` are those that ``rows`` come from. Counting a Parquet table reads only its footers.
     """
     parts = ceil(sum(table.count() for table in tables) / ROWS_PER_PART)
-    if parts > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return rows.repartition(parts, key)
-    return rows.repartition(key)
+    return rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism), key)

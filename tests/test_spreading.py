@@ -27,3 +27,14 @@ def test_top_discrepancies_do_not_depend_on_parts(spark, small, monkeypatch):
     before = invoicing.top_discrepancies(spark, small).collect()
     monkeypatch.setattr(spreading, "ROWS_PER_PART", 20)
     assert invoicing.top_discrepancies(spark, small).collect() == before
+
+
+def test_parts_are_not_merged_where_the_session_has_more(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_PART", 100)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        rows = spark.range(4000)
+        assert most_rows_in_a_part(spreading.spread(rows, "id", rows)) < 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
