@@ -56,7 +56,8 @@ def track_workflow_steps(workflow: DataFrame) -> DataFrame:
 def capital_status(capital: DataFrame, master: DataFrame, steps: DataFrame,
                    emailed: DataFrame) -> DataFrame:
     """Each capital invoice with release date, workflow step, last e-mail and a status."""
-    out = (capital.join(master.select("invoice_no", "release_date"), "invoice_no", "left")
+    out = (capital.join(master.select("invoice_no", "release_date").hint("merge"), "invoice_no",
+                        "left")
            .join(steps.select(F.col("vendor_invoice_ref").alias("invoice_no"), "current_step"),
                  "invoice_no", "left")
            .join(emailed.select("invoice_no", "latest_sent"), "invoice_no", "left"))
@@ -88,7 +89,8 @@ def pending_notifications(capital: DataFrame, master: DataFrame, steps: DataFram
     notification_type) rows of notifications already sent; with none given,
     every released invoice is pending.
     """
-    joined = (capital.join(master.select("invoice_no", "release_date"), "invoice_no", "left")
+    joined = (capital.join(master.select("invoice_no", "release_date").hint("merge"), "invoice_no",
+                           "left")
               .join(steps.select(F.col("vendor_invoice_ref").alias("invoice_no"), "current_step",
                                  "current_step_date", "status"), "invoice_no", "left"))
     released_on = F.coalesce(F.col("release_date"),

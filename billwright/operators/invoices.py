@@ -150,7 +150,11 @@ def replay_feeds(rows: DataFrame) -> DataFrame:
 
 
 def merge_invoice_master(feed: DataFrame) -> DataFrame:
-    """Replay every EDI, Release and Add-On row into one master row per invoice."""
+    """Replay every EDI, Release and Add-On row into one master row per invoice.
+
+    Joins with the master name the merge join: by the size of the feed's files Spark may take
+    the master for small, and each task would then hold all of it.
+    """
     return replay_feeds(first_row_per_file(spread(typed_feed(feed), "invoice_no", feed)))
 
 
@@ -221,7 +225,8 @@ def reconcile_invoice_totals(master: DataFrame, lines: DataFrame,
     per invoice on each side.
     """
     totals = line_totals_by_invoice(lines)
-    joined = master.select("invoice_no", "invoice_total").join(totals, "invoice_no", "left")
+    joined = (master.select("invoice_no", "invoice_total").hint("merge")
+              .join(totals, "invoice_no", "left"))
     count = F.coalesce(F.col("line_count"), F.lit(0).cast("bigint"))
     diff = (F.col("invoice_total") - F.col("line_total")).cast("decimal(14,2)")
     status = (F.when(count == 0, F.lit("MISSING_DETAILS"))
@@ -245,7 +250,7 @@ def invoice_line_summary(master: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("hours").cast("decimal(20,2)").alias("hours"),
         F.sum("amount_total").cast("decimal(22,2)").alias("amount"))
     headers = master.select("invoice_no", F.col("invoice_total").alias("header_total"))
-    out = agg.join(headers, "invoice_no", "left")
+    out = agg.join(headers.hint("merge"), "invoice_no", "left")
     return out.select("invoice_no", "source", "employees", "lines", "hours", "amount",
                       "header_total",
                       (F.col("header_total") - F.col("amount")).cast("decimal(22,2)")

@@ -40,7 +40,7 @@ def search_invoices(master: DataFrame, lines: DataFrame, term: str = "north",
     per = lines.groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("amount_total").cast("decimal(14,2)").alias("line_total"))
-    return found.join(per, "invoice_no", "left").select(
+    return found.hint("merge").join(per, "invoice_no", "left").select(
         "invoice_no", "emid", "service_area", "post_name", "invoice_date", "invoice_total",
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"), "line_total")
 
@@ -76,8 +76,8 @@ def search_capital_projects(capital: DataFrame, master: DataFrame, steps: DataFr
         found = found.where(_holds("invoice_no", invoice))
     if project is not None:
         found = found.where(_holds("project_number", project))
-    found = (found.join(master.select("invoice_no", "edi_date", "release_date"), "invoice_no",
-                        "left")
+    found = (found.join(master.select("invoice_no", "edi_date", "release_date").hint("merge"),
+                        "invoice_no", "left")
              .join(steps.select(F.col("vendor_invoice_ref").alias("invoice_no"), "current_step",
                                 "status"), "invoice_no", "left"))
     if status is not None:

@@ -152,7 +152,7 @@ def invoice_overview(master: DataFrame, lines: DataFrame, date_from=None, date_t
         F.count(F.lit(1)).alias("line_count"),
         F.array_join(F.array_sort(F.collect_set("source")), ",").alias("sources"),
         F.max("customer").alias("customer"), F.max("position_number").alias("unit"))
-    m = master.join(per, "invoice_no", "inner" if sources else "left")
+    m = master.hint("merge").join(per, "invoice_no", "inner" if sources else "left")
     if date_from is not None:
         m = m.where(F.col("edi_date") >= F.lit(date_from).cast("date"))
     if date_to is not None:

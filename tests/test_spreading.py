@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from billwright.operators import spreading
+from billwright.operators import invoices, spreading
 from billwright.plans import invoicing
 
 
@@ -38,3 +38,16 @@ def test_parts_are_not_merged_where_the_session_has_more(spark, monkeypatch):
         assert most_rows_in_a_part(spreading.spread(rows, "id", rows)) < 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.mark.parametrize("report", [
+    invoices.invoice_line_summary,
+    lambda master, lines: invoices.top_discrepancies(
+        invoices.reconcile_invoice_totals(master, lines))])
+def test_no_task_holds_the_whole_master(spark, capsys, report):
+    master = spark.sql("SELECT string(id) AS invoice_no, 9.5 AS invoice_total FROM range(3)")
+    lines = spark.sql("SELECT string(id) AS invoice_no, 'BCI' AS source, '7' AS employee_id,"
+                      " id AS hours, 2.5 AS amount_total FROM range(3)")
+    report(master, lines).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
